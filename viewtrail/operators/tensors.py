@@ -1,0 +1,101 @@
+"""Conversions between Arrow columns and NumPy arrays inside tasks, and sums of arrays across tasks."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+Columns = Mapping[str, np.ndarray | pa.Array]
+PARTIAL_SUM_SCHEMA = "partial array<double>"
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Equally long lists of numbers as the rows of a matrix."""
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    return lists.flatten().to_numpy().reshape(len(lists), -1 if len(lists) else 0)
+
+
+def list_lengths(lists: pa.Array) -> np.ndarray:
+    return lists.value_lengths().fill_null(0).to_numpy()
+
+
+def starts_of(lengths: np.ndarray) -> np.ndarray:
+    """Where each of consecutive runs begins, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+
+
+def owners_of(lengths: np.ndarray) -> np.ndarray:
+    """For each entry of consecutive runs, the number of its run."""
+    return np.repeat(np.arange(len(lengths)), lengths)
+
+
+def sum_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Add up consecutive runs of rows; an empty run gives zeros."""
+    sums = np.zeros((len(lengths), *values.shape[1:]), values.dtype)
+    sums[lengths > 0] = np.add.reduceat(values, starts_of(lengths)[:-1][lengths > 0])
+    return sums
+
+
+def as_column(values: np.ndarray | pa.Array) -> pa.Array:
+    """An Arrow column with one row per index of the first axis; further axes become nested lists."""
+    if not isinstance(values, np.ndarray):
+        return values
+    if values.ndim == 1:
+        return pa.array(values)
+    rows, length = values.shape[:2]
+    return as_lists(values.reshape(rows * length, *values.shape[2:]), np.full(rows, length))
+
+
+def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
+    """Cut values into consecutive lists of the given lengths."""
+    return pa.ListArray.from_arrays(starts_of(lengths), as_column(values))
+
+
+def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([as_column(columns[field.name]).cast(field.type) for field in schema], schema=schema)
+
+
+def with_computed(
+    frame: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], columns: StructType | str, drop: Sequence[str] = ()
+) -> DataFrame:
+    """Append the declared `columns`, which `kernel` computes a batch at a time, and leave out those in `drop`."""
+    keep = [name for name in frame.columns if name not in drop]
+    schema = result_schema(frame, keep, columns)
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            if rows.num_rows:
+                yield as_batch({**{name: rows[name] for name in keep}, **kernel(rows)}, arrow_schema)
+
+    return frame.mapInArrow(run, schema)
+
+
+def result_schema(frame: DataFrame, keep: Sequence[str], columns: StructType | str) -> StructType:
+    added = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+    return StructType([*(frame.schema[name] for name in keep), *added]).toNullable()
+
+
+def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A few computed rows as a DataFrame that needs no Python task to be read."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
+def partial_sum(values: np.ndarray) -> pa.RecordBatch:
+    """One task's contribution to `total_of`."""
+    return pa.record_batch({"partial": as_column(values.astype(np.float64).reshape(1, -1))})
+
+
+def total_of(partials: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+    """Add up the tasks' arrays in Spark, so that only one array of `shape` is collected."""
+    elements = partials.select(F.posexplode("partial")).groupBy("pos").agg(F.sum("col").alias("sum")).toArrow()
+    total = np.zeros(shape)
+    total.flat[elements["pos"].to_numpy()] = elements["sum"].to_numpy()
+    return total

@@ -1,0 +1,49 @@
+"""What the model jobs start from: valid examples, the stored models and the item vocabulary."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewtrail.models import ranker, retrieval
+from viewtrail.models.inputs import ITEM_WIDTHS
+from viewtrail.models.retrieval import CURRENT_TOWER, UserTower
+from viewtrail.operators.embeddings import EmbeddingTable
+from viewtrail.operators.examples import is_valid_pair, valid_examples
+from viewtrail.operators.joins import settle, spread
+from viewtrail.operators.search import Items
+from viewtrail.sources.models import Model, stored_vectors
+from viewtrail.sources.tables import read_table
+
+
+def read_valid_examples(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
+    """The valid examples of the 'train' or 'test' table, spread over the cores."""
+    return valid_examples(spread(read_table(spark, data_dir, f"{split}_examples"), "example_id"))
+
+
+def read_valid_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "context_pairs"), "pair_id").where(is_valid_pair())
+
+
+def retrieval_model(spark: SparkSession, data_dir: str, tower: UserTower = CURRENT_TOWER) -> Model:
+    return Model.stored(spark, data_dir, "retrieval_vec", tower.architecture)
+
+
+def ranker_model(spark: SparkSession, data_dir: str) -> Model:
+    return Model.stored(spark, data_dir, "ranker_vec", ranker.ARCHITECTURE)
+
+
+def piece_embeddings(spark: SparkSession, data_dir: str, vector_column: str = "retrieval_vec") -> EmbeddingTable:
+    """The item side of a stored model alone."""
+    return EmbeddingTable.of(stored_vectors(spark, data_dir, vector_column), ITEM_WIDTHS)
+
+
+def item_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(item_id, vocab_id) of every item that the stored models can recommend."""
+    tokens = read_table(spark, data_dir, "id_embeddings").where(F.col("feature") == "item_id")
+    return tokens.select(F.col("token").alias("item_id"), "vocab_id")
+
+
+def searchable_items(spark: SparkSession, data_dir: str, embeddings: EmbeddingTable) -> Items:
+    """The vocabulary's retrieval vectors; ties go to the smaller vocabulary id."""
+    return Items(settle(retrieval.item_vectors(item_vocabulary(spark, data_dir), embeddings)), "vocab_id")

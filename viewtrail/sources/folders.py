@@ -1,0 +1,85 @@
+"""Shared storage: checkpoints, work folders and small questions to the file system."""
+
+from __future__ import annotations
+
+import datetime
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may go without naming one."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if not is_local(spark):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        root = tempfile.mkdtemp(prefix="viewtrail-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once and keep it in shared storage, where it survives lost executors."""
+    shared_root(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def output_folder(spark: SparkSession, given: str | None, label: str) -> str:
+    """The folder a job writes to: the one it was given, or a new one in shared storage."""
+    return given.rstrip("/") if given else f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def replace_table(frame: DataFrame, path: str) -> DataFrame:
+    """Overwrite a Parquet folder and return the rows as read from it."""
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def dated_folder(root: str, run_date: datetime.date) -> str:
+    """The yyyyMMdd folder of one run, so that a rerun replaces that date only."""
+    return f"{root}/{run_date:%Y%m%d}"
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as a full URI, resolved against the cluster's default file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write into `path` has committed."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of a folder's entries; none if it does not exist."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)

@@ -1,0 +1,120 @@
+"""Loading and saving models: an embedding table that grows with the data, and dense layers of fixed size."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewtrail.operators.embeddings import EmbeddingTable
+from viewtrail.operators.tensors import as_column, as_matrix
+from viewtrail.session import side_by_side
+from viewtrail.sources.folders import is_complete
+from viewtrail.sources.tables import SCHEMAS, read_stored_tokens, read_table
+
+Layers = Mapping[str, np.ndarray]
+EMBEDDING_SCHEMA = "feature string, token string, vec array<float>"
+
+
+@dataclass(frozen=True)
+class Architecture:
+    """The parameters that a model must have: vector widths by vocabulary, and tensor shapes by name."""
+
+    widths: Mapping[str, int]
+    shapes: Mapping[str, tuple[int, int]]
+
+
+def dense_shapes(names: tuple[str, ...], sizes: tuple[int, ...]) -> dict[str, tuple[int, int]]:
+    """The tensors of consecutive dense layers, given the size of the input and of each layer's output."""
+    shapes = {}
+    for name, inputs, outputs in zip(names, sizes[:-1], sizes[1:], strict=True):
+        shapes |= {name: (inputs, outputs), f"{name}_bias": (1, outputs)}
+    return shapes
+
+
+def collect_layers(weights: DataFrame, shapes: Mapping[str, tuple[int, int]]) -> Layers:
+    """Assemble tensors from (tensor_name, row_no, vec) rows. The declared shapes bound what is collected."""
+    if not shapes:
+        return {}
+    declared_rows = sum(rows for rows, _ in shapes.values())
+    wanted = weights.where(F.col("tensor_name").isin(*shapes))
+    table = wanted.orderBy("tensor_name", "row_no").limit(declared_rows + 1).toArrow()
+    layers = {name: as_matrix(table.filter(pc.equal(table["tensor_name"], name))["vec"]) for name in shapes}
+    wrong = {name: tensor.shape for name, tensor in layers.items() if tensor.shape != shapes[name]}
+    if wrong:
+        raise ValueError(f"Tensors are missing or misshapen: found {wrong}, expected {[shapes[n] for n in wrong]}")
+    return {name: tensor.astype(np.float64) for name, tensor in layers.items()}
+
+
+def layer_rows(layers: Layers) -> pa.Table:
+    """Tensors as (tensor_name, row_no, vec) rows."""
+    schema = pa.schema({"tensor_name": pa.string(), "row_no": pa.int32(), "vec": pa.list_(pa.float32())})
+    tensors = [
+        pa.record_batch([[name] * len(tensor), range(len(tensor)), as_column(tensor.astype(np.float32))], schema)
+        for name, tensor in layers.items()
+    ]
+    return pa.Table.from_batches(tensors, schema)
+
+
+@dataclass(frozen=True)
+class Model:
+    """Parameters that are ready for scoring."""
+
+    embeddings: EmbeddingTable
+    layers: Layers
+
+    @classmethod
+    def of(cls, embeddings: DataFrame, weights: DataFrame, architecture: Architecture) -> Model:
+        table, layers = side_by_side(
+            embeddings.sparkSession,
+            lambda: EmbeddingTable.of(embeddings, architecture.widths),
+            lambda: collect_layers(weights, architecture.shapes),
+        )
+        return cls(table, layers)
+
+    @classmethod
+    def stored(cls, spark: SparkSession, data_dir: str, vector_column: str, architecture: Architecture) -> Model:
+        """The model whose vectors are in `vector_column` of the embedding tables."""
+        weights = read_table(spark, data_dir, "layer_weights")
+        return cls.of(stored_vectors(spark, data_dir, vector_column), weights, architecture)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, architecture: Architecture) -> Model:
+        """A checkpoint or a serving bundle."""
+        return cls.of(*read_parameters(spark, path), architecture)
+
+    def save(self, path: str) -> None:
+        embeddings = self.embeddings.frame
+        write_parameters(embeddings, embeddings.sparkSession.createDataFrame(layer_rows(self.layers)), path)
+
+
+def stored_vectors(spark: SparkSession, data_dir: str, vector_column: str) -> DataFrame:
+    """(feature, token, vocab_id, vec) for the stored rows that have a vector in `vector_column`."""
+    tokens = read_stored_tokens(spark, data_dir).where(F.col(vector_column).isNotNull())
+    return tokens.select("feature", "token", "vocab_id", F.col(vector_column).alias("vec"))
+
+
+def write_parameters(embeddings: DataFrame, weights: DataFrame, path: str) -> None:
+    side_by_side(
+        embeddings.sparkSession,
+        lambda: embeddings.write.mode("overwrite").parquet(f"{path}/embeddings"),
+        lambda: weights.write.mode("overwrite").parquet(f"{path}/layers"),
+    )
+
+
+def has_parameters(spark: SparkSession, path: str) -> bool:
+    """Whether `write_parameters` ran to its end."""
+    return is_complete(spark, f"{path}/embeddings") and is_complete(spark, f"{path}/layers")
+
+
+def read_parameters(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The embedding rows and layer rows that `write_parameters` saved."""
+    return (
+        spark.read.schema(EMBEDDING_SCHEMA).parquet(f"{path}/embeddings"),
+        spark.read.schema(SCHEMAS["layer_weights"]).parquet(f"{path}/layers"),
+    )
