@@ -14,7 +14,8 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"})
+    """Three cores, and a second attempt for a task that fails."""
+    session = build_session("local[3,2]", {"spark.sql.shuffle.partitions": "3", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -101,7 +101,8 @@ class BruteForce:
         return sorted(rows, key=lambda row: row["example_id"])
 
     def pairs(self) -> list[dict]:
-        return self.query("FROM context_pairs WHERE target_id NOTNULL AND len(context_ids) = 3 AND list_count(context_ids) = 3")
+        pairs = self.query("FROM context_pairs WHERE target_id NOTNULL AND len(context_ids) = 3")
+        return [pair for pair in pairs if None not in pair["context_ids"]]
 
     def requests(self, table: str) -> list[dict]:
         return self.query(f"SELECT DISTINCT * FROM {table}")
@@ -228,7 +229,8 @@ class BruteForce:
     def pooled_for(self, encoded: np.ndarray, key: str) -> dict[str, np.ndarray]:
         query, scores = self.ranker_vector(key), []
         for position in encoded:
-            hidden = logistic(self.layer(np.concatenate([query, position, query - position, query * position]), "pool1"))
+            both = np.concatenate([query, position, query - position, query * position])
+            hidden = logistic(self.layer(both, "pool1"))
             scores.append(self.layer(logistic(self.layer(hidden, "pool2")), "pool3")[0])
         return {"weights": softmax(scores), "vec": softmax(scores) @ encoded}
 

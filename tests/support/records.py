@@ -53,7 +53,8 @@ def frame(payload: bytes) -> bytes:
 def serialise(fields: dict) -> bytes:
     example = Example()
     for name, value in fields.items():
-        values = [part.encode() if isinstance(part, str) else part for part in (value if isinstance(value, list) else [value])]
+        listed = value if isinstance(value, list) else [value]
+        values = [part.encode() if isinstance(part, str) else part for part in listed]
         kind = {bytes: "bytes_list", float: "float_list", int: "int64_list"}[type(values[0])]
         getattr(example.features.feature.add(key=name).value, kind).value.extend(values)
     return example.SerializeToString()

@@ -33,6 +33,7 @@ class DatasetConfig:
 DEFAULT_DATASET = DatasetConfig()
 TRAIN_BATCH_SIZE = 128
 TEST_BATCH_SIZE = 1024
+TOP_K = 100
 
 
 @dataclass(frozen=True)
@@ -54,5 +55,7 @@ GROUP_ROWS = Limit("spark.viewtrail.groupRows", 100_000)
 BLOCK_ROWS = Limit("spark.viewtrail.blockRows", 8_192)
 # Up to this many items, scanning them all is cheaper than building an index first.
 EXHAUSTIVE_ITEMS = Limit("spark.viewtrail.exhaustiveItems", 20_000)
+# The most users of a product, or products of a user, that one task of a factorisation solves for.
+FACTOR_PARTNERS = Limit("spark.viewtrail.factorPartners", 1_000_000)
 # Hash buckets of a newly created keyed table; an upsert rewrites only the buckets it touches.
 TABLE_BUCKETS = Limit("spark.viewtrail.tableBuckets", 16)

@@ -51,6 +51,12 @@ def key_pieces(key: Column | str, count: int = len(ITEM_PIECES), separator: str
     return F.slice(F.split(filled, re.escape(separator), count + 1), 1, count)
 
 
+def key_piece(key: Column | str, place: int) -> Column:
+    """One entry of `key_pieces`, found without splitting the whole key."""
+    through_piece = F.substring_index(F.concat(key, F.lit(SEPARATOR * place)), SEPARATOR, place + 1)
+    return F.substring_index(through_piece, SEPARATOR, -1)
+
+
 def first_piece(key: Column | str) -> Column:
     """The product of a key, as text."""
     return F.substring_index(key, SEPARATOR, 1)

@@ -39,8 +39,6 @@ ARCHITECTURE = Architecture(
         **dense_shapes(("click1", "click2", "click3"), (sum(USER_WIDTHS.values()) + 2 * _WIDTH, 200, 80, 1)),
     },
 )
-# Equal candidates may differ in the last bits of a matrix product; at this precision they tie.
-_RANKING_DECIMALS = 12
 
 
 def _encoded_history(batch: Batch, block: AttentionBlock, layers: Layers) -> tuple[np.ndarray, np.ndarray]:
@@ -131,17 +129,21 @@ def click_scores(examples: DataFrame, model: Model, keep: Sequence[str] = ("exam
     )
 
 
+def comparable(logit: Column) -> Column:
+    """A logit without its last bits, in which a matrix product may differ for equal candidates."""
+    return F.rint(logit * 1e12) / 1e12
+
+
 def rerank(examples: DataFrame, model: Model, count: int) -> DataFrame:
     """Each example's `count` most clickable items out of its `retrieved` keys, which come best first."""
     inputs = with_target_product(examples).withColumn(LABELS.name, F.array_distinct("retrieved"))
     ranks = F.transform(LABELS.name, lambda key: F.array_position("retrieved", key).cast("int"))
-    scored = with_click_logits(
-        inputs.withColumn("ranks", ranks).drop("retrieved"), model, ["example_id", "target_product", LABELS.name, "ranks"]
-    )
+    keep = ["example_id", "target_product", LABELS.name, "ranks"]
+    scored = with_click_logits(inputs.withColumn("ranks", ranks).drop("retrieved"), model, keep)
 
     def entry(logit: Column, place: Column) -> Column:
         return F.struct(
-            (-sigmoid(F.rint(logit * 10**_RANKING_DECIMALS) / 10**_RANKING_DECIMALS)).alias("minus_prob"),
+            (-sigmoid(comparable(logit))).alias("minus_prob"),
             F.col("ranks")[place].alias("retrieval_rank"),
             F.col(LABELS.name)[place].alias("item_id"),
         )

@@ -17,11 +17,23 @@ from viewtrail.config import DEFAULT_DATASET
 from viewtrail.functions.keys import first_piece
 from viewtrail.functions.losses import log_sum_exp
 from viewtrail.models import routing
-from viewtrail.models.inputs import HISTORY, ITEM, ITEM_WIDTHS, LABELS, PIECE_WIDTH, USER_FEATURES, USER_WIDTHS
+from viewtrail.models.inputs import (
+    HISTORY,
+    ITEM,
+    ITEM_WIDTHS,
+    LABELS,
+    PIECE_WIDTH,
+    RETRIEVAL_FEATURES,
+    USER_FEATURES,
+    USER_WIDTHS,
+)
 from viewtrail.models.layers import normalise, pool, project, relu_layers, softmax, valid_positions
 from viewtrail.operators.embeddings import Batch, EmbeddingTable
+from viewtrail.operators.encoding import embed
+from viewtrail.operators.examples import target_key, with_input_names
+from viewtrail.operators.features import sparse_features
 from viewtrail.operators.interactions import USER_FIELDS
-from viewtrail.operators.tensors import Columns, as_lists, owners_of, small_frame, starts_of
+from viewtrail.operators.tensors import Columns, as_lists, owners_of, places_within, small_frame
 from viewtrail.sources.models import Architecture, Layers, Model, dense_shapes
 
 POOLING_MODES = ("sum", "mean", "max")
@@ -97,38 +109,18 @@ def item_vectors(items: DataFrame, embeddings: EmbeddingTable) -> DataFrame:
 
 def example_embeddings(examples: DataFrame, embeddings: EmbeddingTable) -> DataFrame:
     """One row per vector that the model looks up for an example, with the number of known tokens behind it."""
-
-    def look_up(batch: Batch) -> Columns:
-        columns = {}
-        for name in batch.features:
-            vectors = batch.concatenated(name, fallback=True) if name in USER_FIELDS else batch.averaged(name)
-            columns[name] = as_lists(vectors, batch.lengths(name))
-            columns[f"known_{name}"] = as_lists(batch.known(name).sum(axis=1), batch.lengths(name))
-        return columns
-
-    def as_input(input_name: str, column: str, first: int = 1, length: Column | int | None = None) -> Column:
-        entries = F.arrays_zip(F.col(f"known_{column}").alias("n_known"), F.col(column).alias("vec"))
-        entries = F.slice(entries, first, F.size(column) if length is None else length)
-        return F.struct(F.lit(input_name).alias("input_name"), entries.alias("entries"))
-
-    features = [*USER_FEATURES, HISTORY, LABELS]
-    declared = ", ".join(f"{feature.name} {_VECTORS}, known_{feature.name} array<int>" for feature in features)
-    inputs = F.array(
-        *[as_input(name, name) for name in USER_FIELDS],
-        as_input("hist_item_id", HISTORY.name),
-        as_input("item_id", LABELS.name, length=1),
-        as_input("neg_item_id", LABELS.name, first=2),
-    )
+    names = [feature.name for feature in sparse_features(RETRIEVAL_FEATURES)]
     return (
-        embeddings.attach(examples, features)
-        .compute(look_up, declared, ["example_id"])
-        .select("example_id", F.inline(inputs))
+        embed(with_input_names(examples), RETRIEVAL_FEATURES, embeddings, ["example_id"])
+        .unpivot("example_id", names, "input_name", "entries")
         .select("example_id", "input_name", F.posexplode("entries").alias("pos", "entry"))
         .select("example_id", "input_name", "pos", "entry.*")
     )
 
 
-def pooled_histories(examples: DataFrame, embeddings: EmbeddingTable, modes: Sequence[str] = POOLING_MODES) -> DataFrame:
+def pooled_histories(
+    examples: DataFrame, embeddings: EmbeddingTable, modes: Sequence[str] = POOLING_MODES
+) -> DataFrame:
     """One vector per example and pooling mode, in columns named `<mode>_vec`."""
 
     def pooled(batch: Batch) -> Columns:
@@ -141,8 +133,8 @@ def pooled_histories(examples: DataFrame, embeddings: EmbeddingTable, modes: Seq
 
 def interest_capsules(examples: DataFrame, model: Model) -> DataFrame:
     """The capsules of every example, with all examples as one routing batch."""
-    rows = model.embeddings.attach(examples.select("example_id", *_HISTORY_COLUMNS), [HISTORY])
-    bilinear, logits = model.layers["bilinear"], routing.route_table(rows, model.layers)[-1]
+    rows, trace = routing.route_table(examples.select("example_id", *_HISTORY_COLUMNS), model)
+    bilinear, logits = model.layers["bilinear"], trace[-1]
 
     def capsules(batch: Batch) -> Columns:
         history, valid = routing.history_of(batch)
@@ -153,8 +145,7 @@ def interest_capsules(examples: DataFrame, model: Model) -> DataFrame:
 
 def routing_trace(examples: DataFrame, model: Model) -> DataFrame:
     """Every shared logit before routing and after each update, with the number of examples that feed it."""
-    rows = model.embeddings.attach(examples.select(*_HISTORY_COLUMNS), [HISTORY])
-    trace = np.stack(routing.route_table(rows, model.layers, routing.ITERATIONS))
+    _, trace = routing.route_table(examples.select(*_HISTORY_COLUMNS), model, updates=routing.ITERATIONS)
     logits = small_frame(
         examples.sparkSession,
         [(*index, float(logit)) for index, logit in np.ndenumerate(trace)],
@@ -175,8 +166,8 @@ def interest_vectors(
 ) -> DataFrame:
     """Per example, the lists `raw_vec` and `vec` (unit length) of its interests; all examples are one routing batch."""
     columns = dict.fromkeys([*keep, *USER_FIELDS, *_HISTORY_COLUMNS])
-    rows = model.embeddings.attach(examples.select(*columns), [*USER_FEATURES, HISTORY])
-    layers, logits = model.layers, routing.route_table(rows, model.layers)[-1]
+    rows, trace = routing.route_table(examples.select(*columns), model, USER_FEATURES)
+    layers, logits = model.layers, trace[-1]
 
     def vectors(batch: Batch) -> Columns:
         raw = tower.raw_vectors(batch, layers, logits)
@@ -191,17 +182,10 @@ def interest_count(interests: int) -> Column:
 
 
 def interest_rows(
-    examples: DataFrame,
-    model: Model,
-    tower: UserTower = CURRENT_TOWER,
-    keep: Sequence[str] = ("example_id",),
-    limit_by_length: bool = False,
+    examples: DataFrame, model: Model, tower: UserTower = CURRENT_TOWER, keep: Sequence[str] = ("example_id",)
 ) -> DataFrame:
-    """`interest_vectors` as a row per interest; optionally only as many as the history is long enough for."""
-    rows = _per_interest(interest_vectors(examples, model, tower, [*keep, "hist_len"]), "raw_vec", "vec")
-    if limit_by_length:
-        rows = rows.where(F.col("interest") < interest_count(tower.interests))
-    return rows.drop("hist_len")
+    """`interest_vectors` as a row per interest."""
+    return _per_interest(interest_vectors(examples, model, tower, keep), "raw_vec", "vec")
 
 
 def label_attention(
@@ -210,10 +194,10 @@ def label_attention(
     """Weigh each example's interests by the softmax of their inner product with its target, raised to `power`."""
     usable = interest_count(tower.interests) if limit_by_length else F.lit(tower.interests)
     inputs = examples.select(
-        "example_id", *USER_FIELDS, *_HISTORY_COLUMNS, F.get("label_ids", 0).alias(ITEM.name), usable.alias("n_interests")
+        "example_id", *USER_FIELDS, *_HISTORY_COLUMNS, target_key().alias(ITEM.name), usable.alias("n_interests")
     )
-    rows = model.embeddings.attach(inputs, [*USER_FEATURES, HISTORY, ITEM])
-    layers, logits = model.layers, routing.route_table(rows, model.layers)[-1]
+    rows, trace = routing.route_table(inputs, model, [*USER_FEATURES, ITEM])
+    layers, logits = model.layers, trace[-1]
 
     def attend(batch: Batch) -> Columns:
         interests = tower.raw_vectors(batch, layers, logits)
@@ -235,9 +219,11 @@ def label_scores(
 
     All examples are one routing batch, unless each is to be routed alone, as it is in training.
     """
-    rows = model.embeddings.attach(examples, [*USER_FEATURES, HISTORY, LABELS])
-    layers = model.layers
-    logits = None if route_each_alone else routing.route_table(rows, layers)[-1]
+    layers, features = model.layers, [*USER_FEATURES, LABELS]
+    if route_each_alone:
+        rows, logits = model.embeddings.attach(examples, [HISTORY, *features]), None
+    else:
+        rows, (*_, logits) = routing.route_table(examples, model, features)
 
     def score(batch: Batch) -> Columns:
         user = tower.raw_vectors(batch, layers, logits, groups=np.ones(len(batch), int)).sum(axis=1)
@@ -282,10 +268,10 @@ def rank_candidates(
         scores = np.einsum("ckd,cd->ck", users[owner], normalise(batch.averaged(ITEM.name))).ravel()
         # A stable sort within each (instance, interest) leaves tied candidates in their given order.
         order = np.lexsort((-scores, (owner[:, None] * tower.interests + np.arange(tower.interests)).ravel()))
-        positions = np.arange(len(owner)) - starts_of(candidates)[owner]
+        positions = places_within(candidates)
         ranked = {"probs": scores[order], "indices": positions[order // tower.interests]}
         lengths = np.repeat(candidates, tower.interests)
-        return {name: as_lists(as_lists(values, lengths), instances * tower.interests) for name, values in ranked.items()}
+        return {name: as_lists(as_lists(flat, lengths), instances * tower.interests) for name, flat in ranked.items()}
 
     rows = model.embeddings.attach(inputs, [*USER_FEATURES, HISTORY, ITEM])
     return (

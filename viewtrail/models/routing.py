@@ -8,13 +8,17 @@ row, such as the instances of a request, are routed in place.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
+from pyspark.sql import DataFrame
 
 from viewtrail.models.inputs import HISTORY
 from viewtrail.models.layers import project, softmax, squash, valid_positions
 from viewtrail.operators.embeddings import Batch, EmbeddedRows
+from viewtrail.operators.features import SparseFeature
 from viewtrail.operators.tensors import sum_runs
-from viewtrail.sources.models import Layers
+from viewtrail.sources.models import Model
 
 ITERATIONS = 3
 
@@ -43,20 +47,25 @@ def agreement(mapped: np.ndarray, valid: np.ndarray, logits: np.ndarray) -> np.n
     return capsules_of(mapped, valid, logits) @ mapped.transpose(0, 2, 1)
 
 
-def route_table(examples: EmbeddedRows, layers: Layers, updates: int = ITERATIONS - 1) -> list[np.ndarray]:
-    """The logits before and after each update, with all examples as one batch.
+def route_table(
+    examples: DataFrame, model: Model, features: Sequence[SparseFeature] = (), updates: int = ITERATIONS - 1
+) -> tuple[EmbeddedRows, list[np.ndarray]]:
+    """Route all examples as one batch.
 
-    The last iteration's capsules are made before its update, so by default that update is skipped.
+    Returns them with the embeddings of their history and of the further `features` attached, and the
+    logits before and after each update. The last iteration's capsules are made before its update, so
+    by default that update is skipped.
     """
-    bilinear, logits = layers["bilinear"], [layers["routing"]]
+    rows = model.embeddings.attach(examples, [HISTORY, *features]).for_many_passes()
+    bilinear, logits = model.layers["bilinear"], [model.layers["routing"]]
 
     def update(batch: Batch) -> np.ndarray:
         history, valid = history_of(batch)
         return agreement(project(history, bilinear), valid, logits[-1]).sum(axis=0)
 
     for _ in range(updates):
-        logits.append(logits[-1] + examples.total(update, logits[-1].shape))
-    return logits
+        logits.append(logits[-1] + rows.total(update, logits[-1].shape))
+    return rows, logits
 
 
 def route_groups(mapped: np.ndarray, valid: np.ndarray, start: np.ndarray, sizes: np.ndarray) -> np.ndarray:

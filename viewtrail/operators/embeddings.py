@@ -13,7 +13,7 @@ row by row would shuffle many times the size of the examples, with a heavy skew.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +94,7 @@ class Batch:
             values = (column.flatten() if is_list else column).dictionary_encode(null_encoding="encode")
             found = [
                 pc.index_in(tokens, vocabularies[slot].tokens).fill_null(-1).to_numpy() + 1
-                for slot, tokens in zip(feature.slots, _slot_tokens(feature, values.dictionary))
+                for slot, tokens in zip(feature.slots, _slot_tokens(feature, values.dictionary.cast(pa.string())))
             ]
             places[feature.name] = np.stack(found, axis=1)[values.indices.to_numpy()]
         return cls(rows, {feature.name: feature for feature in features}, vocabularies, places, starts)
@@ -153,7 +153,7 @@ class Batch:
 def _slot_tokens(feature: SparseFeature, values: pa.Array) -> list[pa.Array]:
     """What `SparseFeature.tokens` gives in Spark, for the distinct values of a batch."""
     count = len(feature.attributes)
-    filled = pc.binary_join_element_wise(values.cast(pa.string()), feature.separator * count, "")
+    filled = pc.binary_join_element_wise(values, feature.separator * count, "")
     pieces = pc.split_pattern(filled, feature.separator, max_splits=count)
     return [pc.list_element(pieces, place) for place in range(count)] + ([] if feature.masked else [values])
 
@@ -180,8 +180,16 @@ class EmbeddingTable:
             room -= size
             if room < 0:
                 joined.append(name)
+        return cls._with_broadcast(frame, widths, joined)
+
+    def with_vectors(self, frame: DataFrame) -> EmbeddingTable:
+        """The table with new vectors for the same tokens, which leaves its measured size as it is."""
+        return self._with_broadcast(frame.where(F.col("feature").isin(*self.widths)), self.widths, self.joined)
+
+    @classmethod
+    def _with_broadcast(cls, frame: DataFrame, widths: Mapping[str, int], joined: Sequence[str]) -> EmbeddingTable:
         shared = frame.where(~F.col("feature").isin(joined) | F.col("token").isNull()).toArrow()
-        return cls(frame, dict(widths), spark.sparkContext.broadcast(shared), joined)
+        return cls(frame, dict(widths), frame.sparkSession.sparkContext.broadcast(shared), joined)
 
     def attach(self, rows: DataFrame, features: Sequence[SparseFeature], by_partition: bool = False) -> EmbeddedRows:
         """Prepare `rows` for kernels that read the vectors of `features`.
@@ -190,14 +198,17 @@ class EmbeddingTable:
         """
         missing = [feature for feature in features if set(feature.slots) & set(self.joined)]
         if not missing:
-            return EmbeddedRows(self, rows, features, by_partition, None)
-        block_rows = 1 << ROW_BITS if by_partition else BLOCK_ROWS.of(rows.sparkSession)
+            return EmbeddedRows(self, rows, features, by_partition)
         placed = checkpoint(rows.withColumn("_place", F.monotonically_increasing_id()))
-        blocks = placed.withColumn("_block", F.expr(f"_place div {block_rows}"))
-        is_joined = F.col("feature").isin(self.joined)
-        wanted = distinct_tokens(blocks, missing, "_block").where(is_joined)
-        fetched = checkpoint(wanted.join(self.frame.where(is_joined).hint("merge"), TOKEN_KEY))
-        return EmbeddedRows(self, blocks, features, by_partition, fetched.withColumnRenamed("_block", "_for_block"))
+        parts, part_rows = max(placed.rdd.getNumPartitions(), 1), 1 << ROW_BITS
+        block_rows = part_rows if by_partition else BLOCK_ROWS.of(rows.sparkSession)
+        # Block numbers are dealt out to the tasks in turn, which keeps the load as even as the input was.
+        number = F.expr(f"int(_place div {part_rows} + {parts} * (_place % {part_rows} div {block_rows}))")
+        blocks, is_joined = placed.withColumn("_block", number), F.col("feature").isin(self.joined)
+        wanted = distinct_tokens(blocks, missing, "_block").where(is_joined).withColumnRenamed("_block", "_for_block")
+        fetched = wanted.join(self.frame.where(is_joined).hint("merge"), TOKEN_KEY)
+        tasks = max(parts, rows.sparkSession.sparkContext.defaultParallelism)
+        return EmbeddedRows(self, blocks, features, by_partition, fetched, tasks)
 
 
 @dataclass(frozen=True)
@@ -208,7 +219,12 @@ class EmbeddedRows:
     rows: DataFrame
     features: Sequence[SparseFeature]
     by_partition: bool
-    fetched: DataFrame | None
+    fetched: DataFrame | None = None
+    tasks: int = 0
+
+    def for_many_passes(self) -> EmbeddedRows:
+        """Store the vectors that had to be joined, so that they are not joined again for every kernel."""
+        return self if self.fetched is None else replace(self, fetched=checkpoint(self.fetched))
 
     def map_batches(
         self, function: Callable[[Iterator[Batch]], Iterator[pa.RecordBatch]], schema: StructType
@@ -240,7 +256,9 @@ class EmbeddedRows:
         if self.fetched is None:
             return self.rows.mapInArrow(in_place, schema)
         arrow_schema = to_arrow_schema(schema)
-        return self.rows.groupBy("_block").cogroup(self.fetched.groupBy("_for_block")).applyInArrow(by_block, schema)
+        blocks = self.rows.repartitionById(self.tasks, "_block").groupBy("_block")
+        vectors = self.fetched.repartitionById(self.tasks, "_for_block").groupBy("_for_block")
+        return blocks.cogroup(vectors).applyInArrow(by_block, schema)
 
     def compute(self, kernel: Callable[[Batch], Columns], columns: str, keep: Sequence[str]) -> DataFrame:
         """The columns `keep`, followed by those that `kernel` computes for each row; `columns` declares them."""

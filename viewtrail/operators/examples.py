@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from viewtrail.config import DEFAULT_DATASET, DatasetConfig
 from viewtrail.functions.arrays import is_full_list
-from viewtrail.functions.keys import ITEM_PIECES, first_piece, key_pieces, padding_key, product_number
+from viewtrail.functions.keys import ITEM_PIECES, first_piece, key_piece, key_pieces, padding_key, product_number
 from viewtrail.operators.interactions import USER_FIELDS
+from viewtrail.operators.joins import lookup_join, measure
+from viewtrail.operators.numbering import running_totals
+from viewtrail.sources.folders import checkpoint
 
 VALID = "valid"
 # A context pair lists one key seen near its target, then two negatives.
@@ -31,6 +34,14 @@ def valid_examples(examples: DataFrame, config: DatasetConfig = DEFAULT_DATASET)
     return examples.where(example_status(config) == VALID)
 
 
+def number_records(records: DataFrame) -> DataFrame:
+    """Add `example_id`: a record's place, from 0, when the files are laid end to end in the order of their paths."""
+    stored = checkpoint(records)
+    sizes = stored.groupBy("file_path").agg(F.count("*").alias("_size"), F.count("*").alias("_end"))
+    placed = lookup_join(stored, measure(running_totals(sizes, "file_path", ["_end"])), ["file_path"])
+    return placed.select((F.col("_end") - F.col("_size") + F.col("record_no")).alias("example_id"), *records.columns)
+
+
 def is_valid_pair() -> Column:
     return F.col("target_id").isNotNull() & is_full_list("context_ids", PAIR_CONTEXTS)
 
@@ -39,8 +50,10 @@ def target_key() -> Column:
     return F.get("label_ids", 0)
 
 
-def negative_keys() -> Column:
-    return F.slice("label_ids", 2, F.size("label_ids"))
+def with_input_names(examples: DataFrame) -> DataFrame:
+    """Add the history, the target and the negatives under the names of the retrieval model's inputs."""
+    negatives = F.slice("label_ids", 2, F.size("label_ids"))
+    return examples.withColumns({"hist_item_id": F.col("hist_ids"), "item_id": target_key(), "neg_item_id": negatives})
 
 
 def with_target_product(examples: DataFrame) -> DataFrame:
@@ -56,13 +69,13 @@ def click_label(label_no: str = "label_no") -> Column:
 def retrieval_inputs(examples: DataFrame) -> DataFrame:
     """Part target from negatives, and turn round the histories that an older writer padded in front."""
     padded_in_front = (F.element_at("hist_ids", 1) == padding_key()) & (F.element_at("hist_ids", -1) != padding_key())
-    return examples.select(
+    return with_input_names(examples).select(
         "example_id",
         *USER_FIELDS,
         F.when(padded_in_front, F.reverse("hist_ids")).otherwise(F.col("hist_ids")).alias("hist_item_id"),
         "hist_len",
-        target_key().alias("item_id"),
-        negative_keys().alias("neg_item_id"),
+        "item_id",
+        "neg_item_id",
         padded_in_front.alias("was_reversed"),
     )
 
@@ -71,21 +84,19 @@ def pointwise_rows(examples: DataFrame) -> DataFrame:
     """One labelled row per example and label, with history and label split into a column per piece."""
 
     def history_of(place: int) -> Column:
-        return F.transform("_history", lambda pieces: pieces[place])
+        return F.transform("hist_ids", lambda key: key_piece(key, place))
 
     history_columns = {f"hist_{piece}": history_of(place) for place, piece in enumerate(ITEM_PIECES)}
     return (
-        examples.withColumn("_history", F.transform("hist_ids", lambda key: key_pieces(key)))
-        .withColumns(history_columns)
+        examples.withColumns(history_columns)
         .select("*", F.posexplode("label_ids").alias("label_no", "_label"))
-        .withColumn("_pieces", key_pieces("_label"))
         .select(
             "example_id",
             "label_no",
             *USER_FIELDS,
             *history_columns,
             F.col("hist_len").alias("seq_length"),
-            *[F.col("_pieces")[place].alias(piece) for place, piece in enumerate(ITEM_PIECES)],
+            *[key_piece("_label", place).alias(piece) for place, piece in enumerate(ITEM_PIECES)],
             click_label().alias("y"),
         )
     )
@@ -96,7 +107,8 @@ def seen_items(examples: DataFrame) -> DataFrame:
     place, labels = F.col("place"), F.col("labels")
     return (
         examples.select(
-            F.size("label_ids").alias("labels"), F.posexplode(F.concat("label_ids", "hist_ids")).alias("place", "item_id")
+            F.size("label_ids").alias("labels"),
+            F.posexplode(F.concat("label_ids", "hist_ids")).alias("place", "item_id"),
         )
         .groupBy("item_id")
         .agg(

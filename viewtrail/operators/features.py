@@ -1,19 +1,15 @@
-"""Declared model inputs, and their encoding as vocabulary ids."""
+"""Declaring which columns a model reads, and which vocabularies their tokens belong to."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from viewtrail.functions.arrays import collect_in_order
 from viewtrail.functions.keys import SEPARATOR, key_pieces
-from viewtrail.operators.joins import lookup_join, measure, settle
-from viewtrail.operators.vocabularies import TOKEN_KEY
 
 
 @dataclass(frozen=True)
@@ -94,43 +90,7 @@ def select_features(rows: DataFrame, features: Sequence[Feature], *others: str)
 
 def distinct_tokens(rows: DataFrame, features: Sequence[SparseFeature], *per: str) -> DataFrame:
     """The distinct (feature, token) that the rows look up, separately for each value of the columns `per`."""
-    parts = []
-    for feature in features:
-        values = rows.select(*per, F.explode(feature.values(rows)).alias("_value")).distinct()
-        parts.append(values.select(*per, F.inline(feature.tokens("_value"))))
-    return reduce(DataFrame.unionByName, parts).where(F.col("token").isNotNull()).distinct()
-
-
-def encode(rows: DataFrame, row_key: str, features: Sequence[Feature], vocabularies: DataFrame) -> DataFrame:
-    """Replace each sparse feature by the flat list of its slots' ids, 0 for a token that is not listed.
-
-    Each distinct value is split and looked up once. `row_key` identifies a row; dense features pass through.
-    """
-    rows = select_features(rows, features, row_key)
-    sparse = sparse_features(features)
-    carried = [name for name in rows.columns if name not in {feature.name for feature in sparse}]
-    entries = rows.select(
-        *carried, F.posexplode(F.array(*[feature.values(rows) for feature in sparse])).alias("_input", "_values")
-    ).select(*carried, "_input", F.posexplode_outer("_values").alias("_place", "_value"))
-
-    slots = F.coalesce(*[F.when(F.col("_input") == index, f.tokens("_value")) for index, f in enumerate(sparse)])
-    tokens = (
-        entries.select("_input", "_value")
-        .distinct()
-        .select("_input", "_value", F.posexplode(slots).alias("_slot", "_token"))
-        .select("_input", "_value", "_slot", "_token.*")
-    )
-    listed = vocabularies.where(F.col("feature").isin(vocabulary_names(features))).select(*TOKEN_KEY, "vocab_id")
-    codes = (
-        lookup_join(tokens, measure(listed), TOKEN_KEY, "left")
-        .groupBy("_input", "_value")
-        .agg(collect_in_order("_slot", F.coalesce("vocab_id", F.lit(0))).alias("_codes"))
-    )
-
-    def gathered(index: int, feature: SparseFeature) -> Column:
-        of_value = F.coalesce("_codes", F.array_repeat(F.lit(0).cast("bigint"), len(feature.slots)))
-        belongs = (F.col("_input") == index) & F.col("_place").isNotNull()
-        return F.flatten(collect_in_order("_place", of_value, where=belongs)).alias(feature.name)
-
-    coded = lookup_join(entries, settle(codes), ["_input", "_value"], "left")
-    return coded.groupBy(*carried).agg(*[gathered(*entry) for entry in enumerate(sparse)]).select(*rows.columns)
+    inputs = F.posexplode(F.array(*[feature.values(rows) for feature in features])).alias("_input", "_values")
+    values = rows.select(*per, inputs).select(*per, "_input", F.explode("_values").alias("_value")).distinct()
+    slots = [F.when(F.col("_input") == index, feature.tokens("_value")) for index, feature in enumerate(features)]
+    return values.select(*per, F.inline(F.coalesce(*slots))).where(F.col("token").isNotNull()).distinct()

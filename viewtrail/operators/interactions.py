@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.config import DEFAULT_DATASET, DatasetConfig
 from viewtrail.operators.catalog import listed_rows
-from viewtrail.operators.joins import Measured, lookup_join, settle
+from viewtrail.operators.joins import Measured, lookup_join, measure, settle
 from viewtrail.operators.numbering import number_rows
 from viewtrail.session import side_by_side
 from viewtrail.sources.folders import checkpoint
@@ -56,25 +56,26 @@ class KeptLog:
     products: Measured
 
     @classmethod
-    def of(cls, views: DataFrame, products: DataFrame, config: DatasetConfig = DEFAULT_DATASET) -> KeptLog:
-        """`products` has one row per catalogued product; its other columns are carried along."""
-        users, popular = side_by_side(
-            views.sparkSession,
-            lambda: settle(active_users(views, config.min_user_views)),
-            lambda: settle(popular_products(views, products, config.min_product_views)),
-        )
-        return cls(identified(views), users, popular)
-
-    def ranked(self) -> KeptLog:
-        """The same log with a popularity `rank` on its products."""
-        products = self.products
-        wider = Measured(with_popularity_rank(products.frame), products.rows, products.bytes + 8 * products.rows)
-        return replace(self, products=wider)
+    def of(
+        cls, views: DataFrame, products: DataFrame, config: DatasetConfig = DEFAULT_DATASET, ranked: bool = False
+    ) -> KeptLog:
+        """`products` has one row per catalogued product. Its columns are carried along, with a `rank` if `ranked`."""
+
+        def count_users() -> Measured:
+            active = active_users(views, config.min_user_views)
+            return settle(active, views=F.sum("product_cnt"), most_views=F.max("product_cnt"))
+
+        def count_products() -> Measured:
+            popular = popular_products(views, products, config.min_product_views)
+            return measure(with_popularity_rank(popular)) if ranked else settle(popular)
+
+        return cls(identified(views), *side_by_side(views.sparkSession, count_users, count_products))
 
     def views(self) -> DataFrame:
         """The kept views, unchanged and as often as the log has them."""
         of_products = lookup_join(self.log, self.products.select("product_id"), ["product_id"], "left_semi")
-        return lookup_join(of_products, self.users.select("user_id"), ["user_id"], "left_semi").select(*VIEW_COLUMNS)
+        of_users = lookup_join(of_products, self.users.select("user_id"), ["user_id"], "left_semi", source=self.log)
+        return of_users.select(*VIEW_COLUMNS)
 
     def profiles(self) -> DataFrame:
         """Every distinct profile under which a user appears in the kept views."""

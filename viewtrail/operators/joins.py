@@ -6,15 +6,15 @@ with the keys that carry many rows salted over several tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewtrail.config import BROADCAST_BYTES, GROUP_ROWS
-from viewtrail.functions.arrays import collect_in_order
 from viewtrail.sources.folders import checkpoint
 
 # Bounds the broadcast list of salted keys. Any key beyond it holds under a millionth of the rows
@@ -24,11 +24,12 @@ MAX_SALTED_KEYS = 1_000_000
 
 @dataclass(frozen=True)
 class Measured:
-    """A DataFrame together with its counted size."""
+    """A DataFrame together with its counted size, and any further `counts` that were taken along with it."""
 
     frame: DataFrame
     rows: int
     bytes: int
+    counts: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def fits_broadcast(self) -> bool:
@@ -38,40 +39,52 @@ class Measured:
         """Pick or rename columns; the measured size remains an upper bound."""
         return replace(self, frame=self.frame.select(*columns))
 
+    def where(self, condition: Column) -> Measured:
+        """Pick rows; the measured size remains an upper bound."""
+        return replace(self, frame=self.frame.where(condition))
+
 
 def row_bytes(frame: DataFrame) -> Column:
     """The size in memory of a row of scalars, text and lists of numbers."""
     size = F.lit(8 + 8 * len(frame.columns)).cast("bigint")
-    for field in frame.schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.NumericType):
-            width = 4 if isinstance(field.dataType.elementType, (T.FloatType, T.IntegerType)) else 8
-            size += width * F.coalesce(F.array_size(field.name), F.lit(0))
-        elif not isinstance(field.dataType, T.AtomicType):
-            raise TypeError(f"Cannot measure column {field.name} of type {field.dataType.simpleString()}")
+    for name, kind in ((column.name, column.dataType) for column in frame.schema):
+        if isinstance(kind, (T.StringType, T.BinaryType)):
+            size += F.coalesce(F.octet_length(name), F.lit(0))
+        elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+            width = 4 if isinstance(kind.elementType, (T.FloatType, T.IntegerType)) else 8
+            size += width * F.coalesce(F.array_size(name), F.lit(0))
+        elif not isinstance(kind, T.AtomicType):
+            raise TypeError(f"Cannot measure column {name} of type {kind.simpleString()}")
     return size
 
 
-def measure(frame: DataFrame) -> Measured:
-    """Count the rows and bytes of a frame that is cheap to read again."""
-    rows, size = frame.agg(F.count("*"), F.sum(row_bytes(frame))).first()
-    return Measured(frame, rows, size or 0)
+def measure(frame: DataFrame, **counts: Column) -> Measured:
+    """Count the rows and bytes of a frame that is cheap to read again, and the aggregates `counts` in the same pass."""
+    figures = frame.agg(F.count("*"), F.sum(row_bytes(frame)), *counts.values()).first()
+    rows, size, *others = (figure or 0 for figure in figures)
+    return Measured(frame, rows, size, dict(zip(counts, others)))
 
 
-def settle(frame: DataFrame) -> Measured:
+def settle(frame: DataFrame, **counts: Column) -> Measured:
     """Compute a derived frame once and measure it."""
-    return measure(checkpoint(frame))
+    return measure(checkpoint(frame), **counts)
+
 
+def lookup_join(
+    facts: DataFrame, table: Measured, on: Sequence[str], how: str = "inner", source: DataFrame | None = None
+) -> DataFrame:
+    """Join `table` onto `facts` (inner, left, left_semi or left_anti), however skewed the facts are.
 
-def lookup_join(facts: DataFrame, table: Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `table` onto `facts` (inner, left, left_semi or left_anti), however skewed the facts are."""
+    Finding the hot keys takes a pass over the facts. Where those are a costly selection from a
+    `source` that is cheap to read, the keys are counted there instead.
+    """
     if table.fits_broadcast:
         return facts.join(F.broadcast(table.frame), list(on), how)
 
     group_rows = GROUP_ROWS.of(facts.sparkSession)
     hot_keys = checkpoint(
-        facts.groupBy(F.xxhash64(*on).alias("_key"))
+        (facts if source is None else source)
+        .groupBy(F.xxhash64(*on).alias("_key"))
         .agg(F.ceil(F.count("*") / group_rows).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
@@ -93,26 +106,31 @@ def lookup_join(facts: DataFrame, table: Measured, on: Sequence[str], how: str =
 def translate_list(rows: DataFrame, row_key: Sequence[str], column: str, length: int, table: Measured) -> DataFrame:
     """Replace each of the up to `length` entries of a list by its value in a (key, value) table.
 
-    `row_key` identifies a row. A small table is probed once per position, which needs no shuffle.
+    Rows with the same `row_key` have the same list. A small table is probed once per position, which needs no shuffle.
     """
-    key, value = table.frame.columns
+    (key, value), places = table.frame.columns, [f"_value{place}" for place in range(length)]
     if table.fits_broadcast:
-        columns, places = rows.columns, [f"_value{place}" for place in range(length)]
+        joined = rows
         for place, name in enumerate(places):
-            entries = table.select(F.col(key).alias("_entry"), F.col(value).alias(name))
-            rows = lookup_join(rows.withColumn("_entry", F.get(column, place)), entries, ["_entry"], "left")
-        return rows.withColumn(column, F.slice(F.array(*places), 1, F.size(column))).select(*columns)
-
-    rows = checkpoint(rows)
-    entries = rows.select(*row_key, F.posexplode(column).alias("_place", "_entry"))
-    values = table.select(F.col(key).alias("_entry"), F.col(value).alias("_value"))
-    lists = (
-        lookup_join(entries, values, ["_entry"], "left")
-        .groupBy(*row_key)
-        .agg(collect_in_order("_place", "_value").alias("_values"))
-    )
-    joined = rows.join(lists, list(row_key), "left")
-    return joined.withColumn(column, F.coalesce("_values", F.array())).select(*rows.columns)
+            values = table.select(F.col(key).alias("_entry"), F.col(value).alias(name))
+            joined = lookup_join(joined.withColumn("_entry", F.get(column, place)), values, ["_entry"], "left")
+    else:
+        stored = checkpoint(rows)
+        entries = stored.select(*row_key, F.posexplode(column).alias("_place", "_entry"))
+        values = lookup_join(entries, table.select(F.col(key).alias("_entry"), value), ["_entry"])
+        by_place = [F.max(F.when(F.col("_place") == n, F.col(value))).alias(name) for n, name in enumerate(places)]
+        lists = values.repartition(*row_key).groupBy(*row_key).agg(*by_place)
+        joined = stored.join(lists.hint("merge"), list(row_key), "left")
+    return joined.withColumn(column, F.slice(F.array(*places), 1, F.size(column))).select(*rows.columns)
+
+
+def task_count(spark: SparkSession, units: int, per_task: int) -> int:
+    """How many tasks should share counted `units` of work: whole waves of the cores, and no more than there are units.
+
+    This is for stages whose work far outweighs their input, which adaptive execution would give too few tasks.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(units, cores * math.ceil(units / per_task / cores)), 1)
 
 
 def spread(frame: DataFrame, *key: str) -> DataFrame:

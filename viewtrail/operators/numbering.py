@@ -9,24 +9,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrail.functions.draws import draw_key
-from viewtrail.operators.joins import lookup_join, settle
+from viewtrail.operators.joins import Measured, lookup_join
 from viewtrail.sources.folders import checkpoint
 
 # monotonically_increasing_id() holds the partition above this many bits of row number.
 ROW_BITS = 33
+# Room for a group's id or short name and three numbers.
+_RUN_BYTES = 64
+
+
+def _in_sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort rows into ranges, which a checkpoint fixes, and add each row's `_range` and its `_place` there."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = checkpoint(ranged.withColumn("_place", F.monotonically_increasing_id()))
+    return placed.withColumns(
+        {"_range": F.shiftright("_place", ROW_BITS).cast("int"), "_place": F.col("_place") % (1 << ROW_BITS)}
+    )
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
     """Number all rows in `order`, from `start`.
 
-    The rows are sorted into ranges, which the checkpoint fixes. One count per range is all that is
-    collected, and it turns a place within a range into a place in the table.
+    One count per sorted range is all that is collected; it turns a place within a range into a place in the table.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = checkpoint(ranged.withColumn("_place", F.monotonically_increasing_id()))
-    part = F.shiftright("_place", ROW_BITS).cast("int")
-    earlier_rows = _sums_before(dict(placed.groupBy(part).count().collect()))[part]
-    return placed.withColumn(name, start + earlier_rows + F.col("_place") % (1 << ROW_BITS)).drop("_place")
+    placed = _in_sorted_ranges(rows, order)
+    earlier_rows = _sums_before(dict(placed.groupBy("_range").count().collect()))[F.col("_range")]
+    return placed.withColumn(name, start + earlier_rows + F.col("_place")).drop("_range", "_place")
 
 
 def running_totals(rows: DataFrame, order: str, counts: Sequence[str]) -> DataFrame:
@@ -45,13 +53,26 @@ def _sums_before(sums: Mapping[int, int]) -> Column:
 
 
 def number_within(
-    rows: DataFrame, group: str, order: Sequence[Column | str], name: str, start: int = 0, size: str | None = None
+    rows: DataFrame, group: str, max_groups: int, order: Sequence[Column | str], name: str, start: int = 0
 ) -> DataFrame:
-    """Number rows within each non-null `group`, however large; `size` names a column for the group's row count."""
-    numbered = number_rows(rows, [group, *order], name)
-    extents = settle(numbered.groupBy(group).agg(F.min(name).alias("_first"), F.count("*").alias("_size")))
-    joined = lookup_join(numbered, extents, [group]).withColumn(name, F.col(name) - F.col("_first") + start)
-    return (joined.withColumnRenamed("_size", size) if size else joined).drop("_first", "_size")
+    """Number the rows within each of at most `max_groups` non-null groups, however large, and add `group_size`.
+
+    A group lies in consecutive sorted ranges, so there are fewer (group, range) runs than groups and
+    ranges together. Those runs are counted, and the counts before each are joined back on.
+    """
+    placed = _in_sorted_ranges(rows, [group, *order])
+    runs = placed.groupBy(group, "_range").agg(F.min("_place").alias("first"), F.count("*").alias("length"))
+    of_group = Window.partitionBy(group)
+    so_far = F.sum("length").over(of_group.orderBy("_range"))
+    shifts = runs.select(
+        group,
+        "_range",
+        (start + so_far - F.col("length") - F.col("first")).alias("_shift"),
+        F.sum("length").over(of_group).alias("group_size"),
+    )
+    most_runs = max_groups + placed.rdd.getNumPartitions()
+    shifted = lookup_join(placed, Measured(shifts, most_runs, most_runs * _RUN_BYTES), [group, "_range"])
+    return shifted.select(*rows.columns, (F.col("_shift") + F.col("_place")).alias(name), "group_size")
 
 
 def cut_into_batches(rows: DataFrame, order: Sequence[Column | str], batch_size: int) -> DataFrame:

@@ -8,203 +8,144 @@ merged. Queries may name the index cells to search, which is what makes large se
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from viewtrail.config import BLOCK_ROWS, GROUP_ROWS
 from viewtrail.functions.arrays import collect_in_order
-from viewtrail.operators.joins import Measured, lookup_join, settle
+from viewtrail.operators.joins import Measured, lookup_join, settle, task_count
+from viewtrail.operators.shelf import Ranking, Shelf
 from viewtrail.operators.tensors import (
+    Columns,
     as_batch,
     as_lists,
-    as_matrix,
     list_lengths,
     owners_of,
+    places_within,
     result_schema,
     with_computed,
 )
 from viewtrail.sources.folders import checkpoint
 
-_ITEMS_PER_SLAB = 4_096
-_QUERIES_PER_PASS = 2_048
-_VALUES_AT_ONCE = 1 << 18
+_TILES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
 class Items:
-    """What is searched: rows with a `vec`. Of two equal scores, the smaller unique `tie_break` wins."""
+    """What is searched: rows with a `vec`. Of two equal scores, the smaller unique `tie_break` wins.
+
+    Items of an index also have a `cell`, and `cell_sizes` counts them by it.
+    """
 
     table: Measured
     tie_break: str
+    cell_sizes: np.ndarray | None = None
 
     def showing(self, *columns: str) -> Items:
         """The same items with only these columns, and the tie break, in their hits."""
         return replace(self, table=self.table.select(*dict.fromkeys([*columns, self.tie_break, "vec"])))
 
+    @cached_property
+    def shared(self) -> Broadcast | None:
+        """The items as a broadcast, if their measured size allows one."""
+        frame = self.table.frame
+        return frame.sparkSession.sparkContext.broadcast(frame.toArrow()) if self.table.fits_broadcast else None
 
-def query_vectors(vec: pa.Array, width: int) -> np.ndarray:
-    """(query, vector, element) from a column that holds either one vector or a list of vectors per query."""
-    return as_matrix(vec.flatten() if pa.types.is_list(vec.type.value_type) else vec).reshape(len(vec), -1, width)
-
-
-class _Shelf:
-    """The items within one task.
 
-    A pass in single precision finds every item that could be among a query's best k, allowing for
-    that precision's worst rounding. Only those are scored in double precision and sorted.
-    """
-
-    def __init__(self, items: pa.Table, tie_break: str, k: int, apart: str | None, by_cell: bool) -> None:
-        items = items.sort_by(tie_break)
-        self.k, self.apart, self.by_cell = k, apart, by_cell
-        self.fields = {name: items[name].combine_chunks() for name in items.column_names if name != "vec"}
-        self.vectors = as_matrix(items["vec"])
-        self.longest = np.linalg.norm(self.vectors, axis=1).max(initial=0)
-        self.groups = self.fields[apart].dictionary_encode(null_encoding="encode") if apart else None
-        cells = items["cell"].to_numpy() if by_cell else np.zeros(len(items), int)
-        self.slabs = [
-            (cell, slab, self.vectors[slab].T.astype(np.float32))
-            for cell, members in _positions_by_value(cells).items()
-            for slab in np.array_split(members, -(-len(members) // _ITEMS_PER_SLAB))
-        ]
-
-    def hits(self, queries: pa.RecordBatch) -> pa.Array:
-        passes = range(0, len(queries), _QUERIES_PER_PASS)
-        return pa.concat_arrays([self._best(queries[first : first + _QUERIES_PER_PASS]) for first in passes])
-
-    def _best(self, queries: pa.RecordBatch) -> pa.Array:
-        query, item, score = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-        if self.slabs:
-            vectors = query_vectors(queries["vec"], self.vectors.shape[1])
-            query, item = self._contenders(queries, vectors)
-            score = np.empty(len(query))
-            for part in _steps(len(query), _VALUES_AT_ONCE // vectors[0].size):
-                score[part] = np.einsum("cmd,cd->mc", vectors[query[part]], self.vectors[item[part]]).max(axis=0)
-        order = np.lexsort((item, -score, query))
-        counts = np.bincount(query, minlength=len(queries))
-        best = order[np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts) < self.k]
-        columns = [values.take(item[best]) for values in self.fields.values()]
-        hits = pa.StructArray.from_arrays([*columns, score[best]], [*self.fields, "score"])
-        return as_lists(hits, np.minimum(counts, self.k))
-
-    def _contenders(self, queries: pa.RecordBatch, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The (query, item) pairs whose rough score is within rounding of the query's k-th best, or above it."""
-        single = np.finfo(np.float32)
-        lengths = np.linalg.norm(vectors, axis=2).max(axis=1)
-        slack = (2 * (vectors.shape[2] + 2) * single.eps * self.longest * lengths).astype(np.float32)
-        leaders = np.full((len(queries), self.k), single.min)
-        found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.float32))]
-        for rows, slab, scores in self._rough_scores(queries, vectors):
-            # Every item ties for a zero query, so it is simply given the items in tie-break order.
-            scores[lengths[rows] == 0] = -slab
-            if self.apart:
-                own = pc.index_in(queries[self.apart].take(rows), self.groups.dictionary).fill_null(-1).to_numpy()
-                scores[own[:, None] == self.groups.indices.to_numpy()[slab]] = -np.inf
-            # The k-th best of the maxima of disjoint sets of items is a cheap floor for the k-th best item.
-            fold = min(max(len(slab) // (4 * self.k), 1), 16)
-            maxima = scores[:, : len(slab) // fold * fold].reshape(len(rows), fold, -1).max(axis=1)
-            leaders[rows] = np.partition(np.hstack([leaders[rows], maxima]), -self.k, axis=1)[:, -self.k :]
-            near = np.flatnonzero(scores >= (leaders[rows, 0] - slack[rows])[:, None])
-            found.append((rows[near // len(slab)], slab[near % len(slab)], scores.ravel()[near]))
-        query, item, score = map(np.concatenate, zip(*found))
-        still_near = score >= (leaders[:, 0] - slack)[query]
-        return query[still_near], item[still_near]
-
-    def _rough_scores(self, queries: pa.RecordBatch, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Query rows, items and their scores, for each slab and the queries that search its cell."""
-        searching = {0: np.arange(len(queries))}
-        if self.by_cell:
-            owner, cells = owners_of(list_lengths(queries["cells"])), queries["cells"].flatten().to_numpy()
-            searching = {cell: owner[places] for cell, places in _positions_by_value(cells).items()}
-        rough = np.ascontiguousarray(vectors.swapaxes(0, 1), np.float32)
-        for cell, slab, matrix in self.slabs:
-            rows = searching.get(cell, [])
-            for part in _steps(len(rows), _VALUES_AT_ONCE // len(slab)):
-                scores = rough[0, rows[part]] @ matrix
-                for further in rough[1:]:
-                    np.maximum(scores, further[rows[part]] @ matrix, out=scores)
-                yield rows[part], slab, scores
-
-
-def _steps(count: int, size: int) -> Iterator[slice]:
-    return (slice(first, first + size) for first in range(0, count, size))
-
-
-def _positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(values, kind="stable")
-    distinct, firsts = np.unique(values[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(order, firsts[1:])))
-
-
-def top_items(queries: DataFrame, items: Items, k: int, apart: str | None = None) -> DataFrame:
+def top_items(queries: DataFrame, items: Items, k: int, apart: str | None = None, repeats: bool = False) -> DataFrame:
     """Replace each query's `vec` by `hits`: its best `k` items with their `score`, best first.
 
-    A query whose `vec` is a list of vectors scores an item by the best of them. With a `cells`
-    column, it searches only the items of those cells. With `apart`, it skips the items that have its
-    own value in that column. The remaining columns must identify the query.
+    A query whose `vec` is a list of vectors scores an item by the best of them or, with `repeats`,
+    once by each. With a `cells` column, it searches only the items of those cells. With `apart`, it
+    skips the items that have its own value in that column. The remaining columns must identify the query.
     """
-    tie_break, by_cell = items.tie_break, "cells" in queries.columns
+    ranking, tie_break, by_cell = Ranking(k, apart, repeats), items.tie_break, "cells" in queries.columns
     hit = StructType([*items.table.frame.drop("vec").schema, StructField("score", DoubleType())])
-    added = StructType([StructField("hits", ArrayType(hit))])
-    if not items.table.fits_broadcast:
-        return _search_tiles(queries, items, k, apart, added)
+    added, shared = StructType([StructField("hits", ArrayType(hit))]), items.shared
+    if shared is None:
+        return _search_tiles(queries, items, ranking, added)
 
-    shared = queries.sparkSession.sparkContext.broadcast(items.table.frame.toArrow())
-    shelf: list[_Shelf] = []
+    shelf: list[Shelf] = []
 
-    def search(rows: pa.RecordBatch) -> dict[str, pa.Array]:
+    def search(rows: pa.RecordBatch) -> Columns:
         if not shelf:
-            shelf.append(_Shelf(shared.value, tie_break, k, apart, by_cell))
+            shelf.append(Shelf(shared.value, tie_break, ranking, by_cell))
         return {"hits": shelf[0].hits(rows)}
 
     return with_computed(queries, search, added, drop=["vec", "cells"])
 
 
-def _search_tiles(queries: DataFrame, items: Items, k: int, apart: str | None, added: StructType) -> DataFrame:
-    """Search without a broadcast. Each cell gets as many shards and blocks as its counted size calls for."""
-    spark, tie_break = queries.sparkSession, items.tie_break
-    key = queries.drop("vec", "cells").columns
-    stock = items.table.frame
-    if "cells" in queries.columns:
-        probes = checkpoint(queries).withColumn("_cell", F.explode_outer("cells")).fillna({"_cell": -1}).drop("cells")
-        placed = stock.withColumn("_cell", F.col("cell"))
-    else:
-        probes, placed = checkpoint(queries).withColumn("_cell", F.lit(0)), stock.withColumn("_cell", F.lit(0))
-
-    blocks = probes.groupBy("_cell").agg(F.ceil(F.count("*") / BLOCK_ROWS.of(spark)).alias("_blocks"))
-    shards = placed.groupBy("_cell").agg(F.ceil(F.count("*") / GROUP_ROWS.of(spark)).alias("_shards"))
-    layout = settle(blocks.join(shards, "_cell", "left").fillna({"_shards": 1}))
-
-    def tiled(frame: DataFrame, identity: list[str], own: str, other: str) -> GroupedData:
-        with_layout = lookup_join(frame, layout, ["_cell"]).withColumn(own, F.pmod(F.xxhash64(*identity), f"{own}s"))
-        copies = with_layout.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+def _with_shards(queries: DataFrame, items: Items) -> tuple[DataFrame, DataFrame]:
+    """The queries with the `_shards` that each must search, and the items with the `_shard` that each lies in.
+
+    Small cells share a shard, and a large one is dealt out over several.
+    """
+    size, stock, by_cell = GROUP_ROWS.of(queries.sparkSession), items.table.frame, "cells" in queries.columns
+    dealt = F.xxhash64(items.tie_break)
+    if not by_cell:
+        count = max(-(-items.table.rows // size), 1)
+        every_shard = F.sequence(F.lit(0), F.lit(count - 1))
+        return queries.withColumn("_shards", every_shard), stock.withColumn("_shard", F.pmod(dealt, count).cast("int"))
+
+    sizes = items.cell_sizes
+    firsts, counts = (np.cumsum(sizes) - sizes) // size, np.maximum(-(-sizes // size), 1)
+
+    def of_queries(rows: pa.RecordBatch) -> Columns:
+        cells, total = rows["cells"].flatten().to_numpy(), (firsts + counts).max()
+        starts = owners_of(list_lengths(rows["cells"])) * total + firsts[cells]
+        query, shard = np.divmod(np.unique(np.repeat(starts, counts[cells]) + places_within(counts[cells])), total)
+        return {"_shards": as_lists(shard, np.bincount(query, minlength=len(rows)))}
+
+    def of_items(rows: pa.RecordBatch) -> Columns:
+        cells = rows["cell"].to_numpy()
+        return {"_shard": firsts[cells] + rows["_dealt"].to_numpy() % counts[cells]}
+
+    placed = with_computed(stock.withColumn("_dealt", dealt), of_items, "_shard int", drop=["_dealt"])
+    return with_computed(queries, of_queries, "_shards array<int>"), placed
+
+
+def _search_tiles(queries: DataFrame, items: Items, ranking: Ranking, added: StructType) -> DataFrame:
+    """Search without a broadcast. A shard meets as many blocks as the counted number of its queries calls for."""
+    spark, tie_break, by_cell = queries.sparkSession, items.tie_break, "cells" in queries.columns
+    key, item_columns = queries.drop("vec", "cells").columns, items.table.frame.columns
+    routed, placed = _with_shards(queries, items)
+    probes = checkpoint(routed).withColumn("_shard", F.explode("_shards")).drop("_shards")
+    blocks = probes.groupBy("_shard").agg(F.ceil(F.count("*") / BLOCK_ROWS.of(spark)).alias("_blocks"))
+    layout = settle(blocks, tiles=F.sum("_blocks"))
+    tasks = task_count(spark, layout.counts["tiles"], per_task=_TILES_PER_TASK)
+
+    def tiled(frame: DataFrame, block: Column) -> GroupedData:
+        rows = lookup_join(frame, layout, ["_shard"]).withColumn("_block", block)
         # Fresh column identities keep the two sides apart when both derive from one table.
-        return copies.toDF(*copies.columns).groupBy("_cell", "_block", "_shard")
+        rows = rows.toDF(*rows.columns).withColumn("_task", F.expr(f"int((_shard * _blocks + _block) % {tasks})"))
+        return rows.repartitionById(tasks, "_task").groupBy("_task", "_shard", "_block")
 
     schema = result_schema(queries, key, added)
-    arrow_schema, item_columns = to_arrow_schema(schema), stock.columns
+    arrow_schema = to_arrow_schema(schema)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        shelf = _Shelf(shard.select(item_columns), tie_break, k, apart, by_cell=False)
+        shelf = Shelf(shard.select(item_columns), tie_break, ranking, by_cell)
         parts = [rows for rows in block.combine_chunks().to_batches() if rows.num_rows]
         found = [{**{name: rows[name] for name in key}, "hits": shelf.hits(rows)} for rows in parts]
         return pa.Table.from_batches([as_batch(columns, arrow_schema) for columns in found], arrow_schema)
 
-    tiles = tiled(probes, key, "_block", "_shard").cogroup(tiled(placed, [tie_break], "_shard", "_block"))
+    own_block, every_block = F.pmod(F.xxhash64(*key), "_blocks"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     best_first = Window.partitionBy(*key).orderBy(F.desc("hit.score"), f"hit.{tie_break}")
     return (
-        tiles.applyInArrow(search, schema)
+        tiled(probes, own_block)
+        .cogroup(tiled(placed, every_block))
+        .applyInArrow(search, schema)
         .select(*key, F.explode_outer("hits").alias("hit"))
         .withColumn("_rank", F.row_number().over(best_first))
-        .where(F.col("_rank") <= k)
+        .where(F.col("_rank") <= ranking.k)
         .groupBy(*key)
         .agg(collect_in_order("_rank", "hit", where=F.col("hit").isNotNull()).alias("hits"))
     )

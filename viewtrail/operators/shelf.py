@@ -1,0 +1,154 @@
+"""The part of a top-k search that runs inside one task: a batch of queries against a bounded set of items."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from viewtrail.operators.tensors import as_lists, as_matrix, as_structs, list_lengths, owners_of, places_within
+
+_ITEMS_PER_SLAB = 16_384
+_QUERIES_PER_PASS = 2_048
+_VALUES_AT_ONCE = 1 << 20
+
+
+@dataclass(frozen=True)
+class Ranking:
+    """What a query gets.
+
+    Attributes:
+        k: The length of its list.
+        apart: A column; the query skips the items that have its own value there.
+        repeats: For a query of several vectors, whether an item is listed once for each rather than for the best.
+    """
+
+    k: int
+    apart: str | None = None
+    repeats: bool = False
+
+
+def query_vectors(vec: pa.Array, width: int) -> np.ndarray:
+    """(query, vector, element) from a column that holds either one vector or a list of vectors per query."""
+    return as_matrix(vec.flatten() if pa.types.is_list(vec.type.value_type) else vec).reshape(len(vec), -1, width)
+
+
+class Shelf:
+    """Items that are ready to be searched.
+
+    A pass in single precision finds every item that could be among a query's best k, allowing for
+    that precision's worst rounding. Only those are scored in double precision and sorted.
+    """
+
+    def __init__(self, items: pa.Table, tie_break: str, ranking: Ranking, by_cell: bool) -> None:
+        items = items.sort_by(tie_break)
+        self.ranking, self.by_cell = ranking, by_cell
+        self.fields = {name: items[name].combine_chunks() for name in items.column_names if name != "vec"}
+        self.vectors = as_matrix(items["vec"])
+        self.longest = np.linalg.norm(self.vectors, axis=1).max(initial=0)
+        self.groups = self.fields[ranking.apart].dictionary_encode(null_encoding="encode") if ranking.apart else None
+        cells = items["cell"].to_numpy() if by_cell else np.zeros(len(items), int)
+        eligible = self._eligible() if len(items) else cells
+        self.slabs = [
+            (cell, slab, self.vectors[slab].astype(np.float32))
+            for cell, members in _positions_by_value(cells[eligible]).items()
+            for slab in np.array_split(eligible[members], -(-len(members) // _ITEMS_PER_SLAB))
+        ]
+
+    def _eligible(self) -> np.ndarray:
+        """The items that some query could get. Copies of a vector always tie, so only the first few can."""
+        buffers = [None, pa.py_buffer(self.vectors)]
+        rows = pa.Array.from_buffers(pa.binary(self.vectors[0].nbytes), len(self.vectors), buffers)
+        copy_of, k = rows.dictionary_encode().indices.to_numpy().astype(np.int64), self.ranking.k
+        if self.groups is None:
+            return np.flatnonzero(_earlier_equals(copy_of) < k)
+        # A query skips one group, so of 2k copies with at most k per group, k are left for it.
+        firsts = np.flatnonzero(_earlier_equals(copy_of * len(copy_of) + self.groups.indices.to_numpy()) < k)
+        return firsts[_earlier_equals(copy_of[firsts]) < 2 * k]
+
+    def hits(self, queries: pa.RecordBatch) -> pa.Array:
+        return pa.concat_arrays([self._best(queries[part]) for part in _steps(len(queries), _QUERIES_PER_PASS)])
+
+    def _best(self, queries: pa.RecordBatch) -> pa.Array:
+        query, item, scores = np.zeros(0, int), np.zeros(0, int), np.zeros((1, 0))
+        if self.slabs:
+            vectors = query_vectors(queries["vec"], self.vectors.shape[1])
+            query, item = self._contenders(queries, vectors)
+            scores = np.empty((vectors.shape[1], len(query)))
+            for part in _steps(len(query), _VALUES_AT_ONCE // 16 // vectors[0].size + 1):
+                scores[:, part] = np.einsum("cmd,cd->mc", vectors[query[part]], self.vectors[item[part]])
+        if not self.ranking.repeats:
+            scores = scores.max(axis=0, keepdims=True)
+        query, item, score = np.tile(query, len(scores)), np.tile(item, len(scores)), scores.ravel()
+
+        standing = np.unique(-score, return_inverse=True)[1]
+        order = np.argsort((query * len(score) + standing) * len(self.vectors) + item)
+        counts = np.bincount(query, minlength=len(queries))
+        best = order[places_within(counts) < self.ranking.k]
+        fields = {name: values.take(item[best]) for name, values in self.fields.items()}
+        return as_lists(as_structs({**fields, "score": score[best]}), np.minimum(counts, self.ranking.k))
+
+    def _contenders(self, queries: pa.RecordBatch, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The (query, item) pairs whose rough score is within rounding of the query's k-th best, or above it."""
+        single, k, apart = np.finfo(np.float32), self.ranking.k, self.ranking.apart
+        lengths = np.linalg.norm(vectors, axis=2).max(axis=1)
+        slack = (2 * (vectors.shape[2] + 2) * single.eps * self.longest * lengths).astype(np.float32)
+        leaders = np.full((len(queries), k), single.min)
+        found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.float32))]
+        for rows, slab, scores in self._rough_scores(queries, vectors):
+            # Every item ties for a zero query, so it is simply given the items in tie-break order.
+            scores[:, lengths[rows] == 0] = -slab[:, None]
+            if apart:
+                own = pc.index_in(queries[apart].take(rows), self.groups.dictionary).fill_null(-1).to_numpy()
+                scores[own == self.groups.indices.to_numpy()[slab, None]] = -np.inf
+            # The k-th best of the maxima of disjoint sets of items is a cheap floor for the k-th best item,
+            # and only the sets that reach it are looked into. Items left over form sets of their own.
+            size = min(max(len(slab) // (4 * k), 1), 16)
+            sets = len(slab) // size
+            maxima = np.vstack([scores[: size * sets].reshape(size, sets, -1).max(axis=0), scores[size * sets :]])
+            leaders[rows] = np.partition(np.hstack([leaders[rows], maxima.T]), -k, axis=1)[:, -k:]
+            floor = leaders[rows, 0] - slack[rows]
+            reached = np.flatnonzero(maxima[:sets] >= floor) + sets * len(rows) * np.arange(size)[:, None]
+            inside = np.concatenate([reached.ravel(), np.arange(size * sets * len(rows), scores.size)], dtype=np.int32)
+            item = inside // len(rows)
+            row, score = inside - item * len(rows), scores.take(inside)
+            near = np.flatnonzero(score >= floor.take(row))
+            found.append((rows[row[near]], slab[item[near]], score[near]))
+        query, item, score = map(np.concatenate, zip(*found))
+        still_near = score >= (leaders[:, 0] - slack)[query]
+        return query[still_near], item[still_near]
+
+    def _rough_scores(self, queries: pa.RecordBatch, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Query rows, items and their (item, query) scores, for each slab and the queries that search its cell."""
+        searching = {0: np.arange(len(queries))}
+        if self.by_cell:
+            owner, cells = owners_of(list_lengths(queries["cells"])), queries["cells"].flatten().to_numpy()
+            searching = {cell: owner[places] for cell, places in _positions_by_value(cells).items()}
+        rough = np.ascontiguousarray(vectors.swapaxes(0, 1), np.float32)
+        for cell, slab, matrix in self.slabs:
+            rows = searching.get(cell, [])
+            for part in _steps(len(rows), _VALUES_AT_ONCE // len(slab)):
+                scores = matrix @ rough[0, rows[part]].T
+                for further in rough[1:]:
+                    np.maximum(scores, matrix @ further[rows[part]].T, out=scores)
+                yield rows[part], slab, scores
+
+
+def _steps(count: int, size: int) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, count, size))
+
+
+def _positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(values, kind="stable")
+    distinct, firsts = np.unique(values[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, firsts[1:])))
+
+
+def _earlier_equals(values: np.ndarray) -> np.ndarray:
+    """How many times each value has occurred before."""
+    earlier = np.empty(len(values), int)
+    earlier[np.argsort(values, kind="stable")] = places_within(np.unique(values, return_counts=True)[1])
+    return earlier

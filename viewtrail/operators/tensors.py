@@ -21,6 +21,13 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1 if len(lists) else 0)
 
 
+def bytes_and_offsets(blobs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes behind a binary column, and where each value begins in them and the last one ends."""
+    blobs = blobs.cast(pa.large_binary())
+    _, offsets, data = blobs.buffers()
+    return np.frombuffer(data or b"", np.uint8), np.frombuffer(offsets, np.int64, len(blobs) + 1, 8 * blobs.offset)
+
+
 def list_lengths(lists: pa.Array) -> np.ndarray:
     return lists.value_lengths().fill_null(0).to_numpy()
 
@@ -35,6 +42,11 @@ def owners_of(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
+def places_within(lengths: np.ndarray) -> np.ndarray:
+    """For each entry of consecutive runs, its place in its run."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
 def sum_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Add up consecutive runs of rows; an empty run gives zeros."""
     sums = np.zeros((len(lengths), *values.shape[1:]), values.dtype)
@@ -52,13 +64,17 @@ def as_column(values: np.ndarray | pa.Array) -> pa.Array:
     return as_lists(values.reshape(rows * length, *values.shape[2:]), np.full(rows, length))
 
 
-def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
+def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray, is_null: pa.Array | None = None) -> pa.Array:
     """Cut values into consecutive lists of the given lengths."""
-    return pa.ListArray.from_arrays(starts_of(lengths), as_column(values))
+    return pa.ListArray.from_arrays(starts_of(lengths), as_column(values), mask=is_null)
+
+
+def as_structs(columns: Columns) -> pa.Array:
+    return pa.StructArray.from_arrays([as_column(values) for values in columns.values()], list(columns))
 
 
 def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([as_column(columns[field.name]).cast(field.type) for field in schema], schema=schema)
+    return pa.record_batch([as_column(columns[field.name]).cast(field.type) for field in schema], schema=schema)
 
 
 def with_computed(

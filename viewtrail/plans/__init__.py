@@ -2,5 +2,6 @@
 
 Every job is a function of a session and the folder that holds the input tables, and returns a
 DataFrame. Jobs that write also take `output_dir`; without one they use a new folder under the
-session's checkpoint directory.
+session's checkpoint directory. Jobs that take `model_dir` use the model saved there instead of the
+one in the input tables.
 """

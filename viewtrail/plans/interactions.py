@@ -8,18 +8,9 @@ from viewtrail.config import DEFAULT_DATASET, DatasetConfig
 from viewtrail.operators import interactions, samples
 from viewtrail.operators.catalog import distinct_keys, product_keys
 from viewtrail.operators.interactions import KeptLog, catalogued_products
-from viewtrail.operators.sequences import Sequences
-from viewtrail.sources.tables import read_table
-
-
-def read_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The view log and the catalogue."""
-    return read_table(spark, data_dir, "product_views"), read_table(spark, data_dir, "product_catalog")
-
-
-def _kept_log(spark: SparkSession, data_dir: str, config: DatasetConfig) -> KeptLog:
-    views, catalog = read_log(spark, data_dir)
-    return KeptLog.of(views, catalogued_products(catalog), config)
+from viewtrail.operators.sequences import user_steps
+from viewtrail.plans.inputs import kept_log, read_log
+from viewtrail.sources.tables import read_table, write_table
 
 
 def item_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,17 +32,17 @@ def product_popularity(spark: SparkSession, data_dir: str, config: DatasetConfig
 
 def filter_interactions(spark: SparkSession, data_dir: str, config: DatasetConfig = DEFAULT_DATASET) -> DataFrame:
     """Keep the views by active users of popular, catalogued products."""
-    return _kept_log(spark, data_dir, config).views()
+    return kept_log(spark, data_dir, config).views()
 
 
 def user_profiles(spark: SparkSession, data_dir: str, config: DatasetConfig = DEFAULT_DATASET) -> DataFrame:
     """List the profiles each kept user has had; a user's samples are repeated once per profile."""
-    return interactions.with_profile_counts(_kept_log(spark, data_dir, config).profiles())
+    return interactions.with_profile_counts(kept_log(spark, data_dir, config).profiles())
 
 
 def user_sequences(spark: SparkSession, data_dir: str, config: DatasetConfig = DEFAULT_DATASET) -> DataFrame:
     """Number each kept user's distinct views in time order."""
-    steps = Sequences.of(_kept_log(spark, data_dir, config)).steps()
+    steps = user_steps(kept_log(spark, data_dir, config))
     return steps.select("user_id", "pos", "event_time", "product_id", "n_steps")
 
 
@@ -63,15 +54,24 @@ def history_windows(spark: SparkSession, data_dir: str, config: DatasetConfig =
 
 def sample_negatives(spark: SparkSession, data_dir: str, config: DatasetConfig = DEFAULT_DATASET) -> DataFrame:
     """Draw each target's negatives by popularity, avoiding the products viewed shortly before and after it."""
-    return samples.negative_products(_kept_log(spark, data_dir, config), config)
+    return samples.negative_products(kept_log(spark, data_dir, config, ranked=True), config)
 
 
 def split_samples(spark: SparkSession, data_dir: str, config: DatasetConfig = DEFAULT_DATASET) -> DataFrame:
     """Assign every target to the train or the test set, the same way on every run."""
-    return samples.split_targets(_kept_log(spark, data_dir, config), config)
+    return samples.split_targets(kept_log(spark, data_dir, config), config)
+
 
+def skipgram_pairs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: DatasetConfig = DEFAULT_DATASET
+) -> DataFrame:
+    """Make the similarity model's input: store keys viewed close together, each pair with two negatives.
 
-def skipgram_pairs(spark: SparkSession, data_dir: str, config: DatasetConfig = DEFAULT_DATASET) -> DataFrame:
-    """Make the similarity model's input: store keys viewed close together, each pair with two negatives."""
+    With `output_dir`, they are also saved there as the `context_pairs` table that training reads.
+    """
     views, catalog = read_log(spark, data_dir)
-    return samples.skipgram_pairs(KeptLog.of(views, product_keys(catalog, with_store=True), config), seed=config.seed)
+    kept = KeptLog.of(views, product_keys(catalog, with_store=True), config, ranked=True)
+    pairs = samples.skipgram_pairs(kept, seed=config.seed)
+    if output_dir:
+        write_table(samples.as_context_pairs(pairs), output_dir, "context_pairs")
+    return pairs

@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtrail.config import TOP_K
 from viewtrail.models import ranker
 from viewtrail.models.attention import AttentionBlock
 from viewtrail.operators.joins import spread
-from viewtrail.operators.lists import merge_lists
-from viewtrail.operators.metrics import click_means, click_totals
-from viewtrail.operators.search import top_items
-from viewtrail.plans.search import TOP_K, interests_and_items
-from viewtrail.plans.stored import item_vocabulary, piece_embeddings, ranker_model, read_valid_examples
+from viewtrail.operators.metrics import area_under_curve, click_means, click_totals
+from viewtrail.plans.inputs import item_vocabulary, merged_lists, piece_embeddings, ranker_model, read_valid_examples
 from viewtrail.session import side_by_side
 from viewtrail.sources.folders import checkpoint
 
@@ -21,9 +19,8 @@ ADDITIVE_BLOCK = AttentionBlock(additive=True, blinded=True, normalised=False)
 
 def ranker_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the ranker's vector of every vocabulary item."""
-    return ranker.item_vectors(
-        item_vocabulary(spark, data_dir).select("item_id"), piece_embeddings(spark, data_dir, "ranker_vec")
-    )
+    embeddings = piece_embeddings(spark, data_dir, vector_column="ranker_vec")
+    return ranker.item_vectors(item_vocabulary(spark, data_dir).select("item_id"), embeddings)
 
 
 def self_attention_histories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +49,16 @@ def click_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return click_scores(spark, data_dir).agg(*click_totals()).select("n_rows", "n_positive", *click_means())
 
 
+def click_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how well the ranker orders clicks above non-clicks, which its loss alone does not tell."""
+    return area_under_curve(click_scores(spark, data_dir), ranker.comparable(F.col("logit")))
+
+
 def retrieve_then_rank(spark: SparkSession, data_dir: str, candidates: int = TOP_K, k: int = 10) -> DataFrame:
     """Recommend in two stages: retrieve candidates by interest, then keep the `k` likeliest to be clicked."""
 
     def retrieve() -> DataFrame:
-        queries, items = interests_and_items(spark, data_dir)
-        merged = merge_lists(top_items(queries, items.showing("item_id"), candidates), candidates)
+        merged = merged_lists(spark, data_dir, candidates)
         retrieved = merged.select("example_id", F.col("hits.item_id").alias("retrieved"))
         return checkpoint(read_valid_examples(spark, data_dir, "test").join(retrieved.hint("merge"), "example_id"))
 

@@ -9,16 +9,18 @@ from viewtrail.models.inputs import ITEM_WIDTHS, USER_WIDTHS
 from viewtrail.models.retrieval import LEGACY_TOWER
 from viewtrail.operators.embeddings import EmbeddingTable
 from viewtrail.operators.metrics import softmax_by_segment
-from viewtrail.plans.stored import item_vocabulary, piece_embeddings, read_valid_examples, retrieval_model
+from viewtrail.plans.inputs import item_vocabulary, piece_embeddings, read_valid_examples, retrieval_model
 from viewtrail.sources.folders import output_folder, replace_table
 from viewtrail.sources.models import stored_vectors
 
 _SEGMENTS = ("user_type", "member_level")
 
 
-def item_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def item_vectors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Export the unit-length retrieval vector of every vocabulary item."""
-    vectors = retrieval.item_vectors(item_vocabulary(spark, data_dir), piece_embeddings(spark, data_dir))
+    vectors = retrieval.item_vectors(item_vocabulary(spark, data_dir), piece_embeddings(spark, data_dir, model_dir))
     return replace_table(vectors, output_folder(spark, output_dir, "item-vectors"))
 
 
@@ -43,15 +45,17 @@ def routing_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.routing_trace(read_valid_examples(spark, data_dir, "train"), retrieval_model(spark, data_dir))
 
 
-def user_interest_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def user_interest_vectors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Export the vectors that each valid test example searches with, one per interest."""
-    vectors = retrieval.interest_rows(read_valid_examples(spark, data_dir, "test"), retrieval_model(spark, data_dir))
-    return replace_table(vectors, output_folder(spark, output_dir, "user-vectors"))
+    examples, model = read_valid_examples(spark, data_dir, "test"), retrieval_model(spark, data_dir, model_dir)
+    return replace_table(retrieval.interest_rows(examples, model), output_folder(spark, output_dir, "user-vectors"))
 
 
 def legacy_interest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the interest vectors of the older, single-layer user tower."""
-    model = retrieval_model(spark, data_dir, LEGACY_TOWER)
+    model = retrieval_model(spark, data_dir, tower=LEGACY_TOWER)
     return retrieval.interest_rows(read_valid_examples(spark, data_dir, "test"), model, LEGACY_TOWER).drop("raw_vec")
 
 
@@ -65,7 +69,7 @@ def sampled_softmax_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.label_scores(read_valid_examples(spark, data_dir, "test"), retrieval_model(spark, data_dir))
 
 
-def sampled_softmax_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_softmax_metrics(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Report validation loss and accuracy overall, by user type and by member level."""
-    examples, model = read_valid_examples(spark, data_dir, "test"), retrieval_model(spark, data_dir)
+    examples, model = read_valid_examples(spark, data_dir, "test"), retrieval_model(spark, data_dir, model_dir)
     return softmax_by_segment(retrieval.label_scores(examples, model, keep=_SEGMENTS), _SEGMENTS)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.config import DEFAULT_DATASET, DatasetConfig
-from viewtrail.plans.stored import ranker_model, retrieval_model
+from viewtrail.plans.inputs import ranker_model, retrieval_model
 from viewtrail.sources.folders import output_folder
 from viewtrail.sources.keyed_table import KeyedTable
 from viewtrail.sources.tables import SCHEMAS, read_table, stream_table
@@ -53,12 +53,14 @@ def stream_latest_histories(
     return table.read().drop("steps")
 
 
-def stream_rank_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_rank_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Answer each arriving ranking request once, and set malformed ones aside in a quarantine folder."""
     folder = output_folder(spark, output_dir, "rankings")
     answers = BatchFolders(spark, f"{folder}/answers", scoring.ANSWER_SCHEMA)
     quarantine = BatchFolders(spark, f"{folder}/quarantine", scoring.QUARANTINE_SCHEMA)
-    arriving, model = stream_table(spark, data_dir, "rank_requests"), retrieval_model(spark, data_dir)
+    arriving, model = stream_table(spark, data_dir, "rank_requests"), retrieval_model(spark, data_dir, model_dir)
     catch_up(scoring.answer_requests(arriving, model, answers, quarantine), f"{folder}/progress")
     return answers.read()
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from viewtrail.config import DEFAULT_DATASET, DatasetConfig
 from viewtrail.operators import vocabularies
-from viewtrail.plans.dataset import current_tokens
-from viewtrail.plans.interactions import read_log
+from viewtrail.plans.inputs import current_tokens, read_log
+from viewtrail.session import side_by_side
 from viewtrail.sources.folders import output_folder
 from viewtrail.sources.keyed_table import KeyedTable
 from viewtrail.sources.tables import read_stored_tokens, read_table
@@ -30,8 +30,12 @@ def extend_vocabularies(
     stored = read_stored_tokens(spark, data_dir).where(
         F.col("feature").isin(*vocabularies.FEATURES) & F.col("token").isNotNull()
     )
-    table.seed(lambda: stored.select("feature", "token", "vocab_id", F.lit(False).alias("is_new")))
-    added = vocabularies.new_tokens(table.read(), current_tokens(spark, data_dir, config))
+    _, tokens = side_by_side(
+        spark,
+        lambda: table.seed(stored.select("feature", "token", "vocab_id", F.lit(False).alias("is_new"))),
+        lambda: current_tokens(spark, data_dir, config),
+    )
+    added = vocabularies.new_tokens(table.read(), tokens)
     table.upsert(added.withColumn("is_new", F.lit(True)))
     return table.read()
 

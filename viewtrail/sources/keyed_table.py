@@ -14,6 +14,12 @@ from viewtrail.sources.folders import checkpoint, child_names, exists, is_comple
 
 # A table keeps the number of buckets it was created with, noted in the name of an empty folder.
 _BUCKET_MARKER = "_buckets-"
+# Another such folder says that the first rows were written completely, and by which version.
+_SEED_MARKER = "_seeded-"
+
+
+def _noted(spark: SparkSession, path: str, marker: str) -> str | None:
+    return next((name.removeprefix(marker) for name in child_names(spark, path) if name.startswith(marker)), None)
 
 
 @dataclass(frozen=True)
@@ -29,8 +35,7 @@ class KeyedTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> KeyedTable:
         """Open the table, creating it empty if need be, and finish an upsert that a failure interrupted."""
-        markers = [name for name in child_names(spark, path) if name.startswith(_BUCKET_MARKER)]
-        buckets = int(markers[0].removeprefix(_BUCKET_MARKER)) if markers else TABLE_BUCKETS.of(spark)
+        buckets = int(_noted(spark, path, _BUCKET_MARKER) or TABLE_BUCKETS.of(spark))
         make_folder(spark, f"{path}/{_BUCKET_MARKER}{buckets}")
         table = cls(spark, path, schema, key, buckets)
         table._publish_staged()
@@ -39,12 +44,10 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._scan(self.path).drop("bucket")
 
-    def seed(self, rows: Callable[[], DataFrame]) -> None:
-        """Write the starting rows, unless an earlier run has done so."""
-        marker = f"{self.path}/_seeded"
-        if not exists(self.spark, marker):
-            self._replace_buckets(self._by_bucket(rows()))
-            make_folder(self.spark, marker)
+    def seed(self, rows: DataFrame) -> None:
+        """Write the starting rows, unless the table has been written to before."""
+        if _noted(self.spark, self.path, _SEED_MARKER) is None:
+            self.upsert(rows)
 
     def upsert(
         self, changes: DataFrame, version: int | None = None, combine: Callable[[DataFrame], DataFrame] | None = None
@@ -59,21 +62,28 @@ class KeyedTable:
         from a table that may be half replaced.
         """
         label = f"v{uuid.uuid4().hex if version is None else version}"
-        if not (is_complete(self.spark, self._staging) and exists(self.spark, f"{self._staging}/version={label}")):
-            changes = checkpoint(changes)
-            touched = [row[0] for row in changes.select(self._bucket()).distinct().collect()]
-            if not touched:
-                return
-            stored = self._scan(self.path).where(F.col("bucket").isin(touched)).drop("bucket")
-            keys = changes.select(*self.key)
-            if combine:
-                affected = stored.join(keys, list(self.key), "left_semi")
-                changes = combine(changes.unionByName(affected, allowMissingColumns=True))
-            rows = self._by_bucket(stored.join(keys, list(self.key), "left_anti").unionByName(changes))
-            writer = rows.withColumn("version", F.lit(label)).write.partitionBy("version", "bucket")
-            writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(self._staging)
+        first_label = _noted(self.spark, self.path, _SEED_MARKER)
+        is_staged = is_complete(self.spark, self._staging) and exists(self.spark, f"{self._staging}/version={label}")
+        if first_label is None:
+            self._replace_buckets(self._by_bucket(combine(changes) if combine else changes))
+            make_folder(self.spark, f"{self.path}/{_SEED_MARKER}{label}")
+        elif label != first_label and not is_staged:
+            self._stage(checkpoint(changes), label, combine)
         self._publish_staged()
 
+    def _stage(self, changes: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame] | None) -> None:
+        touched = [row[0] for row in changes.select(self._bucket()).distinct().collect()]
+        if not touched:
+            return
+        stored = self._scan(self.path).where(F.col("bucket").isin(touched)).drop("bucket")
+        keys = changes.select(*self.key)
+        if combine:
+            affected = stored.join(keys, list(self.key), "left_semi")
+            changes = combine(changes.unionByName(affected, allowMissingColumns=True))
+        rows = self._by_bucket(stored.join(keys, list(self.key), "left_anti").unionByName(changes))
+        writer = rows.withColumn("version", F.lit(label)).write.partitionBy("version", "bucket")
+        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(self._staging)
+
     def _publish_staged(self) -> None:
         marker = f"{self._staging}/_published"
         if is_complete(self.spark, self._staging) and not exists(self.spark, marker):

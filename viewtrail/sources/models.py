@@ -15,7 +15,7 @@ from viewtrail.operators.embeddings import EmbeddingTable
 from viewtrail.operators.tensors import as_column, as_matrix
 from viewtrail.session import side_by_side
 from viewtrail.sources.folders import is_complete
-from viewtrail.sources.tables import SCHEMAS, read_stored_tokens, read_table
+from viewtrail.sources.tables import SCHEMAS, read_stored_tokens
 
 Layers = Mapping[str, np.ndarray]
 EMBEDDING_SCHEMA = "feature string, token string, vec array<float>"
@@ -77,12 +77,6 @@ class Model:
         )
         return cls(table, layers)
 
-    @classmethod
-    def stored(cls, spark: SparkSession, data_dir: str, vector_column: str, architecture: Architecture) -> Model:
-        """The model whose vectors are in `vector_column` of the embedding tables."""
-        weights = read_table(spark, data_dir, "layer_weights")
-        return cls.of(stored_vectors(spark, data_dir, vector_column), weights, architecture)
-
     @classmethod
     def load(cls, spark: SparkSession, path: str, architecture: Architecture) -> Model:
         """A checkpoint or a serving bundle."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _EXAMPLES = (
     "example_id bigint, user_id string, user_type string, member_level string, "
@@ -57,6 +58,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Replace a table by `rows` in its declared schema; columns that they lack are null."""
+    rows.to(StructType.fromDDL(SCHEMAS[name])).write.mode("overwrite").parquet(f"{data_dir}/{name}.parquet")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The same table as a stream of its files."""
     # The file source takes a folder or a pattern; braces make a pattern that also matches a single file.

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from viewtrail.operators.catalog import product_keys
 from viewtrail.operators.interactions import catalogued_products, identified
 from viewtrail.operators.joins import lookup_join, settle
-from viewtrail.operators.sequences import latest_steps, with_history_input
+from viewtrail.operators.sequences import latest_steps, merge_latest_steps, with_history_input
 from viewtrail.sources.keyed_table import KeyedTable
 
 POPULARITY_SCHEMA = "product_id bigint, user_cnt bigint, last_viewed timestamp, qualifies boolean"
@@ -57,10 +57,9 @@ def track_histories(views: DataFrame, catalog: DataFrame, table: KeyedTable, len
     keys = settle(product_keys(catalog))
 
     def combine(rows: DataFrame) -> DataFrame:
-        return with_history_input(latest_steps(rows.select("user_id", F.inline("steps")), length), length)
+        return with_history_input(merge_latest_steps(rows, length), length)
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        timed = identified(batch).where(F.col("event_time").isNotNull())
-        table.upsert(latest_steps(lookup_join(timed, keys, ["product_id"]), length), batch_no, combine)
+        table.upsert(latest_steps(identified(batch), keys, length), batch_no, combine)
 
     return views.writeStream.foreachBatch(update)

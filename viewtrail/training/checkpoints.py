@@ -4,15 +4,23 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from viewtrail.sources.folders import child_names
-from viewtrail.sources.models import Architecture, Model, has_parameters
+from viewtrail.sources.models import Model, has_parameters
 
 _NAME = re.compile(r"checkpoint-(?P<number>\d+)-epoch-(?P<epoch>\d+)")
 
 
+class Checkpoint(NamedTuple):
+    """Where a model is saved, and how many epochs it has been trained for."""
+
+    path: str
+    epochs: int
+
+
 @dataclass(frozen=True)
 class Checkpoints:
     """Every save takes a new number, so a failure while saving never harms an earlier checkpoint."""
@@ -25,11 +33,11 @@ class Checkpoints:
         number = max((int(found["number"]) for found in self._newest_first()), default=0) + 1
         model.save(f"{self.path}/checkpoint-{number:04d}-epoch-{epoch:04d}")
 
-    def load_latest(self, architecture: Architecture) -> tuple[Model, int]:
-        """The newest checkpoint that was written completely, and how many epochs it has been trained for."""
+    def latest(self) -> Checkpoint:
+        """The newest checkpoint that was written completely."""
         for found in self._newest_first():
             if has_parameters(self.spark, f"{self.path}/{found[0]}"):
-                return Model.load(self.spark, f"{self.path}/{found[0]}", architecture), int(found["epoch"])
+                return Checkpoint(f"{self.path}/{found[0]}", int(found["epoch"]))
         raise FileNotFoundError(f"There is no complete checkpoint in {self.path}")
 
     def _newest_first(self) -> list[re.Match]:

@@ -6,50 +6,63 @@ Hashing fixes the model's size whatever the vocabularies, and gives unseen token
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtrail.config import DEFAULT_DATASET
 from viewtrail.functions.keys import ITEM_PIECES
 from viewtrail.functions.losses import clip_probability
+from viewtrail.operators.examples import pointwise_rows
 from viewtrail.operators.interactions import USER_FIELDS
+from viewtrail.sources.folders import checkpoint
 
 LABEL = "y"
 _ROW_KEY = ("example_id", "label_no")
 
 
 def _predictors() -> dict[str, Column]:
-    """Made from the user fields, the history and the row's own candidate only."""
+    """Made from the user fields, the history (newest first, unpadded) and the row's own candidate only."""
     predictors = {}
     for piece in ITEM_PIECES:
-        token, length = F.col(piece), F.col("seq_length")
-        history = F.slice(f"hist_{piece}", 1, length)
+        token, history, length = F.col(piece), F.col(f"hist_{piece}"), F.col("seq_length")
         matches = length - F.size(F.array_remove(history, token))
-        steps_back = F.array_position(F.reverse(history), token)
         predictors[piece] = token
         predictors[f"{piece}_share"] = F.sqrt(matches / length)
-        predictors[f"{piece}_recency"] = F.zeroifnull(F.try_divide(F.lit(1), F.sqrt(steps_back)))
+        predictors[f"{piece}_recency"] = F.zeroifnull(F.try_divide(F.lit(1), F.sqrt(F.array_position(history, token))))
     for name in USER_FIELDS:
         predictors[f"{name}_taste"] = F.concat_ws("_", "first_class_id", name)
     return predictors
 
 
-def _with_predictors(rows: DataFrame) -> DataFrame:
-    return rows.select(*_ROW_KEY, LABEL, *[value.alias(name) for name, value in _predictors().items()])
+def _click_rows(examples: DataFrame) -> DataFrame:
+    newest_first = examples.withColumn("hist_ids", F.reverse(F.slice("hist_ids", 1, F.col("hist_len"))))
+    predictors = [value.alias(name) for name, value in _predictors().items()]
+    return pointwise_rows(newest_first).select(*_ROW_KEY, LABEL, *predictors)
 
 
-def fit_click_model(rows: DataFrame, hash_bits: int = 16, penalty: float = 1e-3, iterations: int = 30) -> PipelineModel:
-    hasher = FeatureHasher(inputCols=list(_predictors()), outputCol="features", numFeatures=1 << hash_bits)
+def fit_click_model(
+    examples: DataFrame, hash_bits: int = 16, penalty: float = 1e-3, iterations: int = 30
+) -> PipelineModel | None:
+    """Learn from one row per valid example and label; without any, there is no model."""
+    rows = _click_rows(examples)
+    predictors = rows.drop(*_ROW_KEY, LABEL).columns
+    hasher = FeatureHasher(inputCols=predictors, outputCol="features", numFeatures=1 << hash_bits)
+    hashed = checkpoint(hasher.transform(rows).select(LABEL, "features"))
+    if hashed.isEmpty():
+        return None
     regression = LogisticRegression(
         labelCol=LABEL, regParam=penalty, standardization=False, maxIter=iterations, tol=1e-4
     )
-    return Pipeline(stages=[hasher, regression]).fit(_with_predictors(rows))
+    return PipelineModel([hasher, regression.fit(hashed)])
 
 
-def predict_clicks(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Each row's key, label and click `prob`, strictly between 0 and 1."""
+def predict_clicks(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
+    """Per valid example and label, `y` and the click `prob`, within (0, 1); without a model, the base rate."""
+    if model is None:
+        return pointwise_rows(examples).select(*_ROW_KEY, LABEL, F.lit(1 / DEFAULT_DATASET.labels).alias("prob"))
     prob = clip_probability(vector_to_array(F.col("probability"))[1])
-    return model.transform(_with_predictors(rows)).select(*_ROW_KEY, LABEL, prob.alias("prob"))
+    return model.transform(_click_rows(examples)).select(*_ROW_KEY, LABEL, prob.alias("prob"))
