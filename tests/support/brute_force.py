@@ -127,11 +127,11 @@ class BruteForce:
     def layer(self, vector: np.ndarray, name: str) -> np.ndarray:
         return vector @ self.tensors[name] + self.tensors[f"{name}_bias"][0]
 
-    def known(self, feature: str, token: str | None) -> bool:
-        return token is not None and (feature, token) in self.stored
+    def known(self, column: str, feature: str, token: str | None) -> bool:
+        return token is not None and self.stored.get((feature, token), {}).get(column) is not None
 
     def vector(self, column: str, feature: str, token: str | None, fallback: bool = False) -> np.ndarray:
-        if self.known(feature, token):
+        if self.known(column, feature, token):
             return np.array(self.stored[feature, token][column])
         return np.array(self.stored[feature, None][column]) * fallback
 
@@ -139,7 +139,7 @@ class BruteForce:
         return np.concatenate([self.vector(column, name, example[name], fallback) for name in USER_FIELDS])
 
     def representation(self, key: str) -> np.ndarray:
-        known = [self.vector("retrieval_vec", *piece) for piece in pieces(key) if self.known(*piece)]
+        known = [self.vector("retrieval_vec", *piece) for piece in pieces(key) if self.known("retrieval_vec", *piece)]
         return np.mean(known, axis=0) if known else np.zeros(32)
 
     def history(self, example: dict) -> np.ndarray:
@@ -260,7 +260,7 @@ class BruteForce:
         if key is None:
             return np.zeros(270)
         *attributes, item = self.store_slots("target_vec", key)
-        if not self.known("store_item_id", key):
+        if not self.known("target_vec", "store_item_id", key):
             item = self.tensors["structure"] @ np.concatenate(attributes)
         return unit(np.concatenate([unit(vector) for vector in (*attributes, item)]))
 

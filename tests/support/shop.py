@@ -154,13 +154,18 @@ class Shop:
         some = self.store_keys[:3]
         return self._logged([*calls, (None, some), ([], some), (some, None), (some, []), ([None, *some * 2],) * 2])
 
-    def _vector(self, width: int | None) -> list[float] | None:
-        return width and (self.numbers.normal(size=width) * 0.3).tolist()
-
     def _stored(self, feature: str, tokens: Sequence[str | None]) -> list[tuple]:
+        """Rows whose ids have gaps. A few tokens, but no fallback, lack one of their vectors."""
+
+        def vector(width: int | None, token: str | None) -> list[float] | None:
+            values = width and (self.numbers.normal(size=width) * 0.3).tolist()
+            return values if token is None else self._mostly(values, [None], 0.05)
+
         widths = [(USER_WIDTHS | ITEM_WIDTHS).get(feature)] * 2 + [similarity.WIDTHS.get(feature)] * 2
-        ids = [0 if token is None else place + place // 9 for place, token in enumerate(tokens, 1)]
-        return [(feature, token, number, *map(self._vector, widths)) for token, number in zip(tokens, ids)]
+        return [
+            (feature, token, 0 if token is None else place + place // 9, *[vector(width, token) for width in widths])
+            for place, token in enumerate(tokens, 1)
+        ]
 
     def _id_embeddings(self) -> list[tuple]:
         # Unknown products with the same attributes have the same vector, so their scores tie.

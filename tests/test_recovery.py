@@ -1,12 +1,14 @@
 """Outputs after failed tasks and interrupted jobs. Every failure here is staged by the test."""
 
+from collections import Counter
+
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.records import parse, payloads_in
 from tests.support.settings import configured
-from viewtrail.config import TABLE_BUCKETS
 from viewtrail.sources import folders
 from viewtrail.sources.keyed_table import KeyedTable
 from viewtrail.sources.records import write_records
@@ -32,32 +34,28 @@ def test_a_task_that_dies_halfway_neither_loses_nor_doubles_records(spark, tmp_p
     assert manifest == {file.name: 300 for file in tmp_path.glob("part-*")}
 
 
-def test_an_interrupted_upsert_is_finished_on_opening_and_not_applied_twice(spark, tmp_path, monkeypatch):
-    def open_table():
-        return KeyedTable.open(spark, str(tmp_path / "totals"), "id bigint, total bigint", ["id"])
-
+def test_an_interrupted_upsert_is_invisible_and_a_repeated_one_counts_once(spark, tmp_path):
     def ones(first, end):
         return spark.range(first, end).withColumn("total", F.lit(1).cast("bigint"))
 
-    def replace_only_some(table, rows):
-        replace_buckets(table, rows.where("bucket < 2"))
-        raise ConnectionError("job lost")
-
-    with configured(spark, {TABLE_BUCKETS.key: 4}):
-        for _ in range(2):
-            open_table().upsert(ones(0, 30), 0, add_up)
-    replace_buckets = KeyedTable._replace_buckets
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(KeyedTable, "_replace_buckets", replace_only_some)
-        open_table().upsert(ones(10, 40), 1, add_up)
-
-    totals = {key: 2 if 10 <= key < 30 else 1 for key in range(40)}
-    assert dict(open_table().read().collect()) == totals
-    open_table().upsert(ones(10, 40), 1, add_up)
-    files = set(tmp_path.glob("totals/bucket=*/part-*"))
-    open_table().upsert(ones(7, 8), 2, add_up)
-    assert dict(open_table().read().collect()) == totals | {7: 2}
-    assert len(files) == 4 and len(files - set(tmp_path.glob("totals/bucket=*/part-*"))) == 1
+    table = KeyedTable(spark, str(tmp_path), "id bigint, total bigint", ["id"])
+    assert table.read().count() == 0
+    for version, keys in [(0, (0, 3000)), (0, (0, 3000)), (1, (5, 8)), (1, (5, 8))]:
+        table.upsert(ones(*keys), version, add_up)
+    with pytest.raises(PySparkException, match="job lost"):
+        table.upsert(ones(0, 3000).where(F.assert_true(F.col("id") < 2999, "job lost").isNull()), 2)
+    table.upsert(ones(7, 9), 2, add_up)
+    totals = Counter([*range(3000), 5, 6, 7, 7, 8])
+    assert dict(table.read().collect()) == totals
+    with pytest.raises(ValueError, match="cannot go back"):
+        table.upsert(ones(0, 1), 0, add_up)
+
+    for keys in [(1000, 4000), (7, 8)]:
+        table.upsert(ones(*keys), combine=add_up)
+        totals.update(range(*keys))
+    assert dict(table.read().collect()) == totals
+    kinds = [folder.name.split("-")[1] for folder in sorted(tmp_path.iterdir())]
+    assert kinds == ["snapshot", "changes", "changes", "changes", "snapshot"]
 
 
 def test_a_half_written_checkpoint_is_passed_over(spark, tmp_path):

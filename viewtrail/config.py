@@ -57,5 +57,3 @@ BLOCK_ROWS = Limit("spark.viewtrail.blockRows", 8_192)
 EXHAUSTIVE_ITEMS = Limit("spark.viewtrail.exhaustiveItems", 20_000)
 # The most users of a product, or products of a user, that one task of a factorisation solves for.
 FACTOR_PARTNERS = Limit("spark.viewtrail.factorPartners", 1_000_000)
-# Hash buckets of a newly created keyed table; an upsert rewrites only the buckets it touches.
-TABLE_BUCKETS = Limit("spark.viewtrail.tableBuckets", 16)

@@ -9,6 +9,7 @@ from viewtrail.functions.keys import first_piece, item_key, store_key
 from viewtrail.functions.text import empty_to_null
 from viewtrail.operators.joins import Measured, lookup_join, settle
 from viewtrail.operators.numbering import number_rows
+from viewtrail.sources.folders import checkpoint
 from viewtrail.sources.tables import CATALOG_COLUMNS
 
 NAME_COLUMNS = ("product_name", "category_name1", "category_name2", "category_name3", "brand_name")
@@ -49,9 +50,10 @@ def with_names(rows: DataFrame, catalog: DataFrame, key: str = "item_id") -> Dat
         .agg(F.min(F.struct(*nulls_last)).alias("unit"))
         .select(F.col("product_id").cast("string").alias("_product"), *[f"unit.{name}" for name in NAME_COLUMNS])
     )
-    return lookup_join(rows.withColumn("_product", first_piece(key)), settle(names), ["_product"], "left").drop(
-        "_product"
-    )
+    table, keyed = settle(names), rows.withColumn("_product", first_piece(key))
+    # A shuffled join reads the rows twice, and they may be the outcome of a whole search.
+    facts = keyed if table.fits_broadcast else checkpoint(keyed)
+    return lookup_join(facts, table, ["_product"], "left").drop("_product")
 
 
 def item_list(catalog: DataFrame, products: Measured) -> DataFrame:

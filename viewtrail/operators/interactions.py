@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.config import DEFAULT_DATASET, DatasetConfig
@@ -23,9 +23,9 @@ def identified(views: DataFrame) -> DataFrame:
     return views.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
 
 
-def active_users(views: DataFrame, min_views: int) -> DataFrame:
-    """Users with at least `min_views` views, repeats included, as `product_cnt`."""
-    counts = identified(views).groupBy("user_id").agg(F.count("*").alias("product_cnt"))
+def active_users(views: DataFrame, min_views: int, *figures: Column) -> DataFrame:
+    """Users with at least `min_views` views, repeats included, as `product_cnt`, and any further aggregates."""
+    counts = identified(views).groupBy("user_id").agg(F.count("*").alias("product_cnt"), *figures)
     return counts.where(F.col("product_cnt") >= min_views)
 
 
@@ -49,6 +49,12 @@ class KeptLog:
     """The view log with the users and products that pass the activity thresholds.
 
     Both thresholds are applied once, to the raw counts, so a user can be left with few views.
+
+    Attributes:
+        log: All views that name a user and a product.
+        users: The active users with their `load`, the most rows that their steps can turn into. Its
+            sum and maximum are counted as `load` and `heaviest`.
+        products: The popular, catalogued products.
     """
 
     log: DataFrame
@@ -57,13 +63,22 @@ class KeptLog:
 
     @classmethod
     def of(
-        cls, views: DataFrame, products: DataFrame, config: DatasetConfig = DEFAULT_DATASET, ranked: bool = False
+        cls,
+        views: DataFrame,
+        products: DataFrame,
+        config: DatasetConfig = DEFAULT_DATASET,
+        ranked: bool = False,
+        per_profile: bool = False,
     ) -> KeptLog:
-        """`products` has one row per catalogued product. Its columns are carried along, with a `rank` if `ranked`."""
+        """`products` has one row per catalogued product. Its columns are carried along, with a `rank` if `ranked`.
+
+        `per_profile` announces that every step will be repeated for each of its user's profiles.
+        """
 
         def count_users() -> Measured:
-            active = active_users(views, config.min_user_views)
-            return settle(active, views=F.sum("product_cnt"), most_views=F.max("product_cnt"))
+            repeats = F.count_distinct(F.xxhash64(*USER_FIELDS)) if per_profile else 1
+            active = active_users(views, config.min_user_views, (F.count("*") * repeats).alias("load"))
+            return settle(active, load=F.sum("load"), heaviest=F.max("load"))
 
         def count_products() -> Measured:
             popular = popular_products(views, products, config.min_product_views)

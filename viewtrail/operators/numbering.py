@@ -75,6 +75,12 @@ def number_within(
     return shifted.select(*rows.columns, (F.col("_shift") + F.col("_place")).alias(name), "group_size")
 
 
+def first_rows(rows: DataFrame, order: Column, count: int) -> DataFrame:
+    """The rows with the `count` smallest values of `order`, which are found without moving any other column."""
+    smallest = rows.select(order.alias("value")).distinct().orderBy("value").limit(count)
+    return rows.where(order <= F.lit(smallest.agg(F.max("value")).first()[0]))
+
+
 def cut_into_batches(rows: DataFrame, order: Sequence[Column | str], batch_size: int) -> DataFrame:
     """Add `batch_no` and `slot`: consecutive rows in `order` share a batch, and only the last may be short."""
     return (

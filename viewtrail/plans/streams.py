@@ -36,7 +36,7 @@ def stream_product_popularity(
 ) -> DataFrame:
     """Keep each product's view count current, and whether it is enough to be trained on."""
     folder = output_folder(spark, output_dir, "popularity")
-    table = KeyedTable.open(spark, f"{folder}/products", views.POPULARITY_SCHEMA, ["product_id"])
+    table = KeyedTable(spark, f"{folder}/products", views.POPULARITY_SCHEMA, ["product_id"])
     arriving, catalog = stream_table(spark, data_dir, "product_views"), read_table(spark, data_dir, "product_catalog")
     catch_up(views.track_popularity(arriving, catalog, table, config.min_product_views), f"{folder}/progress")
     return table.read()
@@ -47,7 +47,7 @@ def stream_latest_histories(
 ) -> DataFrame:
     """Keep each user's latest views ready to be sent as the history of a ranking request."""
     folder = output_folder(spark, output_dir, "histories")
-    table = KeyedTable.open(spark, f"{folder}/users", views.HISTORY_SCHEMA, ["user_id"])
+    table = KeyedTable(spark, f"{folder}/users", views.HISTORY_SCHEMA, ["user_id"])
     arriving, catalog = stream_table(spark, data_dir, "product_views"), read_table(spark, data_dir, "product_catalog")
     catch_up(views.track_histories(arriving, catalog, table, config.history_length), f"{folder}/progress")
     return table.read().drop("steps")
@@ -68,7 +68,7 @@ def stream_rank_requests(
 def stream_click_loss(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the click ranker's loss per user type current as labelled examples arrive."""
     folder = output_folder(spark, output_dir, "click-loss")
-    table = KeyedTable.open(spark, f"{folder}/user_types", scoring.CLICK_LOSS_SCHEMA, ["user_type"])
+    table = KeyedTable(spark, f"{folder}/user_types", scoring.CLICK_LOSS_SCHEMA, ["user_type"])
     arriving, model = stream_table(spark, data_dir, "test_examples"), ranker_model(spark, data_dir)
     catch_up(scoring.monitor_click_loss(arriving, model, table), f"{folder}/progress")
     # Every example has exactly one positive row.

@@ -26,7 +26,7 @@ def extend_vocabularies(
 ) -> DataFrame:
     """Add the log's new tokens to a table of the stored vocabularies. No id changes, so saved vectors stay valid."""
     path = f"{output_folder(spark, output_dir, 'extended')}/vocabularies"
-    table = KeyedTable.open(spark, path, _EXTENDED_SCHEMA, vocabularies.TOKEN_KEY)
+    table = KeyedTable(spark, path, _EXTENDED_SCHEMA, vocabularies.TOKEN_KEY)
     stored = read_stored_tokens(spark, data_dir).where(
         F.col("feature").isin(*vocabularies.FEATURES) & F.col("token").isNotNull()
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,9 +41,9 @@ def output_folder(spark: SparkSession, given: str | None, label: str) -> str:
     return given.rstrip("/") if given else f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def replace_table(frame: DataFrame, path: str) -> DataFrame:
+def replace_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a Parquet folder and return the rows as read from it."""
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -80,6 +81,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under `path`."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)

@@ -1,109 +1,95 @@
-"""Upserts into a plain Parquet table that has one row per key."""
+"""Upserts into a table of plain Parquet folders that has one row per key."""
 
 from __future__ import annotations
 
-import uuid
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewtrail.config import TABLE_BUCKETS
-from viewtrail.sources.folders import checkpoint, child_names, exists, is_complete, make_folder
+from viewtrail.operators.joins import lookup_join, measure
+from viewtrail.sources.folders import checkpoint, child_names, is_complete, size_of
 
-# A table keeps the number of buckets it was created with, noted in the name of an empty folder.
-_BUCKET_MARKER = "_buckets-"
-# Another such folder says that the first rows were written completely, and by which version.
-_SEED_MARKER = "_seeded-"
-
-
-def _noted(spark: SparkSession, path: str, marker: str) -> str | None:
-    return next((name.removeprefix(marker) for name in child_names(spark, path) if name.startswith(marker)), None)
+_VERSION_NAME = re.compile(r"(\d{10})-(snapshot|changes)")
+_MAX_PENDING_CHANGES = 30
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet folder split by a hash of the key, so that a change rewrites only the buckets it touches."""
+    """A folder of numbered versions: a snapshot of all rows, then the rows that each later upsert changed.
+
+    An upsert writes only its own rows, until the changes add up to half a snapshot and a new one is
+    due. Finished versions are never touched, so neither a reader nor a restart meets a half-applied
+    upsert. Those before the newest snapshot are no longer read and may be expired.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
-    buckets: int
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> KeyedTable:
-        """Open the table, creating it empty if need be, and finish an upsert that a failure interrupted."""
-        buckets = int(_noted(spark, path, _BUCKET_MARKER) or TABLE_BUCKETS.of(spark))
-        make_folder(spark, f"{path}/{_BUCKET_MARKER}{buckets}")
-        table = cls(spark, path, schema, key, buckets)
-        table._publish_staged()
-        return table
 
     def read(self) -> DataFrame:
-        return self._scan(self.path).drop("bucket")
+        versions = self._current_versions()
+        snapshot = self._scan(versions[:1]).drop("_file")
+        return self._overlay(snapshot, self._newest(self._scan(versions[1:]))) if versions[1:] else snapshot
 
     def seed(self, rows: DataFrame) -> None:
         """Write the starting rows, unless the table has been written to before."""
-        if _noted(self.spark, self.path, _SEED_MARKER) is None:
+        if not self._current_versions():
             self.upsert(rows)
 
     def upsert(
         self, changes: DataFrame, version: int | None = None, combine: Callable[[DataFrame], DataFrame] | None = None
     ) -> None:
-        """Apply `changes`, one row per key. Repeating the latest `version` has no further effect.
+        """Apply `changes`, one row per key, as the next or the given `version`. Repeating the latest has no effect.
 
         A changed row replaces the stored one, unless `combine` is given: that receives the changes
         together with the stored rows of the same keys and returns one row per key.
-
-        The new buckets are staged whole before any is replaced. When the same version is applied
-        again after a failure, the staged buckets are published again instead of being recomputed
-        from a table that may be half replaced.
         """
-        label = f"v{uuid.uuid4().hex if version is None else version}"
-        first_label = _noted(self.spark, self.path, _SEED_MARKER)
-        is_staged = is_complete(self.spark, self._staging) and exists(self.spark, f"{self._staging}/version={label}")
-        if first_label is None:
-            self._replace_buckets(self._by_bucket(combine(changes) if combine else changes))
-            make_folder(self.spark, f"{self.path}/{_SEED_MARKER}{label}")
-        elif label != first_label and not is_staged:
-            self._stage(checkpoint(changes), label, combine)
-        self._publish_staged()
-
-    def _stage(self, changes: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame] | None) -> None:
-        touched = [row[0] for row in changes.select(self._bucket()).distinct().collect()]
-        if not touched:
+        versions = self._current_versions()
+        latest = int(_VERSION_NAME.match(versions[-1])[1]) if versions else -1
+        version = latest + 1 if version is None else version
+        if version < latest:
+            raise ValueError(f"{self.path} is at version {latest} and cannot go back to {version}")
+        if version == latest:
             return
-        stored = self._scan(self.path).where(F.col("bucket").isin(touched)).drop("bucket")
-        keys = changes.select(*self.key)
-        if combine:
-            affected = stored.join(keys, list(self.key), "left_semi")
-            changes = combine(changes.unionByName(affected, allowMissingColumns=True))
-        rows = self._by_bucket(stored.join(keys, list(self.key), "left_anti").unionByName(changes))
-        writer = rows.withColumn("version", F.lit(label)).write.partitionBy("version", "bucket")
-        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(self._staging)
-
-    def _publish_staged(self) -> None:
-        marker = f"{self._staging}/_published"
-        if is_complete(self.spark, self._staging) and not exists(self.spark, marker):
-            self._replace_buckets(self._scan(self._staging).drop("version"))
-            make_folder(self.spark, marker)
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}.staging"
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
-
-    def _by_bucket(self, rows: DataFrame) -> DataFrame:
-        """Gather each bucket's rows; a bucket too large for one task is shared among several."""
-        return rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
-
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, bucket int").parquet(path)
-
-    def _replace_buckets(self, rows: DataFrame) -> None:
-        writer = rows.write.partitionBy("bucket").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+
+        if combine and versions:
+            changes = checkpoint(changes)
+            stored = lookup_join(self._scan(versions), measure(changes.select(*self.key)), self.key, "left_semi")
+            changes = changes.unionByName(self._newest(stored), allowMissingColumns=True)
+        rows = combine(changes) if combine else changes
+        kind = "snapshot" if self._is_snapshot_due(versions) else "changes"
+        if kind == "snapshot" and versions:
+            rows = self._overlay(self.read(), checkpoint(rows))
+        rows.write.mode("overwrite").parquet(f"{self.path}/{version:010d}-{kind}")
+
+    def _current_versions(self) -> list[str]:
+        """The newest complete snapshot and the complete changes after it, oldest first."""
+        versions = []
+        for name in reversed(child_names(self.spark, self.path)):
+            if _VERSION_NAME.fullmatch(name) and is_complete(self.spark, f"{self.path}/{name}"):
+                versions.insert(0, name)
+                if name.endswith("snapshot"):
+                    break
+        return versions
+
+    def _is_snapshot_due(self, versions: Sequence[str]) -> bool:
+        sizes = [size_of(self.spark, f"{self.path}/{name}") for name in versions]
+        return len(sizes[1:]) >= _MAX_PENDING_CHANGES or 2 * sum(sizes[1:]) >= sum(sizes[:1])
+
+    def _scan(self, versions: Sequence[str]) -> DataFrame:
+        """The rows of these versions with their `_file`, whose path sorts by version."""
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{name}" for name in versions])
+        return rows.withColumn("_file", F.col("_metadata.file_path"))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_file")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_file")
+
+    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return rows.join(changes, list(self.key), "left_anti").unionByName(changes)
