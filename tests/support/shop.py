@@ -25,10 +25,10 @@ START = datetime.datetime(2025, 3, 1, 22, tzinfo=datetime.UTC)
 
 USERS = [GUEST, 2**53 + 1, -3, *range(95, 112)]
 # Case, spacing and Unicode form tell values apart; the last two sort differently in UTF-16 and by code point.
-USER_TYPES = ["new", "New", " new", "café", "café", "", " ", 'a,"b"\n', "Ａ", "\U0001f600"]
+USER_TYPES = ["new", "New", " new", "caf\u00e9", "cafe\u0301", "", "\u00a0", 'a,"b"\n', "\uff21", "\U0001f600"]
 MEMBER_LEVELS = ["0", "1", "10", "2", " "]
 NAMES = ["plain", '"quoted", too', "back\\slash\\", "two\nlines\r\nthree\r", " padded ", "NULL", "", None, "茶" * 5000]
-ODD_IDS = [None, "", " ", "　", "0", "007", "4_5", "#1"]
+ODD_IDS = [None, "", " ", "\u3000", "0", "007", "4_5", "#1"]
 ODD_KEYS = ["", "_", "12", "12_1", "x_y_z_v_w", "9" * 19 + "_1_1_1_1", "١_1_1_1_1", "5\n_1", "3_1_1_1_1_1_1", PADDING]
 
 

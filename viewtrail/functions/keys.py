@@ -68,6 +68,7 @@ def product_number(key: Column | str) -> Column:
     return F.when(piece.rlike(r"\A[0-9]{1,18}\z"), piece.cast("bigint"))
 
 
-def pad_keys(keys: Column | str, length: int) -> Column:
+def pad_keys(keys: str, length: int) -> Column:
     """Fill a list of item keys up to `length` at its end."""
-    return F.concat(keys, F.array_repeat(F.lit(padding_key()), length - F.size(keys)))
+    missing = length - F.size(keys)
+    return F.when(missing > 0, F.concat(keys, F.array_repeat(F.lit(padding_key()), missing))).otherwise(F.col(keys))

@@ -8,6 +8,7 @@ merged. Queries may name the index cells to search, which is what makes large se
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -36,6 +37,10 @@ from viewtrail.operators.tensors import (
 from viewtrail.sources.folders import checkpoint
 
 _TILES_PER_TASK = 8
+# A shard takes proportionally fewer of the items that are larger than this.
+_ITEM_BYTES = 400
+# A query that searches a few cells does little work in a shard, so more of them share each copy of it.
+_BLOCKS_PER_INDEX_TILE = 4
 
 
 @dataclass(frozen=True)
@@ -88,10 +93,10 @@ def _with_shards(queries: DataFrame, items: Items) -> tuple[DataFrame, DataFrame
 
     Small cells share a shard, and a large one is dealt out over several.
     """
-    size, stock, by_cell = GROUP_ROWS.of(queries.sparkSession), items.table.frame, "cells" in queries.columns
-    dealt = F.xxhash64(items.tie_break)
-    if not by_cell:
-        count = max(-(-items.table.rows // size), 1)
+    stock, dealt = items.table.frame, F.xxhash64(items.tie_break)
+    size = math.ceil(GROUP_ROWS.of(queries.sparkSession) * min(_ITEM_BYTES * items.table.rows / items.table.bytes, 1))
+    if "cells" not in queries.columns:
+        count = math.ceil(items.table.rows / size)
         every_shard = F.sequence(F.lit(0), F.lit(count - 1))
         return queries.withColumn("_shards", every_shard), stock.withColumn("_shard", F.pmod(dealt, count).cast("int"))
 
@@ -118,7 +123,8 @@ def _search_tiles(queries: DataFrame, items: Items, ranking: Ranking, added: Str
     key, item_columns = queries.drop("vec", "cells").columns, items.table.frame.columns
     routed, placed = _with_shards(queries, items)
     probes = checkpoint(routed).withColumn("_shard", F.explode("_shards")).drop("_shards")
-    blocks = probes.groupBy("_shard").agg(F.ceil(F.count("*") / BLOCK_ROWS.of(spark)).alias("_blocks"))
+    block_rows = BLOCK_ROWS.of(spark) * (_BLOCKS_PER_INDEX_TILE if by_cell else 1)
+    blocks = probes.groupBy("_shard").agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
     layout = settle(blocks, tiles=F.sum("_blocks"))
     tasks = task_count(spark, layout.counts["tiles"], per_task=_TILES_PER_TASK)
 

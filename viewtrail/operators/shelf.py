@@ -97,13 +97,13 @@ class Shelf:
         lengths = np.linalg.norm(vectors, axis=2).max(axis=1)
         slack = (2 * (vectors.shape[2] + 2) * single.eps * self.longest * lengths).astype(np.float32)
         leaders = np.full((len(queries), k), single.min)
+        own = pc.index_in(queries[apart], self.groups.dictionary).fill_null(-1).to_numpy() if apart else None
         found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.float32))]
         for rows, slab, scores in self._rough_scores(queries, vectors):
             # Every item ties for a zero query, so it is simply given the items in tie-break order.
             scores[:, lengths[rows] == 0] = -slab[:, None]
             if apart:
-                own = pc.index_in(queries[apart].take(rows), self.groups.dictionary).fill_null(-1).to_numpy()
-                scores[own == self.groups.indices.to_numpy()[slab, None]] = -np.inf
+                scores[own[rows] == self.groups.indices.to_numpy()[slab, None]] = -np.inf
             # The k-th best of the maxima of disjoint sets of items is a cheap floor for the k-th best item,
             # and only the sets that reach it are looked into. Items left over form sets of their own.
             size = min(max(len(slab) // (4 * k), 1), 16)

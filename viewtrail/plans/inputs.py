@@ -82,9 +82,13 @@ def piece_embeddings(
 
 
 def item_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(item_id, vocab_id) of every item that the models can recommend."""
-    tokens = read_table(spark, data_dir, "id_embeddings").where(F.col("feature") == "item_id")
-    return tokens.select(F.col("token").alias("item_id"), "vocab_id")
+    """(item_id, vocab_id) of every item that the models can recommend.
+
+    Item rows are tiny and tend to lie together, so reading them gives far too few tasks for their vectors.
+    """
+    tokens = read_table(spark, data_dir, "id_embeddings")
+    items = tokens.where(F.col("feature") == "item_id").select(F.col("token").alias("item_id"), "vocab_id")
+    return items.repartition(max(tokens.rdd.getNumPartitions(), 1), "vocab_id")
 
 
 def searchable_items(spark: SparkSession, data_dir: str, embeddings: EmbeddingTable) -> Items:
