@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from viewtrail.functions.keys import ITEM_PIECES
 from viewtrail.models import ranker, retrieval, similarity
 from viewtrail.models.inputs import ITEM_WIDTHS, USER_WIDTHS
-from viewtrail.sources.tables import SCHEMAS
+from viewtrail.schemas import SCHEMAS
 
 PADDING = "0_0_0_0_0"
 GUEST = 7

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.records import parse, payloads_in
 from tests.support.settings import configured
-from viewtrail.sources import folders
+from viewtrail import storage
 from viewtrail.sources.keyed_table import KeyedTable
 from viewtrail.sources.records import write_records
 from viewtrail.training.checkpoints import Checkpoints
@@ -70,6 +70,6 @@ def test_a_half_written_checkpoint_is_passed_over(spark, tmp_path):
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(folders, "CHECKPOINT_SETTING", "spark.viewtrail.unset")
+    monkeypatch.setattr(storage, "CHECKPOINT_SETTING", "spark.viewtrail.unset")
     with pytest.raises(RuntimeError, match="that all executors share"):
-        folders.shared_root(spark)
+        storage.shared_root(spark)

@@ -7,13 +7,13 @@ import pytest
 from tests.support.rows import rows_of
 from tests.support.settings import configured
 from viewtrail.config import EXHAUSTIVE_ITEMS
-from viewtrail.operators import shelf
+from viewtrail.operators import item_scan
 from viewtrail.operators.index import VectorIndex, nearest_items
+from viewtrail.operators.item_scan import ItemScan, Ranking
 from viewtrail.operators.joins import measure
 from viewtrail.operators.metrics import list_recall
 from viewtrail.operators.search import Items
-from viewtrail.operators.shelf import Ranking, Shelf
-from viewtrail.operators.tensors import as_column
+from viewtrail.tensors import as_column
 
 RANDOM = np.random.default_rng(2)
 ITEMS = RANDOM.normal(size=(601, 8))
@@ -40,9 +40,9 @@ def exhaustive(vectors, k, group=None, repeats=False):
 @pytest.mark.parametrize("apart, repeats", [(None, False), ("group", False), (None, True)])
 @pytest.mark.parametrize("slab", [50, 16_384])
 def test_a_task_finds_exactly_the_best_items(monkeypatch, k, apart, repeats, slab):
-    monkeypatch.setattr(shelf, "_ITEMS_PER_SLAB", slab)
+    monkeypatch.setattr(item_scan, "_ITEMS_PER_SLAB", slab)
     queries = np.concatenate([ITEMS[:24].reshape(-1, 2, 8), np.zeros((1, 2, 8)), 2**20 * ITEMS[None, 1:3]])
-    items = Shelf(table_of(ITEMS).take(RANDOM.permutation(len(ITEMS))), "id", Ranking(k, apart, repeats), False)
+    items = ItemScan(table_of(ITEMS).take(RANDOM.permutation(len(ITEMS))), "id", Ranking(k, apart, repeats), False)
     for query, hits in zip(queries, items.hits(table_of(queries).to_batches()[0]).to_pylist(), strict=True):
         assert [hit["id"] for hit in hits] == exhaustive(query, k, 0 if apart else None, repeats)
 

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 import numpy as np
 
 from viewtrail.models.layers import dense, logistic, project, softmax, squared_length
-from viewtrail.operators.tensors import starts_of
-from viewtrail.sources.models import Layers
+from viewtrail.models.parameters import Layers
+from viewtrail.tensors import starts_of
 
 _POSITION_BASE = 10_000
 _NORM_EPSILON = 1e-3

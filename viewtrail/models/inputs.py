@@ -2,7 +2,7 @@
 
 from viewtrail.functions.keys import ITEM_PIECES
 from viewtrail.operators.features import DenseFeature, SparseFeature
-from viewtrail.operators.interactions import USER_FIELDS
+from viewtrail.schemas import USER_FIELDS
 
 PIECE_WIDTH = 32
 ITEM_WIDTHS = dict.fromkeys(ITEM_PIECES, PIECE_WIDTH)

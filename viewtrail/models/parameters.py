@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.operators.embeddings import EmbeddingTable
-from viewtrail.operators.tensors import as_column, as_matrix
+from viewtrail.schemas import SCHEMAS
 from viewtrail.session import side_by_side
-from viewtrail.sources.folders import is_complete
-from viewtrail.sources.tables import SCHEMAS, read_stored_tokens
+from viewtrail.storage import is_complete
+from viewtrail.tensors import as_column, as_matrix
 
 Layers = Mapping[str, np.ndarray]
 EMBEDDING_SCHEMA = "feature string, token string, vec array<float>"
@@ -87,12 +87,6 @@ class Model:
         write_parameters(embeddings, embeddings.sparkSession.createDataFrame(layer_rows(self.layers)), path)
 
 
-def stored_vectors(spark: SparkSession, data_dir: str, vector_column: str) -> DataFrame:
-    """(feature, token, vocab_id, vec) for the stored rows that have a vector in `vector_column`."""
-    tokens = read_stored_tokens(spark, data_dir).where(F.col(vector_column).isNotNull())
-    return tokens.select("feature", "token", "vocab_id", F.col(vector_column).alias("vec"))
-
-
 def write_parameters(embeddings: DataFrame, weights: DataFrame, path: str) -> None:
     side_by_side(
         embeddings.sparkSession,

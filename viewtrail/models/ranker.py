@@ -18,11 +18,11 @@ from viewtrail.functions.losses import sigmoid
 from viewtrail.models.attention import AttentionBlock, candidate_pool
 from viewtrail.models.inputs import HISTORY, ITEM, ITEM_WIDTHS, LABELS, USER_FEATURES, USER_WIDTHS
 from viewtrail.models.layers import dense, relu_layers, valid_positions
+from viewtrail.models.parameters import Architecture, Layers, Model, dense_shapes
 from viewtrail.operators.embeddings import Batch, EmbeddingTable
 from viewtrail.operators.examples import click_label, with_target_product
-from viewtrail.operators.interactions import USER_FIELDS
-from viewtrail.operators.tensors import Columns, as_lists
-from viewtrail.sources.models import Architecture, Layers, Model, dense_shapes
+from viewtrail.schemas import USER_FIELDS
+from viewtrail.tensors import Columns, as_lists
 
 RANKER_BLOCK = AttentionBlock()
 _WIDTH = sum(ITEM_WIDTHS.values())

@@ -28,13 +28,13 @@ from viewtrail.models.inputs import (
     USER_WIDTHS,
 )
 from viewtrail.models.layers import normalise, pool, project, relu_layers, softmax, valid_positions
+from viewtrail.models.parameters import Architecture, Layers, Model, dense_shapes
 from viewtrail.operators.embeddings import Batch, EmbeddingTable
 from viewtrail.operators.encoding import embed
 from viewtrail.operators.examples import target_key, with_input_names
 from viewtrail.operators.features import sparse_features
-from viewtrail.operators.interactions import USER_FIELDS
-from viewtrail.operators.tensors import Columns, as_lists, owners_of, places_within, small_frame
-from viewtrail.sources.models import Architecture, Layers, Model, dense_shapes
+from viewtrail.schemas import USER_FIELDS
+from viewtrail.tensors import Columns, as_lists, owners_of, places_within, small_frame
 
 POOLING_MODES = ("sum", "mean", "max")
 _HISTORY_COLUMNS = ("hist_ids", "hist_len")

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 
 from viewtrail.models.inputs import HISTORY
 from viewtrail.models.layers import project, softmax, squash, valid_positions
+from viewtrail.models.parameters import Model
 from viewtrail.operators.embeddings import Batch, EmbeddedRows
 from viewtrail.operators.features import SparseFeature
-from viewtrail.operators.tensors import sum_runs
-from viewtrail.sources.models import Model
+from viewtrail.tensors import sum_runs
 
 ITERATIONS = 3
 

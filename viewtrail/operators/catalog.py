@@ -9,8 +9,8 @@ from viewtrail.functions.keys import first_piece, item_key, store_key
 from viewtrail.functions.text import empty_to_null
 from viewtrail.operators.joins import Measured, lookup_join, settle
 from viewtrail.operators.numbering import number_rows
-from viewtrail.sources.folders import checkpoint
-from viewtrail.sources.tables import CATALOG_COLUMNS
+from viewtrail.schemas import CATALOG_COLUMNS
+from viewtrail.storage import checkpoint
 
 NAME_COLUMNS = ("product_name", "category_name1", "category_name2", "category_name3", "brand_name")
 

@@ -28,7 +28,9 @@ from viewtrail.config import BLOCK_ROWS, BROADCAST_BYTES
 from viewtrail.operators.features import SparseFeature, distinct_tokens
 from viewtrail.operators.joins import row_bytes
 from viewtrail.operators.numbering import ROW_BITS
-from viewtrail.operators.tensors import (
+from viewtrail.schemas import TOKEN_KEY
+from viewtrail.storage import checkpoint
+from viewtrail.tensors import (
     PARTIAL_SUM_SCHEMA,
     Columns,
     as_batch,
@@ -39,8 +41,6 @@ from viewtrail.operators.tensors import (
     starts_of,
     total_of,
 )
-from viewtrail.operators.vocabularies import TOKEN_KEY
-from viewtrail.sources.folders import checkpoint
 
 # Values per call of a kernel: few enough for its tensors to stay in the processor's cache.
 _VALUES_PER_CHUNK = 2_048

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from viewtrail.operators.embeddings import Batch, EmbeddingTable
 from viewtrail.operators.features import Feature, select_features, sparse_features, vocabulary_names
-from viewtrail.operators.tensors import Columns, as_lists, as_structs
+from viewtrail.tensors import Columns, as_lists, as_structs
 
 COMBINERS = ("mean", "concat")
 

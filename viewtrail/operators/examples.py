@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from viewtrail.config import DEFAULT_DATASET, DatasetConfig
 from viewtrail.functions.arrays import is_full_list
 from viewtrail.functions.keys import ITEM_PIECES, first_piece, key_piece, key_pieces, padding_key, product_number
-from viewtrail.operators.interactions import USER_FIELDS
 from viewtrail.operators.joins import lookup_join, measure
 from viewtrail.operators.numbering import running_totals
-from viewtrail.sources.folders import checkpoint
+from viewtrail.schemas import USER_FIELDS
+from viewtrail.storage import checkpoint
 
 VALID = "valid"
 # A context pair lists one key seen near its target, then two negatives.

@@ -11,11 +11,9 @@ from viewtrail.config import DEFAULT_DATASET, DatasetConfig
 from viewtrail.operators.catalog import listed_rows
 from viewtrail.operators.joins import Measured, lookup_join, measure, settle
 from viewtrail.operators.numbering import number_rows
+from viewtrail.schemas import USER_FIELDS, VIEW_COLUMNS
 from viewtrail.session import side_by_side
-from viewtrail.sources.folders import checkpoint
-from viewtrail.sources.tables import VIEW_COLUMNS
-
-USER_FIELDS = ("user_id", "user_type", "member_level")
+from viewtrail.storage import checkpoint
 
 
 def identified(views: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from viewtrail.operators.tensors import as_lists, as_matrix, as_structs, list_lengths, owners_of, places_within
+from viewtrail.tensors import as_lists, as_matrix, as_structs, list_lengths, owners_of, places_within
 
 _ITEMS_PER_SLAB = 16_384
 _QUERIES_PER_PASS = 2_048
@@ -36,7 +36,7 @@ def query_vectors(vec: pa.Array, width: int) -> np.ndarray:
     return as_matrix(vec.flatten() if pa.types.is_list(vec.type.value_type) else vec).reshape(len(vec), -1, width)
 
 
-class Shelf:
+class ItemScan:
     """Items that are ready to be searched.
 
     A pass in single precision finds every item that could be among a query's best k, allowing for

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewtrail.config import BROADCAST_BYTES, GROUP_ROWS
-from viewtrail.sources.folders import checkpoint
+from viewtrail.storage import checkpoint
 
 # Bounds the broadcast list of salted keys. Any key beyond it holds under a millionth of the rows
 # and is joined unsalted.

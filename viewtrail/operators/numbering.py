@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from viewtrail.functions.draws import draw_key
 from viewtrail.operators.joins import Measured, lookup_join
-from viewtrail.sources.folders import checkpoint
+from viewtrail.storage import checkpoint
 
 # monotonically_increasing_id() holds the partition above this many bits of row number.
 ROW_BITS = 33

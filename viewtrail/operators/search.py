@@ -22,9 +22,10 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from viewtrail.config import BLOCK_ROWS, GROUP_ROWS
 from viewtrail.functions.arrays import collect_in_order
+from viewtrail.operators.item_scan import ItemScan, Ranking
 from viewtrail.operators.joins import Measured, lookup_join, settle, task_count
-from viewtrail.operators.shelf import Ranking, Shelf
-from viewtrail.operators.tensors import (
+from viewtrail.storage import checkpoint
+from viewtrail.tensors import (
     Columns,
     as_batch,
     as_lists,
@@ -34,7 +35,6 @@ from viewtrail.operators.tensors import (
     result_schema,
     with_computed,
 )
-from viewtrail.sources.folders import checkpoint
 
 _TILES_PER_TASK = 8
 # A shard takes proportionally fewer of the items that are larger than this.
@@ -78,12 +78,12 @@ def top_items(queries: DataFrame, items: Items, k: int, apart: str | None = None
     if shared is None:
         return _search_tiles(queries, items, ranking, added)
 
-    shelf: list[Shelf] = []
+    scan: list[ItemScan] = []
 
     def search(rows: pa.RecordBatch) -> Columns:
-        if not shelf:
-            shelf.append(Shelf(shared.value, tie_break, ranking, by_cell))
-        return {"hits": shelf[0].hits(rows)}
+        if not scan:
+            scan.append(ItemScan(shared.value, tie_break, ranking, by_cell))
+        return {"hits": scan[0].hits(rows)}
 
     return with_computed(queries, search, added, drop=["vec", "cells"])
 
@@ -138,9 +138,9 @@ def _search_tiles(queries: DataFrame, items: Items, ranking: Ranking, added: Str
     arrow_schema = to_arrow_schema(schema)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        shelf = Shelf(shard.select(item_columns), tie_break, ranking, by_cell)
+        scan = ItemScan(shard.select(item_columns), tie_break, ranking, by_cell)
         parts = [rows for rows in block.combine_chunks().to_batches() if rows.num_rows]
-        found = [{**{name: rows[name] for name in key}, "hits": shelf.hits(rows)} for rows in parts]
+        found = [{**{name: rows[name] for name in key}, "hits": scan.hits(rows)} for rows in parts]
         return pa.Table.from_batches([as_batch(columns, arrow_schema) for columns in found], arrow_schema)
 
     own_block, every_block = F.pmod(F.xxhash64(*key), "_blocks"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))

@@ -12,7 +12,7 @@ from viewtrail.operators.joins import spread
 from viewtrail.operators.metrics import area_under_curve, click_means, click_totals
 from viewtrail.plans.inputs import item_vocabulary, merged_lists, piece_embeddings, ranker_model, read_valid_examples
 from viewtrail.session import side_by_side
-from viewtrail.sources.folders import checkpoint
+from viewtrail.storage import checkpoint
 
 ADDITIVE_BLOCK = AttentionBlock(additive=True, blinded=True, normalised=False)
 

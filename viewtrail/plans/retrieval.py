@@ -10,8 +10,8 @@ from viewtrail.models.retrieval import LEGACY_TOWER
 from viewtrail.operators.embeddings import EmbeddingTable
 from viewtrail.operators.metrics import softmax_by_segment
 from viewtrail.plans.inputs import item_vocabulary, piece_embeddings, read_valid_examples, retrieval_model
-from viewtrail.sources.folders import output_folder, replace_table
-from viewtrail.sources.models import stored_vectors
+from viewtrail.sources.tables import stored_vectors
+from viewtrail.storage import output_folder, replace_table
 
 _SEGMENTS = ("user_type", "member_level")
 

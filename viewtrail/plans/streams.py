@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from viewtrail.config import DEFAULT_DATASET, DatasetConfig
 from viewtrail.plans.inputs import ranker_model, retrieval_model
-from viewtrail.sources.folders import output_folder
+from viewtrail.schemas import SCHEMAS
 from viewtrail.sources.keyed_table import KeyedTable
-from viewtrail.sources.tables import SCHEMAS, read_table, stream_table
+from viewtrail.sources.tables import read_table, stream_table
+from viewtrail.storage import output_folder
 from viewtrail.streaming import scoring, views
 from viewtrail.streaming.runner import catch_up
 from viewtrail.streaming.scoring import BatchFolders

@@ -9,9 +9,9 @@ from viewtrail.config import DEFAULT_DATASET, DatasetConfig
 from viewtrail.operators import vocabularies
 from viewtrail.plans.inputs import current_tokens, read_log
 from viewtrail.session import side_by_side
-from viewtrail.sources.folders import output_folder
 from viewtrail.sources.keyed_table import KeyedTable
 from viewtrail.sources.tables import read_stored_tokens, read_table
+from viewtrail.storage import output_folder
 
 _EXTENDED_SCHEMA = "feature string, token string, vocab_id bigint, is_new boolean"
 

@@ -1 +1 @@
-"""Readers and writers: input tables, CSV, JDBC, record files and saved models."""
+"""Readers and writers: input tables, CSV, JDBC, record files, bundles and upserted tables."""

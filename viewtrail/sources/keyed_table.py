@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtrail.operators.joins import lookup_join, measure
-from viewtrail.sources.folders import checkpoint, child_names, is_complete, size_of
+from viewtrail.storage import checkpoint, child_names, is_complete, size_of
 
 _VERSION_NAME = re.compile(r"(\d{10})-(snapshot|changes)")
 _MAX_PENDING_CHANGES = 30

@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from viewtrail.models.parameters import Model
 from viewtrail.models.ranker import click_scores
 from viewtrail.models.retrieval import rank_candidates
 from viewtrail.operators.examples import valid_examples
 from viewtrail.operators.joins import spread
 from viewtrail.operators.metrics import click_means, click_totals
 from viewtrail.operators.requests import parse_requests
+from viewtrail.schemas import SCHEMAS
 from viewtrail.session import side_by_side
-from viewtrail.sources.folders import checkpoint, make_folder
 from viewtrail.sources.keyed_table import KeyedTable
-from viewtrail.sources.models import Model
-from viewtrail.sources.tables import SCHEMAS
+from viewtrail.storage import checkpoint, make_folder
 
 CLICK_LOSS_SCHEMA = (
     "user_type string, n_rows bigint, n_positive bigint, prob_sum double, loss_sum double, "

@@ -1,7 +1,7 @@
 """Streams over the view log.
 
-Views count however late they come, so no watermark could ever expire state. The result tables are
-the state instead: a batch is reduced to one row per key and combined with the stored rows of those keys.
+Views count however late they come, so there is no watermark. What is remembered instead is bounded
+per key: a count and a time per product, and the last few steps per user.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from viewtrail.operators.interactions import catalogued_products, identified
 from viewtrail.operators.joins import lookup_join, settle
 from viewtrail.operators.sequences import latest_steps, merge_latest_steps, with_history_input
 from viewtrail.sources.keyed_table import KeyedTable
+from viewtrail.storage import checkpoint
 
 POPULARITY_SCHEMA = "product_id bigint, user_cnt bigint, last_viewed timestamp, qualifies boolean"
 HISTORY_SCHEMA = (
@@ -35,25 +36,22 @@ def track_popularity(views: DataFrame, catalog: DataFrame, table: KeyedTable, mi
     """Keep each product's view count and last view, and whether it qualifies for training."""
     listed = settle(catalogued_products(catalog).withColumn("listed", F.lit(True)))
 
-    def totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("product_id").agg(
-            F.sum("user_cnt").alias("user_cnt"), F.max("last_viewed").alias("last_viewed")
-        )
-
-    def combine(rows: DataFrame) -> DataFrame:
+    def update(changed: DataFrame, batch_no: int) -> None:
         qualifies = (F.col("user_cnt") >= min_views) & F.col("listed").isNotNull()
-        products = lookup_join(totals(rows), listed, ["product_id"], "left")
-        return products.withColumn("qualifies", qualifies).drop("listed")
-
-    def update(batch: DataFrame, batch_no: int) -> None:
-        counted = identified(batch).withColumns({"user_cnt": F.lit(1), "last_viewed": F.col("event_time")})
-        table.upsert(totals(counted), batch_no, combine)
+        # Computing the batch is what commits Spark's state, so that must happen even if the table has it already.
+        products = lookup_join(checkpoint(changed), listed, ["product_id"], "left")
+        table.upsert(products.withColumn("qualifies", qualifies).drop("listed"), batch_no)
 
-    return views.writeStream.foreachBatch(update)
+    totals = F.count("*").alias("user_cnt"), F.max("event_time").alias("last_viewed")
+    return identified(views).groupBy("product_id").agg(*totals).writeStream.outputMode("update").foreachBatch(update)
 
 
 def track_histories(views: DataFrame, catalog: DataFrame, table: KeyedTable, length: int) -> DataStreamWriter:
-    """Keep each user's latest `length` steps. Older ones can never come back, so nothing more is stored."""
+    """Keep each user's latest `length` steps. Older ones can never come back, so nothing more is stored.
+
+    The table itself is the state. A stateful operator would send all of a user's new views to one
+    task, whereas here a batch is first reduced to `length` steps per user.
+    """
     keys = settle(product_keys(catalog))
 
     def combine(rows: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from viewtrail.sources.folders import child_names
-from viewtrail.sources.models import Model, has_parameters
+from viewtrail.models.parameters import Model, has_parameters
+from viewtrail.storage import child_names
 
 _NAME = re.compile(r"checkpoint-(?P<number>\d+)-epoch-(?P<epoch>\d+)")
 

@@ -17,8 +17,8 @@ from viewtrail.config import DEFAULT_DATASET
 from viewtrail.functions.keys import ITEM_PIECES
 from viewtrail.functions.losses import clip_probability
 from viewtrail.operators.examples import pointwise_rows
-from viewtrail.operators.interactions import USER_FIELDS
-from viewtrail.sources.folders import checkpoint
+from viewtrail.schemas import USER_FIELDS
+from viewtrail.storage import checkpoint
 
 LABEL = "y"
 _ROW_KEY = ("example_id", "label_no")
