@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from viewtrail.config import DEFAULT_DATASET, DatasetConfig
 from viewtrail.models import ranker, retrieval
 from viewtrail.models.inputs import ITEM_WIDTHS
-from viewtrail.models.parameters import Model, has_parameters, read_parameters, stored_vectors
+from viewtrail.models.parameters import Model, has_parameters, read_parameters
 from viewtrail.models.retrieval import CURRENT_TOWER, UserTower
 from viewtrail.operators.embeddings import EmbeddingTable
 from viewtrail.operators.examples import is_valid_pair, valid_examples, with_target_product
@@ -19,7 +19,7 @@ from viewtrail.operators.joins import settle, spread
 from viewtrail.operators.search import Items, top_items
 from viewtrail.operators.vocabularies import ordered_tokens
 from viewtrail.session import side_by_side
-from viewtrail.sources.tables import read_table
+from viewtrail.sources.tables import read_table, stored_vectors
 from viewtrail.training.checkpoints import Checkpoints
 
 
