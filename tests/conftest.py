@@ -42,3 +42,17 @@ def either_strategy(request, spark):
     """Runs a test twice: with the plans for small tables, and with those for huge and skewed ones."""
     with configured(spark, TIGHT_LIMITS if request.param == "shuffled" else {}):
         yield
+
+
+@pytest.fixture
+def database(spark, tmp_path):
+    """Loads a table into a new database inside the session's own process, and gives the options to connect to it."""
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
+    connection = {"url": url, "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+    def load(rows, table):
+        rows.write.format("jdbc").options(dbtable=table, **connection).save()
+        return connection
+
+    return load

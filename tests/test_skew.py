@@ -1,5 +1,7 @@
 """A key with a third of the rows must not end up in one task, and must not change the result."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +82,15 @@ def test_history_windows_take_one_shuffle_and_no_python(kept, capsys):
     assert not any(word in plan for word in ("SinglePartition", "Arrow", "Python", "Cartesian", "NestedLoop"))
 
 
+@pytest.mark.parametrize("group_rows", [500, 10**6], ids=["heavy user", "no heavy user"])
+def test_tables_of_too_many_users_to_broadcast_join_the_steps_in_place(spark, kept, group_rows):
+    users = replace(kept.users, bytes=10**12)
+    with configured(spark, {GROUP_ROWS.key: group_rows} | TWELVE_TASKS):
+        steps = user_steps(replace(kept, users=users), per_user=users.select("user_id", "load"), partitions=5)
+        assert steps.rdd.getNumPartitions() == 5
+        assert steps.count() == user_steps(kept).count()
+
+
 def test_numbering_across_ranges(spark, skewed):
     rows = skewed.where(F.col("key").isNotNull())
     ordered = sorted((row["key"], -row["id"]) for row in rows.collect())
