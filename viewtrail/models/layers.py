@@ -11,6 +11,7 @@ MASKED_SCORE = -(2.0**32) + 1
 
 
 def dense(inputs: np.ndarray, layers: Mapping[str, np.ndarray], name: str) -> np.ndarray:
+    """The layer `name`: a matrix product and a bias."""
     return project(inputs, layers[name]) + layers[f"{name}_bias"][0]
 
 
@@ -31,6 +32,7 @@ def logistic(scores: np.ndarray) -> np.ndarray:
 
 
 def softmax(scores: np.ndarray, allowed: np.ndarray | bool = True) -> np.ndarray:
+    """Shares that add up to 1 over the `allowed` positions; equal ones if none is allowed."""
     scores = np.where(allowed, scores, MASKED_SCORE + scores.min(initial=0))
     shares = np.exp(scores - scores.max(axis=-1, keepdims=True))
     return shares / shares.sum(axis=-1, keepdims=True)
@@ -52,6 +54,7 @@ def squash(vectors: np.ndarray) -> np.ndarray:
 
 
 def valid_positions(lengths: np.ndarray, positions: int) -> np.ndarray:
+    """(sequence, position): whether the position lies within the sequence's length."""
     return np.arange(positions) < lengths[:, None]
 
 

@@ -70,6 +70,7 @@ class Model:
 
     @classmethod
     def of(cls, embeddings: DataFrame, weights: DataFrame, architecture: Architecture) -> Model:
+        """From (feature, token, vec) and (tensor_name, row_no, vec) rows, which are checked against `architecture`."""
         table, layers = side_by_side(
             embeddings.sparkSession,
             lambda: EmbeddingTable.of(embeddings, architecture.widths),
@@ -88,6 +89,7 @@ class Model:
 
 
 def write_parameters(embeddings: DataFrame, weights: DataFrame, path: str) -> None:
+    """Replace the model at `path` by these embedding rows and layer rows."""
     side_by_side(
         embeddings.sparkSession,
         lambda: embeddings.write.mode("overwrite").parquet(f"{path}/embeddings"),

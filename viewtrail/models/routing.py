@@ -39,6 +39,7 @@ def routing_weights(logits: np.ndarray, valid: np.ndarray) -> np.ndarray:
 
 
 def capsules_of(mapped: np.ndarray, valid: np.ndarray, logits: np.ndarray) -> np.ndarray:
+    """(example, interest, element): the squashed, weighted sums of each mapped history."""
     return squash(routing_weights(logits, valid) @ mapped)
 
 

@@ -86,6 +86,7 @@ class Batch:
     def resolve(
         cls, rows: pa.RecordBatch, features: Sequence[SparseFeature], vocabularies: Mapping[str, Vocabulary]
     ) -> Batch:
+        """Find the rows' tokens. Each distinct value is split and looked up once."""
         places, starts = {}, {}
         for feature in features:
             column = rows[feature.name]
@@ -103,6 +104,7 @@ class Batch:
         return self.rows.num_rows
 
     def slice(self, first: int, end: int) -> Batch:
+        """The rows from `first` up to `end`."""
         starts = {name: starts[first : end + 1] for name, starts in self.starts.items()}
         places = {name: self.places[name][kept[0] : kept[-1]] for name, kept in starts.items()}
         rebased = {name: kept - kept[0] for name, kept in starts.items()}
@@ -229,6 +231,7 @@ class EmbeddedRows:
     def map_batches(
         self, function: Callable[[Iterator[Batch]], Iterator[pa.RecordBatch]], schema: StructType
     ) -> DataFrame:
+        """Run `function` over the resolved rows: in place if all vectors are broadcast, otherwise block by block."""
         features, by_partition = self.features, self.by_partition
         shared, joined = self.table.shared, self.table.joined
         widths = {slot: self.table.widths[slot] for feature in features for slot in feature.slots}

@@ -31,6 +31,7 @@ def example_status(config: DatasetConfig = DEFAULT_DATASET) -> Column:
 
 
 def valid_examples(examples: DataFrame, config: DatasetConfig = DEFAULT_DATASET) -> DataFrame:
+    """The examples that the models can read."""
     return examples.where(example_status(config) == VALID)
 
 
@@ -43,10 +44,12 @@ def number_records(records: DataFrame) -> DataFrame:
 
 
 def is_valid_pair() -> Column:
+    """Whether a context pair has its target and all its context keys."""
     return F.col("target_id").isNotNull() & is_full_list("context_ids", PAIR_CONTEXTS)
 
 
 def target_key() -> Column:
+    """The item that was clicked: an example's first label."""
     return F.get("label_ids", 0)
 
 

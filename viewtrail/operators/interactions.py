@@ -28,6 +28,7 @@ def active_users(views: DataFrame, min_views: int, *figures: Column) -> DataFram
 
 
 def catalogued_products(catalog: DataFrame) -> DataFrame:
+    """One row per `product_id` of the catalogue."""
     return listed_rows(catalog).select("product_id").distinct()
 
 

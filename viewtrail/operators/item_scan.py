@@ -70,6 +70,7 @@ class ItemScan:
         return firsts[_earlier_equals(copy_of[firsts]) < 2 * k]
 
     def hits(self, queries: pa.RecordBatch) -> pa.Array:
+        """For each query, the list of its best items' columns and `score`, best first."""
         return pa.concat_arrays([self._best(queries[part]) for part in _steps(len(queries), _QUERIES_PER_PASS)])
 
     def _best(self, queries: pa.RecordBatch) -> pa.Array:

@@ -20,6 +20,10 @@ from viewtrail.storage import checkpoint
 # Bounds the broadcast list of salted keys. Any key beyond it holds under a millionth of the rows
 # and is joined unsalted.
 MAX_SALTED_KEYS = 1_000_000
+# Enough salts to load the partitions of a shuffle evenly.
+_SALTS_PER_PARTITION = 16
+# Beyond this many tasks per core, tasks grow instead.
+_MAX_WAVES = 32
 
 
 @dataclass(frozen=True)
@@ -82,10 +86,11 @@ def lookup_join(
         return facts.join(F.broadcast(table.frame), list(on), how)
 
     group_rows = GROUP_ROWS.of(facts.sparkSession)
+    most_salts = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_keys = checkpoint(
         (facts if source is None else source)
         .groupBy(F.xxhash64(*on).alias("_key"))
-        .agg(F.ceil(F.count("*") / group_rows).alias("_salts"))
+        .agg(F.least(F.ceil(F.count("*") / group_rows), F.lit(most_salts)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(MAX_SALTED_KEYS)
@@ -130,7 +135,8 @@ def task_count(spark: SparkSession, units: int, per_task: int) -> int:
     This is for stages whose work far outweighs their input, which adaptive execution would give too few tasks.
     """
     cores = spark.sparkContext.defaultParallelism
-    return max(min(units, cores * math.ceil(units / per_task / cores)), 1)
+    waves = min(math.ceil(units / per_task / cores), _MAX_WAVES)
+    return max(min(units, cores * waves), 1)
 
 
 def spread(frame: DataFrame, *key: str) -> DataFrame:

@@ -31,6 +31,7 @@ class KeyedTable:
     key: Sequence[str]
 
     def read(self) -> DataFrame:
+        """The current row of every key."""
         versions = self._current_versions()
         snapshot = self._scan(versions[:1]).drop("_file")
         return self._overlay(snapshot, self._newest(self._scan(versions[1:]))) if versions[1:] else snapshot

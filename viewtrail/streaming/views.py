@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from viewtrail.operators.catalog import product_keys
+from viewtrail.operators.histories import latest_steps, merge_latest_steps, with_history_input
 from viewtrail.operators.interactions import catalogued_products, identified
 from viewtrail.operators.joins import lookup_join, settle
-from viewtrail.operators.sequences import latest_steps, merge_latest_steps, with_history_input
 from viewtrail.sources.keyed_table import KeyedTable
 from viewtrail.storage import checkpoint
 

@@ -74,6 +74,7 @@ def as_structs(columns: Columns) -> pa.Array:
 
 
 def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
+    """The columns that `schema` names, in its types."""
     return pa.record_batch([as_column(columns[field.name]).cast(field.type) for field in schema], schema=schema)
 
 
@@ -94,6 +95,7 @@ def with_computed(
 
 
 def result_schema(frame: DataFrame, keep: Sequence[str], columns: StructType | str) -> StructType:
+    """The columns `keep` of `frame`, followed by the declared `columns`."""
     added = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     return StructType([*(frame.schema[name] for name in keep), *added]).toNullable()
 
