@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,10 @@ class Architecture:
     widths: Mapping[str, int]
     shapes: Mapping[str, tuple[int, int]]
 
+    def without(self, vocabularies: Collection[str]) -> Architecture:
+        """The part of the model that is enough for a job which never looks up `vocabularies`."""
+        return replace(self, widths={name: width for name, width in self.widths.items() if name not in vocabularies})
+
 
 def dense_shapes(names: tuple[str, ...], sizes: tuple[int, ...]) -> dict[str, tuple[int, int]]:
     """The tensors of consecutive dense layers, given the size of the input and of each layer's output."""

@@ -64,8 +64,9 @@ def route_table(
         history, valid = history_of(batch)
         return agreement(project(history, bilinear), valid, logits[-1]).sum(axis=0)
 
+    histories = rows.only(HISTORY.name, "hist_len")
     for _ in range(updates):
-        logits.append(logits[-1] + rows.total(update, logits[-1].shape))
+        logits.append(logits[-1] + histories.total(update, logits[-1].shape))
     return rows, logits
 
 

@@ -228,6 +228,11 @@ class EmbeddedRows:
         """Store the vectors that had to be joined, so that they are not joined again for every kernel."""
         return self if self.fetched is None else replace(self, fetched=checkpoint(self.fetched))
 
+    def only(self, *columns: str) -> EmbeddedRows:
+        """The same rows for a kernel that reads just these columns."""
+        unread = set(self.rows.columns) - {*columns, "_block", "_place"}
+        return replace(self, rows=self.rows.drop(*unread), features=[f for f in self.features if f.name in columns])
+
     def map_batches(
         self, function: Callable[[Iterator[Batch]], Iterator[pa.RecordBatch]], schema: StructType
     ) -> DataFrame:

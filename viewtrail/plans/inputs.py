@@ -65,13 +65,19 @@ def model_tables(
 
 
 def retrieval_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, tower: UserTower = CURRENT_TOWER
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    tower: UserTower = CURRENT_TOWER,
+    without: Sequence[str] = (),
 ) -> Model:
-    return Model.of(*model_tables(spark, data_dir, "retrieval_vec", model_dir), tower.architecture)
+    """The retrieval model, leaving the vocabularies in `without` unread."""
+    return Model.of(*model_tables(spark, data_dir, "retrieval_vec", model_dir), tower.architecture.without(without))
 
 
-def ranker_model(spark: SparkSession, data_dir: str) -> Model:
-    return Model.of(*model_tables(spark, data_dir, "ranker_vec"), ranker.ARCHITECTURE)
+def ranker_model(spark: SparkSession, data_dir: str, without: Sequence[str] = ()) -> Model:
+    """The click ranker, leaving the vocabularies in `without` unread."""
+    return Model.of(*model_tables(spark, data_dir, "ranker_vec"), ranker.ARCHITECTURE.without(without))
 
 
 def piece_embeddings(

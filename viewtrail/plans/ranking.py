@@ -11,6 +11,7 @@ from viewtrail.models.attention import AttentionBlock
 from viewtrail.operators.joins import spread
 from viewtrail.operators.metrics import area_under_curve, click_means, click_totals
 from viewtrail.plans.inputs import item_vocabulary, merged_lists, piece_embeddings, ranker_model, read_valid_examples
+from viewtrail.schemas import USER_FIELDS
 from viewtrail.session import side_by_side
 from viewtrail.storage import checkpoint
 
@@ -25,18 +26,20 @@ def ranker_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def self_attention_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every position of each valid test example's history in the light of the others."""
-    return ranker.encoded_positions(read_valid_examples(spark, data_dir, "test"), ranker_model(spark, data_dir))
+    model = ranker_model(spark, data_dir, without=USER_FIELDS)
+    return ranker.encoded_positions(read_valid_examples(spark, data_dir, "test"), model)
 
 
 def additive_attention_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each valid test example's history with the additive, blinded, unnormalised variant of the block."""
-    examples = read_valid_examples(spark, data_dir, "test")
-    return ranker.history_summaries(examples, ranker_model(spark, data_dir), ADDITIVE_BLOCK)
+    model = ranker_model(spark, data_dir, without=USER_FIELDS)
+    return ranker.history_summaries(read_valid_examples(spark, data_dir, "test"), model, ADDITIVE_BLOCK)
 
 
 def candidate_attention_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which history positions matter for each label of each valid test example."""
-    return ranker.candidate_pools(read_valid_examples(spark, data_dir, "test"), ranker_model(spark, data_dir))
+    model = ranker_model(spark, data_dir, without=USER_FIELDS)
+    return ranker.candidate_pools(read_valid_examples(spark, data_dir, "test"), model)
 
 
 def click_scores(spark: SparkSession, data_dir: str) -> DataFrame:

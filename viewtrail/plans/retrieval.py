@@ -10,6 +10,7 @@ from viewtrail.models.retrieval import LEGACY_TOWER
 from viewtrail.operators.embeddings import EmbeddingTable
 from viewtrail.operators.metrics import softmax_by_segment
 from viewtrail.plans.inputs import item_vocabulary, piece_embeddings, read_valid_examples, retrieval_model
+from viewtrail.schemas import USER_FIELDS
 from viewtrail.sources.tables import stored_vectors
 from viewtrail.storage import output_folder, replace_table
 
@@ -37,12 +38,14 @@ def pool_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interest_capsules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense each valid test example's history into its interest capsules."""
-    return retrieval.interest_capsules(read_valid_examples(spark, data_dir, "test"), retrieval_model(spark, data_dir))
+    model = retrieval_model(spark, data_dir, without=USER_FIELDS)
+    return retrieval.interest_capsules(read_valid_examples(spark, data_dir, "test"), model)
 
 
 def routing_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace how the shared routing logits move when all valid training examples are one batch."""
-    return retrieval.routing_trace(read_valid_examples(spark, data_dir, "train"), retrieval_model(spark, data_dir))
+    model = retrieval_model(spark, data_dir, without=USER_FIELDS)
+    return retrieval.routing_trace(read_valid_examples(spark, data_dir, "train"), model)
 
 
 def user_interest_vectors(

@@ -1,7 +1,7 @@
 """Jobs that catch a stream up with its input and return the table it maintains.
 
 Calling one again with the same `output_dir` resumes from the progress saved there and reads only
-the files that have arrived since. To run a stream continuously, see `streaming.runner.start`.
+the files that have arrived since. With an `interval` such as '1 minute', a job keeps running.
 """
 
 from __future__ import annotations
@@ -16,14 +16,16 @@ from viewtrail.sources.keyed_table import KeyedTable
 from viewtrail.sources.tables import read_table, stream_table
 from viewtrail.storage import output_folder
 from viewtrail.streaming import scoring, views
-from viewtrail.streaming.runner import catch_up
+from viewtrail.streaming.runner import run_stream
 from viewtrail.streaming.scoring import BatchFolders
 
 
-def stream_land_views(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_land_views(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Land arriving views in a folder per day, and count each day's rows, users and products."""
     folder = output_folder(spark, output_dir, "landed-views")
-    catch_up(views.land_by_day(stream_table(spark, data_dir, "product_views"), f"{folder}/views"), f"{folder}/progress")
+    run_stream(views.land_by_day(stream_table(spark, data_dir, "product_views"), f"{folder}/views"), folder, interval)
     landed = spark.read.schema(f"{SCHEMAS['product_views']}, view_date date").parquet(f"{folder}/views")
     return landed.groupBy("view_date").agg(
         F.count("*").alias("n_rows"),
@@ -33,44 +35,58 @@ def stream_land_views(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def stream_product_popularity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: DatasetConfig = DEFAULT_DATASET
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: DatasetConfig = DEFAULT_DATASET,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each product's view count current, and whether it is enough to be trained on."""
     folder = output_folder(spark, output_dir, "popularity")
     table = KeyedTable(spark, f"{folder}/products", views.POPULARITY_SCHEMA, ["product_id"])
     arriving, catalog = stream_table(spark, data_dir, "product_views"), read_table(spark, data_dir, "product_catalog")
-    catch_up(views.track_popularity(arriving, catalog, table, config.min_product_views), f"{folder}/progress")
+    run_stream(views.track_popularity(arriving, catalog, table, config.min_product_views), folder, interval)
     return table.read()
 
 
 def stream_latest_histories(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: DatasetConfig = DEFAULT_DATASET
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: DatasetConfig = DEFAULT_DATASET,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each user's latest views ready to be sent as the history of a ranking request."""
     folder = output_folder(spark, output_dir, "histories")
     table = KeyedTable(spark, f"{folder}/users", views.HISTORY_SCHEMA, ["user_id"])
     arriving, catalog = stream_table(spark, data_dir, "product_views"), read_table(spark, data_dir, "product_catalog")
-    catch_up(views.track_histories(arriving, catalog, table, config.history_length), f"{folder}/progress")
+    run_stream(views.track_histories(arriving, catalog, table, config.history_length), folder, interval)
     return table.read().drop("steps")
 
 
 def stream_rank_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Answer each arriving ranking request once, and set malformed ones aside in a quarantine folder."""
     folder = output_folder(spark, output_dir, "rankings")
     answers = BatchFolders(spark, f"{folder}/answers", scoring.ANSWER_SCHEMA)
     quarantine = BatchFolders(spark, f"{folder}/quarantine", scoring.QUARANTINE_SCHEMA)
     arriving, model = stream_table(spark, data_dir, "rank_requests"), retrieval_model(spark, data_dir, model_dir)
-    catch_up(scoring.answer_requests(arriving, model, answers, quarantine), f"{folder}/progress")
+    run_stream(scoring.answer_requests(arriving, model, answers, quarantine), folder, interval)
     return answers.read()
 
 
-def stream_click_loss(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_click_loss(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the click ranker's loss per user type current as labelled examples arrive."""
     folder = output_folder(spark, output_dir, "click-loss")
     table = KeyedTable(spark, f"{folder}/user_types", scoring.CLICK_LOSS_SCHEMA, ["user_type"])
     arriving, model = stream_table(spark, data_dir, "test_examples"), ranker_model(spark, data_dir)
-    catch_up(scoring.monitor_click_loss(arriving, model, table), f"{folder}/progress")
+    run_stream(scoring.monitor_click_loss(arriving, model, table), folder, interval)
     # Every example has exactly one positive row.
     return table.read().select("user_type", F.col("n_positive").alias("examples"), "mean_prob", "log_loss")

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 
-def start(writer: DataStreamWriter, progress_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Start a stream that runs a batch every `interval`, or without one stops when it has caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
-
+def run_stream(writer: DataStreamWriter, folder: str, interval: str | None = None) -> None:
+    """Process what has arrived since the progress in `folder` was saved, then return.
 
-def catch_up(writer: DataStreamWriter, progress_dir: str) -> None:
-    """Process everything that has arrived since the progress was saved, then return."""
-    start(writer, progress_dir).awaitTermination()
+    With an `interval` such as '1 minute', keep running a batch that often until the stream is stopped.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start().awaitTermination()
