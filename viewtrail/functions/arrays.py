@@ -1,4 +1,4 @@
-"""Moving between ordered lists and rows."""
+"""Building and inspecting lists."""
 
 from __future__ import annotations
 
@@ -15,3 +15,8 @@ def collect_in_order(order: Column | str, value: Column | str, where: Column | N
 def is_full_list(values: Column | str, length: Column | int) -> Column:
     """True if the list has exactly `length` entries and none is null; never null itself."""
     return F.coalesce((F.array_size(values) == length) & ~F.exists(values, F.isnull), F.lit(False))
+
+
+def occurrences(values: Column | str, value: Column) -> Column:
+    """How many entries of the list equal `value`."""
+    return F.size(F.filter(values, lambda entry: entry == value))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.config import DEFAULT_DATASET
+from viewtrail.functions.arrays import occurrences
 from viewtrail.functions.keys import ITEM_PIECES
 from viewtrail.functions.losses import clip_probability
 from viewtrail.operators.examples import pointwise_rows
@@ -29,9 +30,8 @@ def _predictors() -> dict[str, Column]:
     predictors = {}
     for piece in ITEM_PIECES:
         token, history, length = F.col(piece), F.col(f"hist_{piece}"), F.col("seq_length")
-        matches = length - F.size(F.array_remove(history, token))
         predictors[piece] = token
-        predictors[f"{piece}_share"] = F.sqrt(matches / length)
+        predictors[f"{piece}_share"] = F.sqrt(occurrences(history, token) / length)
         predictors[f"{piece}_recency"] = F.zeroifnull(F.try_divide(F.lit(1), F.sqrt(F.array_position(history, token))))
     for name in USER_FIELDS:
         predictors[f"{name}_taste"] = F.concat_ws("_", "first_class_id", name)
