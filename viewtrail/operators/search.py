@@ -3,12 +3,13 @@
 Scores exist only inside a task, as matrix products; what leaves it is the best k per query. Items
 that fit the broadcast limit are scanned where the queries are. Otherwise items are cut into shards
 and queries into blocks, each block meets each shard that it has to search, and the partial lists are
-merged. Queries may name the index cells to search, which is what makes large searches sub-quadratic.
+merged. Queries may be confined to a few index cells, which is what makes large searches sub-quadratic.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -36,6 +37,9 @@ from viewtrail.tensors import (
     with_computed,
 )
 
+# From a column of queries, the list of index cells that each is to search.
+CellChoice = Callable[[pa.Array], pa.Array]
+
 _TILES_PER_TASK = 8
 # A shard takes proportionally fewer of the items that are larger than this.
 _ITEM_BYTES = 400
@@ -65,37 +69,44 @@ class Items:
         return frame.sparkSession.sparkContext.broadcast(frame.toArrow()) if self.table.fits_broadcast else None
 
 
-def top_items(queries: DataFrame, items: Items, k: int, apart: str | None = None, repeats: bool = False) -> DataFrame:
+def top_items(
+    queries: DataFrame,
+    items: Items,
+    k: int,
+    apart: str | None = None,
+    repeats: bool = False,
+    cells_of: CellChoice | None = None,
+) -> DataFrame:
     """Replace each query's `vec` by `hits`: its best `k` items with their `score`, best first.
 
     A query whose `vec` is a list of vectors scores an item by the best of them or, with `repeats`,
-    once by each. With a `cells` column, it searches only the items of those cells. With `apart`, it
-    skips the items that have its own value in that column. The remaining columns must identify the query.
+    once by each. With `cells_of`, it searches only the cells chosen for it. With `apart`, it skips the
+    items that have its own value in that column. The columns other than `vec` must identify the query.
     """
-    ranking, tie_break, by_cell = Ranking(k, apart, repeats), items.tie_break, "cells" in queries.columns
+    ranking, tie_break = Ranking(k, apart, repeats), items.tie_break
     hit = StructType([*items.table.frame.drop("vec").schema, StructField("score", DoubleType())])
     added, shared = StructType([StructField("hits", ArrayType(hit))]), items.shared
     if shared is None:
-        return _search_tiles(queries, items, ranking, added)
+        return _search_tiles(queries, items, ranking, cells_of, added)
 
     scan: list[ItemScan] = []
 
     def search(rows: pa.RecordBatch) -> Columns:
         if not scan:
-            scan.append(ItemScan(shared.value, tie_break, ranking, by_cell))
-        return {"hits": scan[0].hits(rows)}
+            scan.append(ItemScan(shared.value, tie_break, ranking, by_cell=cells_of is not None))
+        return {"hits": scan[0].hits(rows.append_column("cells", cells_of(rows["vec"])) if cells_of else rows)}
 
-    return with_computed(queries, search, added, drop=["vec", "cells"])
+    return with_computed(queries, search, added, drop=["vec"])
 
 
-def _with_shards(queries: DataFrame, items: Items) -> tuple[DataFrame, DataFrame]:
+def _with_shards(queries: DataFrame, items: Items, cells_of: CellChoice | None) -> tuple[DataFrame, DataFrame]:
     """The queries with the `_shards` that each must search, and the items with the `_shard` that each lies in.
 
     Small cells share a shard, and a large one is dealt out over several.
     """
     stock, dealt = items.table.frame, F.xxhash64(items.tie_break)
     size = math.ceil(GROUP_ROWS.of(queries.sparkSession) * min(_ITEM_BYTES * items.table.rows / items.table.bytes, 1))
-    if "cells" not in queries.columns:
+    if cells_of is None:
         count = math.ceil(items.table.rows / size)
         every_shard = F.sequence(F.lit(0), F.lit(count - 1))
         return queries.withColumn("_shards", every_shard), stock.withColumn("_shard", F.pmod(dealt, count).cast("int"))
@@ -104,24 +115,27 @@ def _with_shards(queries: DataFrame, items: Items) -> tuple[DataFrame, DataFrame
     firsts, counts = (np.cumsum(sizes) - sizes) // size, np.maximum(-(-sizes // size), 1)
 
     def of_queries(rows: pa.RecordBatch) -> Columns:
-        cells, total = rows["cells"].flatten().to_numpy(), (firsts + counts).max()
-        starts = owners_of(list_lengths(rows["cells"])) * total + firsts[cells]
+        chosen, total = cells_of(rows["vec"]), (firsts + counts).max()
+        cells = chosen.flatten().to_numpy()
+        starts = owners_of(list_lengths(chosen)) * total + firsts[cells]
         query, shard = np.divmod(np.unique(np.repeat(starts, counts[cells]) + places_within(counts[cells])), total)
-        return {"_shards": as_lists(shard, np.bincount(query, minlength=len(rows)))}
+        return {"cells": chosen, "_shards": as_lists(shard, np.bincount(query, minlength=len(rows)))}
 
     def of_items(rows: pa.RecordBatch) -> Columns:
         cells = rows["cell"].to_numpy()
         return {"_shard": firsts[cells] + rows["_dealt"].to_numpy() % counts[cells]}
 
     placed = with_computed(stock.withColumn("_dealt", dealt), of_items, "_shard int", drop=["_dealt"])
-    return with_computed(queries, of_queries, "_shards array<int>"), placed
+    return with_computed(queries, of_queries, "cells array<int>, _shards array<int>"), placed
 
 
-def _search_tiles(queries: DataFrame, items: Items, ranking: Ranking, added: StructType) -> DataFrame:
+def _search_tiles(
+    queries: DataFrame, items: Items, ranking: Ranking, cells_of: CellChoice | None, added: StructType
+) -> DataFrame:
     """Search without a broadcast. A shard meets as many blocks as the counted number of its queries calls for."""
-    spark, tie_break, by_cell = queries.sparkSession, items.tie_break, "cells" in queries.columns
-    key, item_columns = queries.drop("vec", "cells").columns, items.table.frame.columns
-    routed, placed = _with_shards(queries, items)
+    spark, tie_break, by_cell = queries.sparkSession, items.tie_break, cells_of is not None
+    key, item_columns = queries.drop("vec").columns, items.table.frame.columns
+    routed, placed = _with_shards(queries, items, cells_of)
     probes = checkpoint(routed).withColumn("_shard", F.explode("_shards")).drop("_shards")
     block_rows = BLOCK_ROWS.of(spark) * (_BLOCKS_PER_INDEX_TILE if by_cell else 1)
     blocks = probes.groupBy("_shard").agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
