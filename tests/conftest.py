@@ -31,10 +31,22 @@ def expected(shop):
     return BruteForce(shop)
 
 
+def _sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
     """Tables with enough rows, and enough pattern in them, to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def larger_tables():
+    """Ten times as many rows: enough for an index to skip cells, and for a model to beat popularity."""
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])

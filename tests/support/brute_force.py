@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -64,7 +64,7 @@ def pick(row: dict, *names: str) -> dict:
 def parse_payload(payload: str | None) -> list[dict] | None:
     """The instances of a well-formed ranking request."""
     try:
-        inputs = pick(json.loads(payload)["inputs"], *REQUEST_INPUTS)
+        inputs = pick(json.loads(payload, parse_constant=int)["inputs"], *REQUEST_INPUTS)
         widths = {"hist_item_id": 20, "item_id": len(inputs["item_id"][0]) or 1}
     except (TypeError, ValueError, LookupError):
         return None
@@ -190,9 +190,9 @@ class BruteForce:
     def ranker_vector(self, key: str) -> np.ndarray:
         return np.concatenate([self.vector("ranker_vec", *piece, fallback=True) for piece in pieces(key)])
 
-    def _attention_inputs(self, keys: Sequence[str]) -> tuple[np.ndarray, ...]:
+    def _attention_inputs(self, vectors: Iterable[np.ndarray]) -> tuple[np.ndarray, ...]:
         """The position-coded items, and their queries, keys and values as (position, head, element)."""
-        items = np.array([self.ranker_vector(key) for key in keys])
+        items = np.array(list(vectors))
         for position, item in enumerate(items):
             angles = position / 10_000 ** (np.arange(0, 160, 2) / 160)
             item[0::2] += math.sqrt(160) * np.sin(angles)
@@ -203,12 +203,14 @@ class BruteForce:
     def _feed_forward(self, vector: np.ndarray) -> np.ndarray:
         return vector + np.maximum(vector @ self.tensors["ff1"], 0) @ self.tensors["ff2"]
 
-    def encoded(self, example: dict) -> np.ndarray:
+    def encoded(self, example: dict, blocks: int = 1) -> np.ndarray:
         def norm(vector: np.ndarray) -> np.ndarray:
             scaled = (vector - vector.mean()) / math.sqrt(vector.var() + 1e-3)
             return scaled * self.tensors["norm_gain"][0] + self.tensors["norm_shift"][0]
 
-        items, queries, keys, values = self._attention_inputs(example["hist_ids"][: example["hist_len"]])
+        history = map(self.ranker_vector, example["hist_ids"][: example["hist_len"]])
+        inputs = history if blocks == 1 else self.encoded(example, blocks - 1)
+        items, queries, keys, values = self._attention_inputs(inputs)
         outputs = []
         for item, query in zip(items, queries):
             heads = [softmax(keys[:, head] @ query[head] / math.sqrt(40)) @ values[:, head] for head in range(4)]
@@ -216,7 +218,7 @@ class BruteForce:
         return np.array(outputs)
 
     def additive_summary(self, example: dict) -> np.ndarray:
-        items, queries, keys, values = self._attention_inputs(example["hist_ids"])
+        items, queries, keys, values = self._attention_inputs(map(self.ranker_vector, example["hist_ids"]))
         attended = np.zeros_like(values)
         for position in range(example["hist_len"]):
             others = [other for other in range(example["hist_len"]) if other != position]

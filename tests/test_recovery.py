@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tests.support.records import parse, payloads_in
 from tests.support.settings import configured
 from viewtrail import storage
+from viewtrail.sources import keyed_table
 from viewtrail.sources.keyed_table import KeyedTable
 from viewtrail.sources.records import write_records
+from viewtrail.streaming.scoring import HandledRequests
 from viewtrail.training.checkpoints import Checkpoints
 
 
@@ -73,3 +75,35 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(storage, "CHECKPOINT_SETTING", "spark.viewtrail.unset")
     with pytest.raises(RuntimeError, match="that all executors share"):
         storage.shared_root(spark)
+
+
+def test_upserts_read_only_their_buckets_and_leave_the_snapshot_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_MAX_PENDING_CHANGES", 2)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, total bigint", ["id"], buckets=4)
+    table.seed(spark.range(20_000).withColumn("total", F.col("id")))
+    own = table._scan(table._current_versions()).where("id = 7").first()["_file"]
+    others = {file: file.read_bytes() for file in tmp_path.rglob("part-*") if f"/{file.parent.name}/" not in own}
+    for file in others:
+        file.write_bytes(b"unreadable")
+    for _ in range(4):
+        table.upsert(spark.range(7, 8).withColumn("total", F.col("id")), combine=add_up)
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert others and table.read().where("total != id").collect() == [(7, 35)] and table.read().count() == 20_000
+    kinds = [folder.name.split("-")[1] for folder in sorted(tmp_path.iterdir())]
+    assert kinds == ["snapshot", "changes", "changes", "merged", "changes"]
+
+
+def test_a_late_copy_is_looked_up_under_its_own_day_only(spark, tmp_path):
+    def requests(*ids):
+        return spark.range(30).where(F.col("id").isin(*ids)).toDF("request_id").withColumn(
+            "received_at", F.timestamp_seconds(F.col("request_id") * 43_200)
+        )
+
+    handled = HandledRequests(spark, str(tmp_path))
+    for batch_no, ids in enumerate([(0, 2), (4, 6), (8,), (9,)]):
+        handled.add(requests(*ids), batch_no)
+    for file in (between := list(tmp_path.glob("day=1970-01-0[2-4]/*/part-*"))):
+        file.write_bytes(b"unreadable")
+    assert len(between) == 3
+    assert sorted(row.request_id for row in handled.new_in(requests(0, 1, 8, 9, 20), 3).collect()) == [1, 9, 20]

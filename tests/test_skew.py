@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tests.support.rows import assert_same_rows, rows_of
 from tests.support.settings import TIGHT_LIMITS, configured
 from viewtrail.config import GROUP_ROWS
+from viewtrail.operators.embeddings import EmbeddingTable
+from viewtrail.operators.features import SparseFeature
 from viewtrail.operators.interactions import KeptLog
-from viewtrail.operators.joins import lookup_join, measure, translate_list
+from viewtrail.operators.joins import lookup_join, measure, task_count, translate_list
 from viewtrail.operators.numbering import number_rows, number_within, running_totals
 from viewtrail.operators.samples import history_windows
 from viewtrail.operators.sequences import Span, user_steps
@@ -53,9 +55,12 @@ def test_salted_join_equals_the_plain_one(spark, skewed, how):
     assert_same_rows(skewed.join(table, "key", how), salted)
 
 
-def test_salted_join_spreads_the_hot_key(spark, skewed):
+@pytest.mark.parametrize("partitions", [12, 1])
+def test_salted_join_spreads_the_hot_key(spark, skewed, partitions):
     with configured(spark, TIGHT_LIMITS | TWELVE_TASKS):
-        assert largest_share(lookup_join(skewed, measure(spark.range(100).toDF("key")), ["key"])) < 0.25
+        assert largest_share(
+            lookup_join(skewed.coalesce(partitions), measure(spark.range(100).toDF("key")), ["key"])
+        ) < 0.25
 
 
 def test_only_a_table_within_the_limit_is_broadcast(spark, skewed, capsys):
@@ -91,6 +96,20 @@ def test_tables_of_too_many_users_to_broadcast_join_the_steps_in_place(spark, ke
         assert steps.count() == user_steps(kept).count()
 
 
+def test_tasks_follow_the_load_without_a_cap(spark):
+    assert [task_count(spark, units, 512) for units in (0, 2, 100, 512 * 3 * 10**5)] == [1, 2, 3, 3 * 10**5]
+
+
+def test_blocks_of_wide_rows_hold_a_bounded_number_of_keys(spark):
+    rows = spark.range(60, numPartitions=2).select(
+        F.array_repeat(F.lit("a"), F.col("id").cast("int") * 4).alias("keys")
+    )
+    vectors = spark.createDataFrame([("keys", "a", [1.0])], "feature string, token string, vec array<float>")
+    with configured(spark, TIGHT_LIMITS):
+        blocks = EmbeddingTable.of(vectors, {"keys": 1}).attach(rows, [SparseFeature("keys")]).rows
+    assert max(size for _, size in blocks.groupBy("_block").agg(F.sum(F.size("keys"))).collect()) <= 16 * 32 + 240
+
+
 def test_numbering_across_ranges(spark, skewed):
     rows = skewed.where(F.col("key").isNotNull())
     ordered = sorted((row["key"], -row["id"]) for row in rows.collect())

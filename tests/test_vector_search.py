@@ -5,8 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.support.rows import rows_of
-from tests.support.settings import configured
-from viewtrail.config import EXHAUSTIVE_ITEMS
+from viewtrail.operators import index as cell_index
 from viewtrail.operators import item_scan
 from viewtrail.operators.index import VectorIndex, nearest_items
 from viewtrail.operators.item_scan import ItemScan, Ranking
@@ -50,8 +49,7 @@ def test_a_task_finds_exactly_the_best_items(monkeypatch, k, apart, repeats, sla
 @pytest.mark.usefixtures("either_strategy")
 def test_a_large_catalogue_is_searched_through_an_index_with_full_lists(spark):
     items = Items(measure(spark.createDataFrame(table_of(ITEMS))), "id")
-    with configured(spark, {EXHAUSTIVE_ITEMS.key: 100}):
-        rows = rows_of(nearest_items(spark.createDataFrame(table_of(ITEMS, "query")), items, 10, apart="group"))
+    rows = rows_of(nearest_items(spark.createDataFrame(table_of(ITEMS, "query")), items, 10, apart="group"))
     assert sorted(row["query"] for row in rows) == list(range(len(ITEMS)))
     found = 0
     for row in rows:
@@ -62,6 +60,12 @@ def test_a_large_catalogue_is_searched_through_an_index_with_full_lists(spark):
     assert found >= 0.95 * 10 * len(ITEMS)
 
 
+def test_a_clustering_that_has_not_settled_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(cell_index, "_MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="has not settled"):
+        VectorIndex.build(Items(measure(spark.createDataFrame(table_of(ITEMS))), "id"))
+
+
 def test_an_index_with_a_doubled_cell_is_refused(spark, tmp_path):
     index = VectorIndex.build(Items(measure(spark.createDataFrame(table_of(ITEMS))), "id"), centroids=ITEMS[:3])
     index.save(str(tmp_path))

@@ -53,7 +53,5 @@ BROADCAST_BYTES = Limit("spark.viewtrail.broadcastBytes", 64 << 20)
 GROUP_ROWS = Limit("spark.viewtrail.groupRows", 100_000)
 # Rows that meet their embeddings, or a shard of items, in one grouped Python call.
 BLOCK_ROWS = Limit("spark.viewtrail.blockRows", 8_192)
-# Up to this many items, scanning them all is cheaper than building an index first.
-EXHAUSTIVE_ITEMS = Limit("spark.viewtrail.exhaustiveItems", 20_000)
-# The most users of a product, or products of a user, that one task of a factorisation solves for.
-FACTOR_PARTNERS = Limit("spark.viewtrail.factorPartners", 1_000_000)
+# The most users of a product, or products of a user, whose terms one row of a factorisation adds up.
+FACTOR_PARTNERS = Limit("spark.viewtrail.factorPartners", 2_048)

@@ -14,11 +14,13 @@ _POSITION_BASE = 10_000
 _NORM_EPSILON = 1e-3
 
 
-def position_code(positions: int, width: int) -> np.ndarray:
+def position_code(positions: int, width: int, zero_first: bool = False) -> np.ndarray:
     """Sines in the even and cosines in the odd elements, scaled by the square root of `width`."""
     element = np.arange(width)
     angles = np.arange(positions)[:, None] / _POSITION_BASE ** ((element - element % 2) / width)
-    return np.where(element % 2, np.cos(angles), np.sin(angles)) * np.sqrt(width)
+    code = np.where(element % 2, np.cos(angles), np.sin(angles)) * np.sqrt(width)
+    code[: int(zero_first)] = 0
+    return code
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,7 @@ class AttentionBlock:
         additive: Score with tanh(query + key) rather than the scaled inner product.
         blinded: Keep each position from attending to itself.
         positional: Add the position code to the input.
+        zero_first: Leave the first position without a code.
         residual: Add each step's input to its output.
         normalised: Apply the (shared) layer normalisation after each step.
         feed_forward: Include the second step.
@@ -40,14 +43,25 @@ class AttentionBlock:
     additive: bool = False
     blinded: bool = False
     positional: bool = True
+    zero_first: bool = False
     residual: bool = True
     normalised: bool = True
     feed_forward: bool = True
     values_from_keys: bool = True
 
+    def shapes(self, width: int) -> dict[str, tuple[int, int]]:
+        """The block's tensors for items of this width."""
+        return {
+            **dict.fromkeys(("wq", "wk", "wv"), (width, width)),
+            "ff1": (width, 4 * width),
+            "ff2": (4 * width, width),
+            **dict.fromkeys(("norm_gain", "norm_shift"), (1, width)),
+            **dict.fromkeys(("add_b", "add_v"), (1, width // self.heads)),
+        }
+
     def encode(self, items: np.ndarray, valid: np.ndarray, layers: Layers) -> np.ndarray:
         """Encode (example, position, width) vectors. Positions that are not valid neither attend nor are attended."""
-        state = items + position_code(*items.shape[1:]) if self.positional else items
+        state = items + position_code(*items.shape[1:], self.zero_first) if self.positional else items
         state = self._settle(state, self._attend(state, valid, layers), layers)
         if self.feed_forward:
             hidden = project(state, layers["ff1"])

@@ -11,10 +11,10 @@ USER_WIDTHS = {"user_id": 32, "user_type": 8, "member_level": 8}
 
 def item_feature(name: str) -> SparseFeature:
     """A column of item keys. All such columns share the vocabularies of the five pieces."""
-    return SparseFeature(name, vocabulary="item_id", attributes=ITEM_PIECES, masked=True)
+    return SparseFeature(name, vocabulary="item_id", attributes=ITEM_PIECES, masked=True, width=PIECE_WIDTH)
 
 
-USER_FEATURES = tuple(SparseFeature(name) for name in USER_FIELDS)
+USER_FEATURES = tuple(SparseFeature(name, width=USER_WIDTHS[name]) for name in USER_FIELDS)
 HISTORY = item_feature("hist_ids")
 LABELS = item_feature("label_ids")
 ITEM = item_feature("item_id")

@@ -41,6 +41,12 @@ def dense_shapes(names: tuple[str, ...], sizes: tuple[int, ...]) -> dict[str, tu
     return shapes
 
 
+def tensor_shapes(weights: DataFrame) -> dict[str, tuple[int, int]]:
+    """The shape of each tensor of (tensor_name, row_no, vec) rows."""
+    measured = weights.groupBy("tensor_name").agg(F.count("*"), F.max(F.size("vec")))
+    return {name: (rows, width) for name, rows, width in measured.collect()}
+
+
 def collect_layers(weights: DataFrame, shapes: Mapping[str, tuple[int, int]]) -> Layers:
     """Assemble tensors from (tensor_name, row_no, vec) rows. The declared shapes bound what is collected."""
     if not shapes:

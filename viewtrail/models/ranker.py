@@ -16,29 +16,19 @@ from pyspark.sql import functions as F
 from viewtrail.functions.keys import first_piece
 from viewtrail.functions.losses import sigmoid
 from viewtrail.models.attention import AttentionBlock, candidate_pool
-from viewtrail.models.inputs import HISTORY, ITEM, ITEM_WIDTHS, LABELS, USER_FEATURES, USER_WIDTHS
-from viewtrail.models.layers import dense, relu_layers, valid_positions
-from viewtrail.models.parameters import Architecture, Layers, Model, dense_shapes
+from viewtrail.models.declaration import RankerDeclaration
+from viewtrail.models.inputs import HISTORY, ITEM, ITEM_WIDTHS, LABELS
+from viewtrail.models.layers import valid_positions
+from viewtrail.models.parameters import Layers, Model
 from viewtrail.operators.embeddings import Batch, EmbeddingTable
 from viewtrail.operators.examples import click_label, with_target_product
-from viewtrail.schemas import USER_FIELDS
-from viewtrail.tensors import Columns, as_lists
+from viewtrail.operators.features import DenseFeature, select_features, sparse_features
+from viewtrail.tensors import Columns, as_lists, as_structs
 
 RANKER_BLOCK = AttentionBlock()
 _WIDTH = sum(ITEM_WIDTHS.values())
-
-ARCHITECTURE = Architecture(
-    USER_WIDTHS | ITEM_WIDTHS,
-    {
-        **dict.fromkeys(("wq", "wk", "wv"), (_WIDTH, _WIDTH)),
-        "ff1": (_WIDTH, 4 * _WIDTH),
-        "ff2": (4 * _WIDTH, _WIDTH),
-        **dict.fromkeys(("norm_gain", "norm_shift"), (1, _WIDTH)),
-        **dict.fromkeys(("add_b", "add_v"), (1, _WIDTH // RANKER_BLOCK.heads)),
-        **dense_shapes(("pool1", "pool2", "pool3"), (4 * _WIDTH, 64, 16, 1)),
-        **dense_shapes(("click1", "click2", "click3"), (sum(USER_WIDTHS.values()) + 2 * _WIDTH, 200, 80, 1)),
-    },
-)
+STORED_RANKER = RankerDeclaration()
+ARCHITECTURE = STORED_RANKER.architecture
 
 
 def _encoded_history(batch: Batch, block: AttentionBlock, layers: Layers) -> tuple[np.ndarray, np.ndarray]:
@@ -100,22 +90,36 @@ def candidate_pools(examples: DataFrame, model: Model, block: AttentionBlock = R
     )
 
 
-def with_click_logits(
-    examples: DataFrame, model: Model, keep: Sequence[str], block: AttentionBlock = RANKER_BLOCK
-) -> DataFrame:
+def with_click_logits(examples: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
     """The columns `keep`, and `logits` with one entry for each of an example's `label_ids`, however many."""
     layers = model.layers
+    return model.embeddings.attach(examples, STORED_RANKER.features).compute(
+        lambda batch: {"logits": as_lists(STORED_RANKER.score(batch, layers)[0], batch.lengths(LABELS.name))},
+        "logits array<double>",
+        keep,
+    )
+
+
+def declared_scores(
+    examples: DataFrame, vectors: DataFrame, weights: DataFrame, declaration: RankerDeclaration
+) -> DataFrame:
+    """Per example and candidate, the `extra` inputs and the click `prob` of the ranker that `declaration` describes.
+
+    The examples' columns, the (feature, token, vec) `vectors` and the `weights` are all checked against it first.
+    """
+    model = Model.of(vectors, weights, declaration.architecture)
+    features, layers = list(dict.fromkeys([*declaration.features, DenseFeature("hist_len")])), model.layers
 
     def score(batch: Batch) -> Columns:
-        encoded, valid = _encoded_history(batch, block, layers)
-        candidates, counts = batch.concatenated(LABELS.name, fallback=True), batch.lengths(LABELS.name)
-        users = np.repeat(batch.concatenated(*USER_FIELDS, fallback=True), counts, axis=0)
-        _, pooled = candidate_pool(encoded, valid, candidates, counts, layers)
-        hidden = relu_layers(np.hstack([users, candidates, pooled]), layers, ("click1", "click2"))
-        return {"logits": as_lists(dense(hidden, layers, "click3")[:, 0], counts)}
-
-    rows = model.embeddings.attach(examples, [*USER_FEATURES, HISTORY, LABELS])
-    return rows.compute(score, "logits array<double>", keep)
+        (logits, extra), counts = declaration.score(batch, layers), batch.lengths(declaration.candidate.name)
+        return {"scored": as_lists(as_structs({"extra": extra, "logit": logits}), counts)}
+
+    return (
+        model.embeddings.attach(select_features(examples, features, "example_id"), sparse_features(features))
+        .compute(score, "scored array<struct<extra: array<double>, logit: double>>", ["example_id"])
+        .select("example_id", F.posexplode("scored").alias("label_no", "scored"))
+        .select("example_id", "label_no", "scored.extra", sigmoid(F.col("scored.logit")).alias("prob"))
+    )
 
 
 def click_scores(examples: DataFrame, model: Model, keep: Sequence[str] = ("example_id",)) -> DataFrame:

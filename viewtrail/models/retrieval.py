@@ -6,7 +6,7 @@ capsule of their history, each passed through dense layers together with the use
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,6 +61,27 @@ class UserTower:
     interests: int = 5
     history_length: int = DEFAULT_DATASET.history_length
 
+    def __post_init__(self) -> None:
+        if self.layer_sizes[-1:] != (PIECE_WIDTH,):
+            raise ValueError(f"The last user layer must be {PIECE_WIDTH} wide, like an item; got {self.layer_sizes}")
+
+    @classmethod
+    def shaped(cls, interests: int, history_length: int, layer_sizes: Sequence[int]) -> UserTower:
+        names = tuple(f"user{number}" for number in range(1, len(layer_sizes) + 1))
+        return cls(names, tuple(layer_sizes), interests=interests, history_length=history_length)
+
+    @classmethod
+    def from_shapes(cls, shapes: Mapping[str, tuple[int, int]]) -> UserTower:
+        """The tower that tensors of these shapes belong to, so that a saved model needs no other description."""
+        if "routing" not in shapes:
+            raise ValueError(f"A retrieval model has routing logits, but these tensors are {sorted(shapes)}")
+        sizes = [shapes[name][1] for number in range(1, len(shapes)) if (name := f"user{number}") in shapes]
+        return cls.shaped(*shapes["routing"], sizes)
+
+    @classmethod
+    def of(cls, layers: Layers) -> UserTower:
+        return cls.from_shapes({name: tensor.shape for name, tensor in layers.items()})
+
     @property
     def architecture(self) -> Architecture:
         inputs = sum(USER_WIDTHS.values()) + PIECE_WIDTH * (2 if self.pools_history else 1)
@@ -162,12 +183,12 @@ def routing_trace(examples: DataFrame, model: Model) -> DataFrame:
 
 
 def interest_vectors(
-    examples: DataFrame, model: Model, tower: UserTower = CURRENT_TOWER, keep: Sequence[str] = ("example_id",)
+    examples: DataFrame, model: Model, tower: UserTower | None = None, keep: Sequence[str] = ("example_id",)
 ) -> DataFrame:
     """Per example, the lists `raw_vec` and `vec` (unit length) of its interests; all examples are one routing batch."""
     columns = dict.fromkeys([*keep, *USER_FIELDS, *_HISTORY_COLUMNS])
     rows, trace = routing.route_table(examples.select(*columns), model, USER_FEATURES)
-    layers, logits = model.layers, trace[-1]
+    layers, logits, tower = model.layers, trace[-1], tower or UserTower.of(model.layers)
 
     def vectors(batch: Batch) -> Columns:
         raw = tower.raw_vectors(batch, layers, logits)
@@ -182,16 +203,20 @@ def interest_count(interests: int) -> Column:
 
 
 def interest_rows(
-    examples: DataFrame, model: Model, tower: UserTower = CURRENT_TOWER, keep: Sequence[str] = ("example_id",)
+    examples: DataFrame, model: Model, tower: UserTower | None = None, keep: Sequence[str] = ("example_id",)
 ) -> DataFrame:
     """`interest_vectors` as a row per interest."""
     return _per_interest(interest_vectors(examples, model, tower, keep), "raw_vec", "vec")
 
 
 def label_attention(
-    examples: DataFrame, model: Model, tower: UserTower = CURRENT_TOWER, power: float = 10, limit_by_length: bool = True
+    examples: DataFrame, model: Model, tower: UserTower | None = None, power: float = 10, limit_by_length: bool = True
 ) -> DataFrame:
-    """Weigh each example's interests by the softmax of their inner product with its target, raised to `power`."""
+    """Weigh each example's interests by the softmax of their inner product with its target, raised to `power`.
+
+    Beside the `attended` sum stands the plain one, `summed`, which is what the stored model scores with.
+    """
+    tower = tower or UserTower.of(model.layers)
     usable = interest_count(tower.interests) if limit_by_length else F.lit(tower.interests)
     inputs = examples.select(
         "example_id", *USER_FIELDS, *_HISTORY_COLUMNS, target_key().alias(ITEM.name), usable.alias("n_interests")
@@ -203,40 +228,48 @@ def label_attention(
         interests = tower.raw_vectors(batch, layers, logits)
         scores = np.einsum("bkd,bd->bk", interests, batch.averaged(ITEM.name)) ** power
         weights = softmax(scores, valid_positions(batch.numbers("n_interests"), tower.interests))
-        return {"weights": weights, "attended": np.einsum("bk,bkd->bd", weights, interests)}
+        return {"weights": weights, "attended": np.einsum("bk,bkd->bd", weights, interests), "summed": interests.sum(1)}
 
-    return rows.compute(attend, "weights array<double>, attended array<double>", ["example_id", "n_interests"])
+    columns = "weights array<double>, attended array<double>, summed array<double>"
+    return rows.compute(attend, columns, ["example_id", "n_interests"])
 
 
 def label_scores(
     examples: DataFrame,
     model: Model,
-    tower: UserTower = CURRENT_TOWER,
+    tower: UserTower | None = None,
     keep: Sequence[str] = ("example_id",),
     route_each_alone: bool = False,
+    with_cosines: bool = False,
 ) -> DataFrame:
     """Score each example's labels against the sum of its interests: `logits`, `probs`, `loss` and `correct`.
 
-    All examples are one routing batch, unless each is to be routed alone, as it is in training.
+    All examples are one routing batch, unless each is to be routed alone, as it is in training. `with_cosines`
+    adds what a search would see: the `cosines` of each interest with each label, by interest.
     """
-    layers, features = model.layers, [*USER_FEATURES, LABELS]
+    layers, features, tower = model.layers, [*USER_FEATURES, LABELS], tower or UserTower.of(model.layers)
+    computed = ["logits", "cosines"] if with_cosines else ["logits"]
     if route_each_alone:
         rows, logits = model.embeddings.attach(examples, [HISTORY, *features]), None
     else:
         rows, (*_, logits) = routing.route_table(examples, model, features)
 
     def score(batch: Batch) -> Columns:
-        user = tower.raw_vectors(batch, layers, logits, groups=np.ones(len(batch), int)).sum(axis=1)
-        labels = batch.averaged(LABELS.name).reshape(len(batch), -1, user.shape[1])
-        return {"logits": np.einsum("bld,bd->bl", labels, user)}
+        interests = tower.raw_vectors(batch, layers, logits, groups=np.ones(len(batch), int))
+        labels = batch.averaged(LABELS.name).reshape(len(batch), -1, PIECE_WIDTH)
+        scores = {"logits": np.einsum("bld,bd->bl", labels, interests.sum(axis=1))}
+        if with_cosines:
+            cosines = np.einsum("bkd,bld->bkl", normalise(interests), normalise(labels))
+            scores["cosines"] = cosines.reshape(len(batch), -1)
+        return scores
 
     target = F.get("logits", 0)
     return (
-        rows.compute(score, "logits array<double>", keep)
+        rows.compute(score, ", ".join(f"{name} array<double>" for name in computed), keep)
         .withColumn("_log_total", log_sum_exp("logits"))
         .select(
             *keep,
-            "logits",
+            *computed,
             F.transform("logits", lambda logit: F.exp(logit - F.col("_log_total"))).alias("probs"),
             (F.col("_log_total") - target).alias("loss"),
             (target >= F.array_max("logits")).alias("correct"),
@@ -244,21 +277,32 @@ def label_scores(
     )
 
 
+def _request_inputs(requests: DataFrame, keep: Sequence[str], *more: Column) -> DataFrame:
+    return requests.select(*keep, *USER_FIELDS, F.flatten("hist_item_id").alias(HISTORY.name), "hist_len", *more)
+
+
+def request_interests(requests: DataFrame, model: Model) -> DataFrame:
+    """The unit `vec` of every interest of every instance of accepted requests; a request is one routing batch."""
+    layers, tower = model.layers, UserTower.of(model.layers)
+
+    def vectors(batch: Batch) -> Columns:
+        instances = batch.lengths("user_id")
+        return {"vecs": as_lists(normalise(tower.raw_vectors(batch, layers, groups=instances)), instances)}
+
+    rows = model.embeddings.attach(_request_inputs(requests, ["request_id"]), [*USER_FEATURES, HISTORY])
+    nested = rows.compute(vectors, f"vecs array<{_VECTORS}>", ["request_id"])
+    return _per_interest(nested.select("request_id", F.posexplode("vecs").alias("instance_no", "vec")), "vec")
+
+
 def rank_candidates(
-    requests: DataFrame, model: Model, tower: UserTower = CURRENT_TOWER, keep: Sequence[str] = ("request_id",)
+    requests: DataFrame, model: Model, tower: UserTower | None = None, keep: Sequence[str] = ("request_id",)
 ) -> DataFrame:
     """Order the candidates of every instance of accepted requests, once per interest.
 
     A request stays one row until it is scored. Its instances are its routing batch, so nothing is shuffled.
     """
-    inputs = requests.select(
-        *keep,
-        *USER_FIELDS,
-        F.flatten("hist_item_id").alias(HISTORY.name),
-        "hist_len",
-        F.flatten("item_id").alias(ITEM.name),
-    )
-    layers = model.layers
+    inputs = _request_inputs(requests, keep, F.flatten("item_id").alias(ITEM.name))
+    layers, tower = model.layers, tower or UserTower.of(model.layers)
 
     def rank(batch: Batch) -> Columns:
         instances = batch.lengths("user_id")

@@ -14,8 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -40,10 +42,13 @@ from viewtrail.tensors import (
     result_schema,
     starts_of,
     total_of,
+    with_computed,
 )
 
 # Values per call of a kernel: few enough for its tensors to stay in the processor's cache.
 _VALUES_PER_CHUNK = 2_048
+# A row with more values than this, such as a request, counts as several rows of a block.
+_VALUES_PER_ROW = 32
 
 
 @dataclass(frozen=True)
@@ -66,6 +71,16 @@ class Vocabulary:
             fallback=matrix[~has_token].sum(axis=0),
         )
 
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.tokens.to_numpy(zero_copy_only=False), dtype=object)
+
+    def rows_of(self, tokens: pa.Array) -> np.ndarray:
+        """Each token's row of `vectors`. The vocabulary is hashed once, not once per batch."""
+        distinct = tokens.dictionary_encode(null_encoding="encode")
+        wanted = pd.Index(distinct.dictionary.to_numpy(zero_copy_only=False), dtype=object)
+        return self._index.get_indexer(wanted)[distinct.indices.to_numpy()] + 1
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -94,7 +109,7 @@ class Batch:
             starts[feature.name] = starts_of(list_lengths(column)) if is_list else np.arange(len(column) + 1)
             values = (column.flatten() if is_list else column).dictionary_encode(null_encoding="encode")
             found = [
-                pc.index_in(tokens, vocabularies[slot].tokens).fill_null(-1).to_numpy() + 1
+                vocabularies[slot].rows_of(tokens)
                 for slot, tokens in zip(feature.slots, _slot_tokens(feature, values.dictionary.cast(pa.string())))
             ]
             places[feature.name] = np.stack(found, axis=1)[values.indices.to_numpy()]
@@ -118,8 +133,10 @@ class Batch:
 
     def numbers(self, name: str) -> np.ndarray:
         """The values of a numeric column; those of lists come one after another."""
-        column = self.rows[name]
-        return (column.flatten() if pa.types.is_list(column.type) else column).to_numpy()
+        return (self.rows[name].flatten() if self.is_list(name) else self.rows[name]).to_numpy()
+
+    def is_list(self, name: str) -> bool:
+        return pa.types.is_list(self.rows[name].type)
 
     def lengths(self, name: str) -> np.ndarray:
         """How many values of a feature each row has."""
@@ -201,18 +218,34 @@ class EmbeddingTable:
         missing = [feature for feature in features if set(feature.slots) & set(self.joined)]
         if not missing:
             return EmbeddedRows(self, rows, features, by_partition)
-        placed = checkpoint(rows.withColumn("_place", F.monotonically_increasing_id()))
-        parts, part_rows = max(placed.rdd.getNumPartitions(), 1), 1 << ROW_BITS
-        block_rows = part_rows if by_partition else BLOCK_ROWS.of(rows.sparkSession)
+        placed = checkpoint(_in_blocks(rows, features, by_partition))
+        parts, is_joined = max(placed.rdd.getNumPartitions(), 1), F.col("feature").isin(self.joined)
         # Block numbers are dealt out to the tasks in turn, which keeps the load as even as the input was.
-        number = F.expr(f"int(_place div {part_rows} + {parts} * (_place % {part_rows} div {block_rows}))")
-        blocks, is_joined = placed.withColumn("_block", number), F.col("feature").isin(self.joined)
+        blocks = placed.withColumn("_block", (F.shiftright("_place", ROW_BITS) + parts * F.col("_block")).cast("int"))
         wanted = distinct_tokens(blocks, missing, "_block").where(is_joined).withColumnRenamed("_block", "_for_block")
         fetched = wanted.join(self.frame.where(is_joined).hint("merge"), TOKEN_KEY)
         tasks = max(parts, rows.sparkSession.sparkContext.defaultParallelism)
         return EmbeddedRows(self, blocks, features, by_partition, fetched, tasks)
 
 
+def _in_blocks(rows: DataFrame, features: Sequence[SparseFeature], by_partition: bool) -> DataFrame:
+    """Add each row's `_place`, and its `_block` within its partition: all of that, or a bounded number of values."""
+    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    if by_partition:
+        return placed.withColumn("_block", F.lit(0))
+    values = sum(F.zeroifnull(F.array_size(feature.values(rows))) for feature in features)
+    block_values, so_far = _VALUES_PER_ROW * BLOCK_ROWS.of(rows.sparkSession), 0
+
+    def number(batch: pa.RecordBatch) -> Columns:
+        nonlocal so_far
+        own = batch["_values"].to_numpy()
+        before, so_far = so_far + np.cumsum(own) - own, so_far + own.sum()
+        return {"_block": before // block_values}
+
+    weighed = placed.withColumn("_values", F.greatest(values, F.lit(_VALUES_PER_ROW)))
+    return with_computed(weighed, number, "_block int", drop=["_values"])
+
+
 @dataclass(frozen=True)
 class EmbeddedRows:
     """Rows whose embeddings are within reach of every task. Any number of kernels can be run over them."""

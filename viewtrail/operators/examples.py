@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from viewtrail.config import DEFAULT_DATASET, DatasetConfig
 from viewtrail.functions.arrays import is_full_list
 from viewtrail.functions.keys import ITEM_PIECES, first_piece, key_piece, key_pieces, padding_key, product_number
 from viewtrail.operators.joins import lookup_join, measure
-from viewtrail.operators.numbering import running_totals
+from viewtrail.operators.numbering import number_rows, running_totals
 from viewtrail.schemas import USER_FIELDS
 from viewtrail.storage import checkpoint
 
@@ -64,6 +66,18 @@ def with_target_product(examples: DataFrame) -> DataFrame:
     return examples.withColumn("target_product", first_piece(target_key()))
 
 
+def target_popularity(examples: DataFrame) -> DataFrame:
+    """Each `target_product` with its `popular_rank` from 1: the most frequent first, ties by code point."""
+    counts = with_target_product(examples).groupBy("target_product").count()
+    return number_rows(counts, [F.desc("count"), "target_product"], "popular_rank", start=1).drop("count")
+
+
+def used_keys(examples: DataFrame) -> DataFrame:
+    """Each distinct `item_id` of the examples' histories and labels, padding aside."""
+    keys = F.array_remove(F.concat(F.slice("hist_ids", 1, F.col("hist_len")), "label_ids"), padding_key())
+    return examples.select(F.explode(keys).alias("item_id")).distinct()
+
+
 def click_label(label_no: str = "label_no") -> Column:
     """1 for the first label, which was clicked, and 0 for the negatives."""
     return (F.col(label_no) == 0).cast("int")
@@ -83,8 +97,11 @@ def retrieval_inputs(examples: DataFrame) -> DataFrame:
     )
 
 
-def pointwise_rows(examples: DataFrame) -> DataFrame:
-    """One labelled row per example and label, with history and label split into a column per piece."""
+def pointwise_rows(examples: DataFrame, keep: Sequence[str] = ("example_id",)) -> DataFrame:
+    """One labelled row per example and label, with history and label split into a column per piece.
+
+    `keep` names further columns to carry, which may include the label's whole key as `label_id`.
+    """
 
     def history_of(place: int) -> Column:
         return F.transform("hist_ids", lambda key: key_piece(key, place))
@@ -92,14 +109,14 @@ def pointwise_rows(examples: DataFrame) -> DataFrame:
     history_columns = {f"hist_{piece}": history_of(place) for place, piece in enumerate(ITEM_PIECES)}
     return (
         examples.withColumns(history_columns)
-        .select("*", F.posexplode("label_ids").alias("label_no", "_label"))
+        .select("*", F.posexplode("label_ids").alias("label_no", "label_id"))
         .select(
-            "example_id",
+            *keep,
             "label_no",
             *USER_FIELDS,
             *history_columns,
             F.col("hist_len").alias("seq_length"),
-            *[key_piece("_label", place).alias(piece) for place, piece in enumerate(ITEM_PIECES)],
+            *[key_piece("label_id", place).alias(piece) for place, piece in enumerate(ITEM_PIECES)],
             click_label().alias("y"),
         )
     )

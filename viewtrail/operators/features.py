@@ -23,6 +23,10 @@ class SparseFeature:
         masked: Whether a composite key is represented by its pieces alone.
         separator: What joins the pieces.
         dtype: The type of a token; tokens that are not text are looked up by their text form.
+        width: For a model that is assembled from features, the length of each slot's vectors.
+        combiner: How one value's slots become a vector: 'concat', with the fallback vector for an unknown
+            token, or the 'mean' of the known ones.
+        pooling: How a list's vectors become one: 'sum', 'mean' or 'max'. Without it, each entry stays apart.
     """
 
     name: str
@@ -31,8 +35,13 @@ class SparseFeature:
     masked: bool = False
     separator: str = SEPARATOR
     dtype: str = "string"
+    width: int | None = None
+    combiner: str = "concat"
+    pooling: str | None = None
 
     def __post_init__(self) -> None:
+        if self.combiner not in ("concat", "mean") or self.pooling not in (None, "sum", "mean", "max"):
+            raise ValueError(f"{self.name}: unknown combiner {self.combiner!r} or pooling {self.pooling!r}")
         if self.attributes and self.dtype != "string":
             raise ValueError(f"{self.name}: only a string feature can have attributes")
         if self.masked and not self.attributes:
@@ -57,10 +66,11 @@ class SparseFeature:
 
 @dataclass(frozen=True)
 class DenseFeature:
-    """A numeric column that reaches the model as it is."""
+    """A numeric column that reaches the model as it is: a number, or a list of `width` numbers."""
 
     name: str
     dtype: str = "int"
+    width: int = 1
 
     def __post_init__(self) -> None:
         if self.dtype == "string":

@@ -17,13 +17,10 @@ from pyspark.sql import types as T
 from viewtrail.config import BROADCAST_BYTES, GROUP_ROWS
 from viewtrail.storage import checkpoint
 
-# Bounds the broadcast list of salted keys. Any key beyond it holds under a millionth of the rows
-# and is joined unsalted.
+# Bounds the broadcast list of salted keys: to be on it, a key must hold over a millionth of the rows.
 MAX_SALTED_KEYS = 1_000_000
 # Enough salts to load the partitions of a shuffle evenly.
 _SALTS_PER_PARTITION = 16
-# Beyond this many tasks per core, tasks grow instead.
-_MAX_WAVES = 32
 
 
 @dataclass(frozen=True)
@@ -87,14 +84,11 @@ def lookup_join(
 
     group_rows = GROUP_ROWS.of(facts.sparkSession)
     most_salts = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = checkpoint(
-        (facts if source is None else source)
-        .groupBy(F.xxhash64(*on).alias("_key"))
-        .agg(F.least(F.ceil(F.count("*") / group_rows), F.lit(most_salts)).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_SALTED_KEYS)
-    )
+    counts = (facts if source is None else source).groupBy(F.xxhash64(*on).alias("_key")).count()
+    large = checkpoint(counts.where(F.col("count") > group_rows))
+    threshold = (large.agg(F.sum("count")).first()[0] or 0) / MAX_SALTED_KEYS
+    salts = F.least(F.ceil(F.col("count") / group_rows), F.lit(most_salts)).alias("_salts")
+    hot_keys = large.where(F.col("count") > threshold).select("_key", salts)
 
     def with_salts(frame: DataFrame) -> DataFrame:
         keyed = frame.withColumn("_key", F.xxhash64(*on))
@@ -103,8 +97,9 @@ def lookup_join(
     # Equal keys hash alike only if they have one type.
     aligned = table.frame.withColumns({name: F.col(name).cast(facts.schema[name].dataType) for name in on})
     copies = with_salts(aligned).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    # The input partition is a salt that survives task retries and also parts identical rows.
-    salted = with_salts(facts).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
+    # The salt survives task retries. A row's values part it from its neighbours, its partition from its copies.
+    scalars = [field.name for field in facts.schema if isinstance(field.dataType, T.AtomicType)]
+    salted = with_salts(facts).withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *scalars), "_salts"))
     return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
@@ -135,7 +130,7 @@ def task_count(spark: SparkSession, units: int, per_task: int) -> int:
     This is for stages whose work far outweighs their input, which adaptive execution would give too few tasks.
     """
     cores = spark.sparkContext.defaultParallelism
-    waves = min(math.ceil(units / per_task / cores), _MAX_WAVES)
+    waves = math.ceil(units / per_task / cores)
     return max(min(units, cores * waves), 1)
 
 

@@ -15,14 +15,14 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from viewtrail.config import BLOCK_ROWS, GROUP_ROWS
-from viewtrail.functions.arrays import collect_in_order
 from viewtrail.operators.item_scan import ItemScan, Ranking
 from viewtrail.operators.joins import Measured, lookup_join, settle, task_count
 from viewtrail.storage import checkpoint
@@ -136,10 +136,13 @@ def _search_tiles(
     spark, tie_break, by_cell = queries.sparkSession, items.tie_break, cells_of is not None
     key, item_columns = queries.drop("vec").columns, items.table.frame.columns
     routed, placed = _with_shards(queries, items, cells_of)
-    probes = checkpoint(routed).withColumn("_shard", F.explode("_shards")).drop("_shards")
+    probes = checkpoint(routed).withColumn("_parts", F.size("_shards"))
+    probes = probes.withColumn("_shard", F.explode("_shards")).drop("_shards")
     block_rows = BLOCK_ROWS.of(spark) * (_BLOCKS_PER_INDEX_TILE if by_cell else 1)
-    blocks = probes.groupBy("_shard").agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
-    layout = settle(blocks, tiles=F.sum("_blocks"))
+    blocks = probes.groupBy("_shard").agg(
+        F.ceil(F.count("*") / block_rows).alias("_blocks"), F.max("_parts").alias("_most")
+    )
+    layout = settle(blocks, tiles=F.sum("_blocks"), parts=F.max("_most")).select("_shard", "_blocks")
     tasks = task_count(spark, layout.counts["tiles"], per_task=_TILES_PER_TASK)
 
     def tiled(frame: DataFrame, block: Column) -> GroupedData:
@@ -158,19 +161,24 @@ def _search_tiles(
         return pa.Table.from_batches([as_batch(columns, arrow_schema) for columns in found], arrow_schema)
 
     own_block, every_block = F.pmod(F.xxhash64(*key), "_blocks"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    best_first = Window.partitionBy(*key).orderBy(F.desc("hit.score"), f"hit.{tie_break}")
-    return (
-        tiled(probes, own_block)
-        .cogroup(tiled(placed, every_block))
-        .applyInArrow(search, schema)
-        .select(*key, F.explode_outer("hits").alias("hit"))
-        .withColumn("_rank", F.row_number().over(best_first))
-        .where(F.col("_rank") <= ranking.k)
-        .groupBy(*key)
-        .agg(collect_in_order("_rank", "hit", where=F.col("hit").isNotNull()).alias("hits"))
+    found = tiled(probes, own_block).cogroup(tiled(placed, every_block)).applyInArrow(search, schema)
+    if layout.counts["parts"] <= 1:
+        return found
+    gathered = found.repartition(tasks, *key).groupBy(*key).agg(F.collect_list("hits").alias("_lists"))
+    return with_computed(
+        gathered, lambda rows: {"hits": _merged(rows["_lists"], tie_break, ranking.k)}, added, drop=["_lists"]
     )
 
 
+def _merged(lists: pa.Array, tie_break: str, k: int) -> pa.Array:
+    """Each query's best `k` hits, out of the list that each of its shards gave."""
+    owners = np.repeat(owners_of(list_lengths(lists)), list_lengths(lists.flatten()))
+    hits, counts = lists.flatten().flatten(), np.bincount(owners, minlength=len(lists))
+    standings = pa.record_batch({"query": owners, "score": hits.field("score"), "tie": hits.field(tie_break)})
+    order = pc.sort_indices(standings, [("query", "ascending"), ("score", "descending"), ("tie", "ascending")])
+    return as_lists(hits.take(order.filter(places_within(counts) < k)), np.minimum(counts, k))
+
+
 def hit_rows(found: DataFrame, *fields: str) -> DataFrame:
     """One row per hit, with its `rank` from 1, the named fields and its `score`."""
     key = found.drop("hits").columns

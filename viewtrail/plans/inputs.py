@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from viewtrail.config import DEFAULT_DATASET, DatasetConfig
 from viewtrail.models import ranker, retrieval
 from viewtrail.models.inputs import ITEM_WIDTHS
-from viewtrail.models.parameters import Model, has_parameters, read_parameters
+from viewtrail.models.parameters import Model, has_parameters, read_parameters, tensor_shapes
 from viewtrail.models.retrieval import CURRENT_TOWER, UserTower
 from viewtrail.operators.embeddings import EmbeddingTable
 from viewtrail.operators.examples import is_valid_pair, valid_examples, with_target_product
 from viewtrail.operators.interactions import KeptLog, catalogued_products
 from viewtrail.operators.joins import settle, spread
+from viewtrail.operators.requests import once_each, parse_requests
 from viewtrail.operators.search import Items, top_items
 from viewtrail.operators.vocabularies import ordered_tokens
 from viewtrail.session import side_by_side
+from viewtrail.sources.metadata import read_shape
 from viewtrail.sources.tables import read_table, stored_vectors
 from viewtrail.training.checkpoints import Checkpoints
 
@@ -43,8 +45,27 @@ def current_tokens(spark: SparkSession, data_dir: str, config: DatasetConfig) ->
 
 
 def read_valid_examples(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    """The valid examples of the 'train' or 'test' table, spread over the cores."""
-    return valid_examples(spread(read_table(spark, data_dir, f"{split}_examples"), "example_id"))
+    """The valid examples of the 'train' or 'test' table, by the folder's own shape, spread over the cores."""
+    examples = spread(read_table(spark, data_dir, f"{split}_examples"), "example_id")
+    return valid_examples(examples, read_shape(spark, data_dir))
+
+
+def read_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid training examples. A table that has rows, but none of the stated shape, is an error."""
+    table, shape = read_table(spark, data_dir, "train_examples"), read_shape(spark, data_dir)
+    if valid_examples(table, shape).isEmpty() and not table.isEmpty():
+        wanted = f"{shape.history_length} history keys and {shape.labels} labels"
+        raise ValueError(f"No training example in {data_dir} is valid with {wanted}")
+    return read_valid_examples(spark, data_dir, "train")
+
+
+def logged_requests(
+    spark: SparkSession, data_dir: str, history_length: int = DEFAULT_DATASET.history_length
+) -> DataFrame:
+    """Each logged ranking request once, parsed."""
+    return parse_requests(
+        once_each(read_table(spark, data_dir, "rank_requests")), DatasetConfig(history_length=history_length)
+    )
 
 
 def read_valid_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,14 +85,22 @@ def model_tables(
     return read_parameters(spark, model_dir if is_model else Checkpoints(spark, model_dir).latest().path)
 
 
+def retrieval_tower(spark: SparkSession, data_dir: str, model_dir: str | None) -> UserTower:
+    """The stored model's tower, or the one that a saved model was trained with."""
+    if model_dir is None:
+        return CURRENT_TOWER
+    return UserTower.from_shapes(tensor_shapes(model_tables(spark, data_dir, "retrieval_vec", model_dir)[1]))
+
+
 def retrieval_model(
     spark: SparkSession,
     data_dir: str,
     model_dir: str | None = None,
-    tower: UserTower = CURRENT_TOWER,
+    tower: UserTower | None = None,
     without: Sequence[str] = (),
 ) -> Model:
     """The retrieval model, leaving the vocabularies in `without` unread."""
+    tower = tower or retrieval_tower(spark, data_dir, model_dir)
     return Model.of(*model_tables(spark, data_dir, "retrieval_vec", model_dir), tower.architecture.without(without))
 
 
@@ -107,11 +136,14 @@ def interests_and_items(
     data_dir: str,
     model_dir: str | None = None,
     keep: Sequence[str] = ("example_id",),
-    tower: UserTower = CURRENT_TOWER,
+    tower: UserTower | None = None,
     per_interest: bool = True,
 ) -> tuple[DataFrame, Items]:
     """A query per valid test example and interest, or one with all of its interests, and the items to search."""
     model = retrieval_model(spark, data_dir, model_dir, tower)
+    taken, given = model.layers["routing"].shape[1], read_shape(spark, data_dir).history_length
+    if taken != given:
+        raise ValueError(f"The model takes histories of {taken} keys, but those in {data_dir} have {given}")
     examples = with_target_product(read_valid_examples(spark, data_dir, "test"))
     vectors = retrieval.interest_rows if per_interest else retrieval.interest_vectors
     queries, items = side_by_side(

@@ -1,4 +1,4 @@
-"""Jobs that run the stored click ranker, from its lookups to the full two-stage recommendation."""
+"""Jobs that run click models, from the stored ranker's lookups to the full two-stage recommendation."""
 
 from __future__ import annotations
 
@@ -10,10 +10,19 @@ from viewtrail.models import ranker
 from viewtrail.models.attention import AttentionBlock
 from viewtrail.operators.joins import spread
 from viewtrail.operators.metrics import area_under_curve, click_means, click_totals
-from viewtrail.plans.inputs import item_vocabulary, merged_lists, piece_embeddings, ranker_model, read_valid_examples
+from viewtrail.operators.requests import instance_rows
+from viewtrail.plans.inputs import (
+    item_vocabulary,
+    logged_requests,
+    merged_lists,
+    piece_embeddings,
+    ranker_model,
+    read_valid_examples,
+)
 from viewtrail.schemas import USER_FIELDS
 from viewtrail.session import side_by_side
 from viewtrail.storage import checkpoint
+from viewtrail.training.clicks import load_click_model, predict_clicks
 
 ADDITIVE_BLOCK = AttentionBlock(additive=True, blinded=True, normalised=False)
 
@@ -57,6 +66,22 @@ def click_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_under_curve(click_scores(spark, data_dir), ranker.comparable(F.col("logit")))
 
 
+def score_with_click_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Score the test examples' labels and the requests' candidates with a model that `train_click_model` saved."""
+    model = load_click_model(spark, model_dir)
+    tests = read_valid_examples(spark, data_dir, "test").withColumnRenamed("example_id", "source_id")
+    instances = instance_rows(logged_requests(spark, data_dir).where("accepted")).drop("status")
+    requests = instances.withColumnsRenamed(
+        {"request_id": "source_id", "hist_item_id": "hist_ids", "item_id": "label_ids"}
+    )
+    both = tests.withColumns({"source": F.lit("test"), "instance_no": F.lit(0)}).unionByName(
+        requests.withColumn("source", F.lit("request"))
+    )
+    key = ["source", "source_id", "instance_no"]
+    scored = predict_clicks(model, both, [*key, "label_id"])
+    return scored.select(*key, F.col("label_no").alias("candidate_no"), F.col("label_id").alias("item_id"), "prob")
+
+
 def retrieve_then_rank(spark: SparkSession, data_dir: str, candidates: int = TOP_K, k: int = 10) -> DataFrame:
     """Recommend in two stages: retrieve candidates by interest, then keep the `k` likeliest to be clicked."""
 

@@ -17,7 +17,7 @@ from viewtrail.sources.tables import read_table, stream_table
 from viewtrail.storage import output_folder
 from viewtrail.streaming import scoring, views
 from viewtrail.streaming.runner import run_stream
-from viewtrail.streaming.scoring import BatchFolders
+from viewtrail.streaming.scoring import BatchFolders, HandledRequests
 
 
 def stream_land_views(
@@ -55,10 +55,14 @@ def stream_latest_histories(
     output_dir: str | None = None,
     config: DatasetConfig = DEFAULT_DATASET,
     interval: str | None = None,
+    buckets: int = 16,
 ) -> DataFrame:
-    """Keep each user's latest views ready to be sent as the history of a ranking request."""
+    """Keep each user's latest views ready to be sent as the history of a ranking request.
+
+    A batch reads only those of the table's `buckets` that hold its users, so use many if batches are small.
+    """
     folder = output_folder(spark, output_dir, "histories")
-    table = KeyedTable(spark, f"{folder}/users", views.HISTORY_SCHEMA, ["user_id"])
+    table = KeyedTable(spark, f"{folder}/users", views.HISTORY_SCHEMA, ["user_id"], buckets)
     arriving, catalog = stream_table(spark, data_dir, "product_views"), read_table(spark, data_dir, "product_catalog")
     run_stream(views.track_histories(arriving, catalog, table, config.history_length), folder, interval)
     return table.read().drop("steps")
@@ -76,7 +80,8 @@ def stream_rank_requests(
     answers = BatchFolders(spark, f"{folder}/answers", scoring.ANSWER_SCHEMA)
     quarantine = BatchFolders(spark, f"{folder}/quarantine", scoring.QUARANTINE_SCHEMA)
     arriving, model = stream_table(spark, data_dir, "rank_requests"), retrieval_model(spark, data_dir, model_dir)
-    run_stream(scoring.answer_requests(arriving, model, answers, quarantine), folder, interval)
+    handled = HandledRequests(spark, f"{folder}/handled")
+    run_stream(scoring.answer_requests(arriving, model, answers, quarantine, handled), folder, interval)
     return answers.read()
 
 

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtrail.operators.joins import lookup_join, measure
 from viewtrail.storage import checkpoint, child_names, is_complete, size_of
 
-_VERSION_NAME = re.compile(r"(\d{10})-(snapshot|changes)")
+_VERSION_NAME = re.compile(r"(\d{10})-(snapshot|merged|changes)")
 _MAX_PENDING_CHANGES = 30
 
 
@@ -21,14 +21,19 @@ class KeyedTable:
     """A folder of numbered versions: a snapshot of all rows, then the rows that each later upsert changed.
 
     An upsert writes only its own rows, until the changes add up to half a snapshot and a new one is
-    due. Finished versions are never touched, so neither a reader nor a restart meets a half-applied
+    due. Many small changes are merged into one version meanwhile, which leaves the snapshot alone.
+    Finished versions are never touched, so neither a reader nor a restart meets a half-applied
     upsert. Those before the newest snapshot are no longer read and may be expired.
+
+    With several `buckets`, a version has a subfolder per hash of the key, and an upsert reads only
+    those that its own keys fall into.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
+    buckets: int = 1
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -59,19 +64,43 @@ class KeyedTable:
 
         if combine and versions:
             changes = checkpoint(changes)
-            stored = lookup_join(self._scan(versions), measure(changes.select(*self.key)), self.key, "left_semi")
+            candidates = self._scan(versions, skipped=self._untouched_buckets(changes))
+            stored = lookup_join(candidates, measure(changes.select(*self.key)), self.key, "left_semi")
             changes = changes.unionByName(self._newest(stored), allowMissingColumns=True)
         rows = combine(changes) if combine else changes
         kind = "snapshot" if self._is_snapshot_due(versions) else "changes"
         if kind == "snapshot" and versions:
             rows = self._overlay(self.read(), checkpoint(rows))
-        rows.write.mode("overwrite").parquet(f"{self.path}/{version:010d}-{kind}")
+        elif len(versions) > _MAX_PENDING_CHANGES:
+            kind, rows = "merged", self._overlay(self._newest(self._scan(versions[1:])), checkpoint(rows))
+        writer = rows.write
+        if self.buckets > 1:
+            column = self._bucket_column
+            writer = rows.withColumn(column, self._bucket()).hint("rebalance", column).write.partitionBy(column)
+        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(
+            f"{self.path}/{version:010d}-{kind}"
+        )
+
+    @property
+    def _bucket_column(self) -> str:
+        """Holds the number of buckets, so that folders written under another number are never skipped."""
+        return f"bucket_of_{self.buckets}"
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(name).cast("string") for name in self.key]), F.lit(self.buckets))
+
+    def _untouched_buckets(self, changes: DataFrame) -> set[str]:
+        if self.buckets == 1:
+            return set()
+        touched = {bucket for (bucket,) in changes.select(self._bucket()).distinct().collect()}
+        return {f"{self._bucket_column}={bucket}" for bucket in range(self.buckets) if bucket not in touched}
 
     def _current_versions(self) -> list[str]:
         """The newest complete snapshot and the complete changes after it, oldest first."""
         versions = []
         for name in reversed(child_names(self.spark, self.path)):
-            if _VERSION_NAME.fullmatch(name) and is_complete(self.spark, f"{self.path}/{name}"):
+            is_superseded = versions and versions[0].endswith("merged") and not name.endswith("snapshot")
+            if _VERSION_NAME.fullmatch(name) and not is_superseded and is_complete(self.spark, f"{self.path}/{name}"):
                 versions.insert(0, name)
                 if name.endswith("snapshot"):
                     break
@@ -79,13 +108,17 @@ class KeyedTable:
 
     def _is_snapshot_due(self, versions: Sequence[str]) -> bool:
         sizes = [size_of(self.spark, f"{self.path}/{name}") for name in versions]
-        return len(sizes[1:]) >= _MAX_PENDING_CHANGES or 2 * sum(sizes[1:]) >= sum(sizes[:1])
-
-    def _scan(self, versions: Sequence[str]) -> DataFrame:
-        """The rows of these versions with their `_file`, whose path sorts by version."""
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{name}" for name in versions])
+        return 2 * sum(sizes[1:]) >= sum(sizes[:1])
+
+    def _scan(self, versions: Sequence[str], skipped: Collection[str] = ()) -> DataFrame:
+        """The rows of these versions, but for `skipped` subfolders, with their `_file`, whose path sorts by version."""
+        paths = [f"{self.path}/{name}" for name in versions]
+        if skipped:
+            children = [(path, name) for path in paths for name in child_names(self.spark, path)]
+            paths = [f"{path}/{name}" for path, name in children if name not in skipped and name[0] not in "._"]
+        if not paths:
+            return self.spark.createDataFrame([], f"{self.schema}, _file string")
+        rows = self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
         return rows.withColumn("_file", F.col("_metadata.file_path"))
 
     def _newest(self, rows: DataFrame) -> DataFrame:

@@ -7,9 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtrail.config import DatasetConfig
+from viewtrail.config import DEFAULT_DATASET, DatasetConfig
+from viewtrail.storage import exists
+from viewtrail.tensors import small_frame
 
-_SCHEMA = "feature string, vocab_size bigint, vocab_path string, context_length int, neg_sample_num int"
+_SHAPE = "context_length int, neg_sample_num int"
+_SCHEMA = f"feature string, vocab_size bigint, vocab_path string, {_SHAPE}"
 
 
 def write_metadata(sizes: DataFrame, vocab_paths: Mapping[str, str], config: DatasetConfig, path: str) -> None:
@@ -27,3 +30,18 @@ def write_metadata(sizes: DataFrame, vocab_paths: Mapping[str, str], config: Dat
 
 def read_metadata(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_SCHEMA).option("mode", "FAILFAST").json(path)
+
+
+def write_shape(spark: SparkSession, config: DatasetConfig, folder: str) -> None:
+    """Note in a folder of tables, or of a model, how many history keys and negatives its examples have."""
+    small_frame(
+        spark, [(config.history_length, config.negatives)], _SHAPE
+    ).write.mode("overwrite").json(f"{folder}/shape")
+
+
+def read_shape(spark: SparkSession, folder: str) -> DatasetConfig:
+    """What `write_shape` noted, or the default shape if nothing was."""
+    if not exists(spark, f"{folder}/shape"):
+        return DEFAULT_DATASET
+    history_length, negatives = spark.read.schema(_SHAPE).option("mode", "FAILFAST").json(f"{folder}/shape").first()
+    return DatasetConfig(history_length=history_length, negatives=negatives)

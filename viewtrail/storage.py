@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import datetime
+import shutil
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -13,13 +15,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without naming one."""
+    """The folder that every executor can reach.
+
+    Only a local session may go without naming one. It gets a new temporary folder that lasts as long as the process.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="viewtrail-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -47,6 +53,11 @@ def replace_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def today() -> datetime.date:
+    """The date in UTC, which names a run that is given none."""
+    return datetime.datetime.now(datetime.UTC).date()
+
+
 def dated_folder(root: str, run_date: datetime.date) -> str:
     """The yyyyMMdd folder of one run, so that a rerun replaces that date only."""
     return f"{root}/{run_date:%Y%m%d}"

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from viewtrail.config import DatasetConfig
+from viewtrail.functions.dates import utc_date
 from viewtrail.models.parameters import Model
 from viewtrail.models.ranker import click_scores
-from viewtrail.models.retrieval import rank_candidates
+from viewtrail.models.retrieval import UserTower, rank_candidates
 from viewtrail.operators.examples import valid_examples
 from viewtrail.operators.joins import spread
 from viewtrail.operators.metrics import click_means, click_totals
@@ -18,7 +20,7 @@ from viewtrail.operators.requests import parse_requests
 from viewtrail.schemas import SCHEMAS
 from viewtrail.session import side_by_side
 from viewtrail.sources.keyed_table import KeyedTable
-from viewtrail.storage import checkpoint, make_folder
+from viewtrail.storage import checkpoint, exists, make_folder
 
 CLICK_LOSS_SCHEMA = (
     "user_type string, n_rows bigint, n_positive bigint, prob_sum double, loss_sum double, "
@@ -41,41 +43,59 @@ class BatchFolders:
     def write(self, rows: DataFrame, batch_no: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/batch_no={batch_no}")
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         make_folder(self.spark, self.path)
-        rows = self.spark.read.schema(f"{self.schema}, batch_no bigint").parquet(self.path)
-        return (rows if before_batch is None else rows.where(F.col("batch_no") < before_batch)).drop("batch_no")
+        return self.spark.read.schema(f"{self.schema}, batch_no bigint").parquet(self.path).drop("batch_no")
 
 
-def _not_yet_handled(batch: DataFrame, batch_no: int, *outputs: BatchFolders) -> DataFrame:
-    """One copy of each request that no earlier batch has written to any of `outputs`.
+@dataclass(frozen=True)
+class HandledRequests:
+    """The ids of the requests that each batch dealt with, in a folder per day of receipt and batch.
 
-    Copies of a request share its time of receipt, so only rows within the batch's time span are read.
+    Copies of a request share its time of receipt, so a batch lists and reads only the days that it holds.
     """
-    fresh = batch.dropDuplicates(["request_id"])
-    if batch_no == 0:
-        return fresh
-    span = batch.agg(F.min(F.unix_micros("received_at")), F.max(F.unix_micros("received_at"))).first()
-    in_span = F.col("received_at").between(*[F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in span])
-    for output in outputs:
-        handled = output.read(before_batch=batch_no).where(in_span).select("request_id").distinct()
-        fresh = fresh.join(handled, "request_id", "left_anti")
-    return fresh
+
+    spark: SparkSession
+    path: str
+
+    def add(self, requests: DataFrame, batch_no: int) -> None:
+        ids = requests.select("request_id", _day_of_receipt().alias("day"), F.lit(batch_no).alias("batch_no"))
+        by_day = ids.hint("rebalance", "day").write.partitionBy("day", "batch_no")
+        by_day.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+
+    def new_in(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """One copy of each request that no earlier batch has dealt with."""
+        fresh = batch.dropDuplicates(["request_id"])
+        days = [f"{self.path}/day={day}" for (day,) in batch.select(_day_of_receipt()).distinct().collect()]
+        if not (known := [day for day in days if exists(self.spark, day)]):
+            return fresh
+        ids = self.spark.read.schema(
+            "request_id bigint, day date, batch_no bigint"
+        ).option("basePath", self.path).parquet(*known)
+        return fresh.join(ids.where(F.col("batch_no") < batch_no), "request_id", "left_anti")
+
+
+def _day_of_receipt() -> Column:
+    return utc_date("received_at").cast("string")
 
 
 def answer_requests(
-    requests: DataFrame, model: Model, answers: BatchFolders, quarantine: BatchFolders
+    requests: DataFrame, model: Model, answers: BatchFolders, quarantine: BatchFolders, handled: HandledRequests
 ) -> DataStreamWriter:
     """Rank each request once, or set it aside once if it is malformed, however late a copy of it comes."""
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        parsed = checkpoint(parse_requests(_not_yet_handled(batch, batch_no, answers, quarantine)))
+        parsed = checkpoint(parse_requests(handled.new_in(batch, batch_no), shape))
         accepted, rejected = parsed.where("accepted"), parsed.where(~F.col("accepted")).select(*batch.columns)
         ranked = rank_candidates(spread(accepted, "request_id"), model, keep=["request_id", "received_at"])
         side_by_side(
-            batch.sparkSession, lambda: answers.write(ranked, batch_no), lambda: quarantine.write(rejected, batch_no)
+            batch.sparkSession,
+            lambda: answers.write(ranked, batch_no),
+            lambda: quarantine.write(rejected, batch_no),
+            lambda: handled.add(parsed, batch_no),
         )
 
+    shape = DatasetConfig(history_length=UserTower.of(model.layers).history_length)
     return requests.writeStream.foreachBatch(handle)
 
 

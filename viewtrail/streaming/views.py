@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from viewtrail.functions.dates import utc_date
 from viewtrail.operators.catalog import product_keys
 from viewtrail.operators.histories import latest_steps, merge_latest_steps, with_history_input
 from viewtrail.operators.interactions import catalogued_products, identified
@@ -22,13 +23,11 @@ HISTORY_SCHEMA = (
     "user_id bigint, steps array<struct<event_time: timestamp, product_id: bigint, item_id: string>>, "
     "hist_ids array<string>, hist_len int, last_viewed timestamp"
 )
-_SECONDS_PER_DAY = 86_400
 
 
 def land_by_day(views: DataFrame, path: str) -> DataStreamWriter:
     """Append views to a folder per UTC date. The file sink's log makes each row visible exactly once."""
-    utc_date = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / _SECONDS_PER_DAY).cast("int"))
-    dated = views.withColumn("view_date", utc_date)
+    dated = views.withColumn("view_date", utc_date("event_time"))
     return dated.writeStream.format("parquet").partitionBy("view_date").option("path", path)
 
 

@@ -1,16 +1,19 @@
 """Training a click model on pointwise rows with Spark ML.
 
 It is a logistic regression on how a candidate's pieces match the history, and on hashed tokens.
-Hashing fixes the model's size whatever the vocabularies, and gives unseen tokens a place.
+Hashing fixes the model's size whatever the vocabularies, and gives unseen tokens a place. The matches
+have weights of their own, which no token can share.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.config import DEFAULT_DATASET
@@ -19,10 +22,10 @@ from viewtrail.functions.keys import ITEM_PIECES
 from viewtrail.functions.losses import clip_probability
 from viewtrail.operators.examples import pointwise_rows
 from viewtrail.schemas import USER_FIELDS
-from viewtrail.storage import checkpoint
+from viewtrail.storage import checkpoint, is_complete
 
 LABEL = "y"
-_ROW_KEY = ("example_id", "label_no")
+HASH_BITS = 16
 
 
 def _predictors() -> dict[str, Column]:
@@ -31,38 +34,56 @@ def _predictors() -> dict[str, Column]:
     for piece in ITEM_PIECES:
         token, history, length = F.col(piece), F.col(f"hist_{piece}"), F.col("seq_length")
         predictors[piece] = token
-        predictors[f"{piece}_share"] = F.sqrt(occurrences(history, token) / length)
+        predictors[f"{piece}_share"] = F.sqrt(occurrences(history, token) / F.greatest(length, F.lit(1)))
         predictors[f"{piece}_recency"] = F.zeroifnull(F.try_divide(F.lit(1), F.sqrt(F.array_position(history, token))))
     for name in USER_FIELDS:
         predictors[f"{name}_taste"] = F.concat_ws("_", "first_class_id", name)
     return predictors
 
 
-def _click_rows(examples: DataFrame) -> DataFrame:
+def _click_rows(examples: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     newest_first = examples.withColumn("hist_ids", F.reverse(F.slice("hist_ids", 1, F.col("hist_len"))))
     predictors = [value.alias(name) for name, value in _predictors().items()]
-    return pointwise_rows(newest_first).select(*_ROW_KEY, LABEL, *predictors)
+    return pointwise_rows(newest_first, keep).select(*keep, "label_no", LABEL, *predictors)
 
 
 def fit_click_model(
-    examples: DataFrame, hash_bits: int = 16, penalty: float = 1e-3, iterations: int = 30
+    examples: DataFrame, hash_bits: int = HASH_BITS, penalty: float = 1e-3, iterations: int = 30
 ) -> PipelineModel | None:
-    """Learn from one row per valid example and label; without any, there is no model."""
-    rows = _click_rows(examples)
-    predictors = rows.drop(*_ROW_KEY, LABEL).columns
-    hasher = FeatureHasher(inputCols=predictors, outputCol="features", numFeatures=1 << hash_bits)
-    hashed = checkpoint(hasher.transform(rows).select(LABEL, "features"))
-    if hashed.isEmpty():
+    """Learn from one row per valid example and label; without any, there is no model.
+
+    Tokens share 2 ** `hash_bits` weights, which should be a few times the number of products and active users.
+    """
+    rows = _click_rows(examples).drop("label_no")
+    tokens = [name for name, kind in rows.dtypes if kind == "string"]
+    stages = [
+        FeatureHasher(inputCols=tokens, outputCol="tokens", numFeatures=1 << hash_bits),
+        VectorAssembler(inputCols=[*rows.drop(LABEL, *tokens).columns, "tokens"], outputCol="features"),
+    ]
+    # The assembler names every weight in the column's metadata, which would travel with each task.
+    features = F.col("features").alias("features", metadata={"unnamed": True})
+    encoded = checkpoint(PipelineModel(stages).transform(rows).select(LABEL, features))
+    if encoded.isEmpty():
         return None
     regression = LogisticRegression(
         labelCol=LABEL, regParam=penalty, standardization=False, maxIter=iterations, tol=1e-4
     )
-    return PipelineModel([hasher, regression.fit(hashed)])
+    return PipelineModel([*stages, regression.fit(encoded)])
+
+
+def load_click_model(spark: SparkSession, path: str) -> PipelineModel:
+    if not is_complete(spark, f"{path}/metadata"):
+        raise FileNotFoundError(f"There is no click model in {path}")
+    return PipelineModel.load(path)
 
 
-def predict_clicks(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
-    """Per valid example and label, `y` and the click `prob`, within (0, 1); without a model, the base rate."""
+def predict_clicks(
+    model: PipelineModel | None, examples: DataFrame, keep: Sequence[str] = ("example_id",)
+) -> DataFrame:
+    """Per example and label, `y` and the click `prob`, within (0, 1); without a model, the base rate."""
     if model is None:
-        return pointwise_rows(examples).select(*_ROW_KEY, LABEL, F.lit(1 / DEFAULT_DATASET.labels).alias("prob"))
+        return pointwise_rows(examples, keep).select(
+            *keep, "label_no", LABEL, F.lit(1 / DEFAULT_DATASET.labels).alias("prob")
+        )
     prob = clip_probability(vector_to_array(F.col("probability"))[1])
-    return model.transform(_click_rows(examples)).select(*_ROW_KEY, LABEL, prob.alias("prob"))
+    return model.transform(_click_rows(examples, keep)).select(*keep, "label_no", LABEL, prob.alias("prob"))
