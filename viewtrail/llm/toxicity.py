@@ -10,7 +10,7 @@ learning", 2002.)
 from __future__ import annotations
 
 import math
-import random
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.llm.batches import annotate, lists_by_owner
+from viewtrail.llm.corpus import text_or_empty
 from viewtrail.llm.scratch import Scratch
 from viewtrail.llm.sentences import Sentences
 from viewtrail.llm.string_kernel import SLOTS, Landmarks, SubsequenceKernel, fit_svm
@@ -34,6 +35,8 @@ _LONGEST_TRAINING_WORD = 64
 _CUE_ODDS, _CUE_EVIDENCE = 8, 6
 _SENTENCES_AT_ONCE = 8192
 _DISGUISE_EVERY = 3
+# With few labels, the calibration stays near the machine's own decision: this slope on the worst margin alone.
+_MARGIN_SLOPE = 4
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ class ToxicityModel:
         """Per text: its worst sentence's margin, the logarithms of its suspect and of all its sentences, and a one."""
         sentences = Sentences.of(texts)
         margins, worst = self.margins(sentences), np.full(len(texts), -2.0)
-        np.maximum.at(worst, sentences.owners, np.minimum(margins, 2))
+        np.maximum.at(worst, sentences.owners, margins)
         suspect = np.bincount(sentences.owners, np.clip(margins + 0.5, 0, 1), len(texts))
         count = np.bincount(sentences.owners, minlength=len(texts))
         return np.column_stack([worst, np.log1p(suspect), np.log1p(count), np.ones(len(texts))])
@@ -114,7 +117,7 @@ def train_toxicity_model(
         model = _fit_machine(model, cues["word"].to_pylist(), sorted(toxic), sorted(clean), settings)
         rate = model.margins
     else:
-        model = _calibrated(model, sample, population)
+        model = _calibrated(model, sample, population, set(cues["word"].to_pylist()))
     scratch.discard(sample)
     return model
 
@@ -198,13 +201,13 @@ def _fit_machine(
 
 def _disguised(texts: list[str], cues: set[str]) -> list[str]:
     """Copies with a character inserted into each cue word, which teach the machine how far an insult may stray."""
-    draw = random.Random(0)
 
-    def disguise(word: str) -> str:
-        at = draw.randint(1, len(word))
-        return f"{word[:at]}*{word[at:]}" if word in cues else word
+    def disguise(text: str) -> str:
+        seed, words = zlib.crc32(text.encode()), text.split(" ")
+        cuts = [(word, 1 + seed % len(word) if word in cues else 0) for word in words]
+        return " ".join(f"{word[:at]}0{word[at:]}" if at else word for word, at in cuts)
 
-    return [" ".join(map(disguise, text.split(" "))) for text in texts]
+    return list(map(disguise, texts))
 
 
 def _landmark_words(model: ToxicityModel, cues: list[str], toxic: list[str], clean: list[str], count: int) -> pa.Array:
@@ -219,19 +222,28 @@ def _landmark_words(model: ToxicityModel, cues: list[str], toxic: list[str], cle
     return pa.array(list(dict.fromkeys(words))[:count])
 
 
-def _calibrated(model: ToxicityModel, sample: DataFrame, population: dict[bool, int]) -> ToxicityModel:
-    """Fit the calibration by ridge logistic regression, with the labels weighted back to their true shares."""
+def _calibrated(model: ToxicityModel, sample: DataFrame, population: dict[bool, int], cues: set[str]) -> ToxicityModel:
+    """Fit the calibration by ridge logistic regression, with the labels weighted back to their true shares.
+
+    Some toxic documents are disguised, or the threshold would settle just under the margin of a plain insult.
+    """
+
+    def weigh(part: pa.RecordBatch) -> np.ndarray:
+        disguised = pa.array(_disguised(part["text"].filter(part["disguise"]).to_pylist(), cues), part["text"].type)
+        return model.evidence(pc.replace_with_mask(part["text"], part["disguise"], disguised)).T
+
     results = "worst double, suspect double, sentences double, one double"
-    scored = annotate(sample, lambda part: model.evidence(part["text"]).T, results, text=F.col("text"))
+    disguise = F.col("toxic") & (F.xxhash64("text") % _DISGUISE_EVERY == 0)
+    scored = annotate(sample, weigh, results, text=text_or_empty(), disguise=disguise)
     rows = np.array(sorted(scored.drop("text").collect()), float)
     toxic, evidence = rows[:, 0], rows[:, 1:]
     share = population[True] / sum(population.values())
     weights = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
-    calibration = np.zeros(evidence.shape[1])
+    calibration, expected = np.zeros(evidence.shape[1]), np.array([_MARGIN_SLOPE, 0, 0, 0])
     for _ in range(50):
         predicted = _sigmoid(evidence @ calibration)
         curvature = (evidence.T * weights * predicted * (1 - predicted)) @ evidence + np.eye(len(calibration))
-        calibration += np.linalg.solve(curvature, evidence.T @ (weights * (toxic - predicted)) - calibration)
+        calibration += np.linalg.solve(curvature, evidence.T @ (weights * (toxic - predicted)) + expected - calibration)
     return replace(model, calibration=calibration)
 
 
