@@ -22,16 +22,18 @@ from viewtrail.llm.batches import annotate
 from viewtrail.llm.html_tree import BLOCKS, Page, parse
 
 # Elements, accessibility roles and words in class or id names that mark what surrounds an article.
-_CLUTTER_TAGS = frozenset("aside button canvas dialog footer form menu nav object select svg template video".split())
+_CLUTTER_TAGS = frozenset("aside button canvas dialog footer menu nav object select svg template video".split())
 _CLUTTER_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _CLUTTER_NAMES = frozenset(
     """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies copyright disclaimer footer masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe widget""".split()
+    cookies copyright disclaimer footer form masthead menu modal nav navbar navigation newsletter notice pagination
+    popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe widget""".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are a piece of an article, never the whole of it.
 _PASSAGES = _HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+# Unlabelled comments must be this many times denser than the text under the headline to be taken for the article.
+_HEADLINE_WEIGHT = 4
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -83,23 +85,22 @@ def _labelled_clutter(page: Page) -> list[bool]:
     in_article = _inherited(page, (tag in ("article", "main") for tag in page.tags))
     headlines = _subtree_totals(page, (tag in ("h1", "main") for tag in page.tags))
     paragraphs = _subtree_totals(page, (tag == "p" for tag in page.tags))
+    links = _subtree_totals(page, (tag == "a" for tag in page.tags))
 
     def is_labelled(element: int) -> bool:
         tag, attributes = page.tags[element], page.attributes[element]
         if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", "")):
             return True
-        # A wrapper such as <form> or <div class="with-sidebar"> may hold the whole page.
-        if headlines[element] and 2 * paragraphs[element] > max(paragraphs[0], 2):
+        if tag in _CLUTTER_TAGS or attributes.get("role") in _CLUTTER_ROLES:
+            # One that was never closed holds the rest of the page.
+            return not (headlines[element] and 2 * paragraphs[element] > paragraphs[0])
+        # A wrapper such as <form> or <div class="with-sidebar"> may hold the article.
+        if headlines[element] and paragraphs[element]:
             return False
-        names = {
-            word.lower() for word in _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
-        }
-        return (
-            tag in _CLUTTER_TAGS
-            or attributes.get("role") in _CLUTTER_ROLES
-            or not names.isdisjoint(_CLUTTER_NAMES)
-            or ("header" in (tag, *names) and not in_article[element])
-        )
+        labels = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+        names = {tag, *(word.lower() for word in _NAME_WORD.findall(labels))}
+        heads_article = in_article[element] or (headlines[element] and not links[element])
+        return not names.isdisjoint(_CLUTTER_NAMES) or ("header" in names and not heads_article)
 
     return _inherited(page, map(is_labelled, range(len(page.tags))))
 
@@ -147,11 +148,23 @@ def composite_density(chars: int, tags: int, link_chars: int, links: int, page_l
     return chars / tags * math.log(max(chars / max(link_chars, 1) * tags / max(links, 1), 1), base)
 
 
+def _under_headline(page: Page, measured: Densities) -> list[bool]:
+    """Which elements hold the first paragraph after a top-level heading."""
+    headed, is_due = [False] * len(page.tags), False
+    for element, tag in enumerate(page.tags):
+        if measured.chars[element] > measured.link_chars[element] and tag in ("h1", "p"):
+            headed[page.parents[element]] |= is_due and tag == "p"
+            is_due = tag == "h1"
+    return headed
+
+
 def _select_content(page: Page, is_clutter: list[bool], measured: Densities) -> list[bool]:
     """Which elements belong to the subtree with the largest density sum, or to a further part of the same article."""
     tags, density = page.tags, measured.density
     in_passage = _inherited(page, (tag in _PASSAGES for tag in tags))
-    path = page.path(max(range(len(tags)), key=measured.density_sum.__getitem__))
+    headed = _under_headline(page, measured)
+    sums = [total * (_HEADLINE_WEIGHT if near else 1) for total, near in zip(measured.density_sum, headed)]
+    path = page.path(sums.index(max(sums)))
     containers = [element for element in path if element == 0 or (tags[element] in BLOCKS and not in_passage[element])]
     root = next((element for element in path if tags[element] == "article"), containers[0])
     threshold = min(density[element] for element in path)
