@@ -26,8 +26,9 @@ def _as_documents(rows: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train on the labels of these documents that are not held out, and drop the documents that the model rejects."""
-    model = train_toxicity_model(docs, read_corpus(spark, sf_dir, "labels").where(~is_held_out()))
+    """Train on the labelled documents of the corpus that are not held out, and drop those that the model rejects."""
+    labels = read_corpus(spark, sf_dir, "labels").where(~is_held_out())
+    model = train_toxicity_model(read_corpus(spark, sf_dir, "documents"), labels)
     return _as_documents(score_toxicity(docs, model).where(F.col("score") < TOXIC_FROM))
 
 
