@@ -90,7 +90,8 @@ class Encoder:
         return pc.binary_join(by_text, b"")
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        """The fast variant leaves out offsets, and a batch of one stays on the task's own core."""
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         found = list(map(self._known.get, words))
