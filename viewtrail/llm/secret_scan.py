@@ -112,7 +112,9 @@ class BlobLedger:
             .where(F.size("rule_versions") > 0)
         )
         if not unseen.isEmpty():
-            work = _one_copy_each(blobs, unseen)
+            wanted = blobs if self.entries().isEmpty() else _prefiltered(blobs, unseen)
+            # Copies are dropped before the shuffle, so a common file makes no hot key.
+            work = wanted.dropDuplicates(["blob"]).join(unseen, "blob")
             rules = self._rules
             scanned = annotate(
                 work, lambda part: [_run_rules(rules, part)], _FINDINGS, text=work.text, due=work.rule_versions
@@ -138,15 +140,10 @@ class BlobLedger:
         return found.groupBy("blob").agg(F.transform(in_order, named).alias("secrets"))
 
 
-def _one_copy_each(blobs: DataFrame, unseen: DataFrame) -> DataFrame:
-    """The unseen blobs with their text. Copies are dropped before the shuffle, so a common file makes no hot key.
-
-    If their addresses measure small enough to broadcast, as in most later runs, no other text is shuffled at all.
-    """
+def _prefiltered(blobs: DataFrame, unseen: DataFrame) -> DataFrame:
+    """If the unseen addresses measure small enough to broadcast, as in most later runs, no other text is shuffled."""
     addresses = measure(unseen.select("blob"))
-    if addresses.fits_broadcast:
-        blobs = blobs.join(F.broadcast(addresses.frame), "blob", "left_semi")
-    return blobs.dropDuplicates(["blob"]).join(unseen, "blob")
+    return blobs.join(F.broadcast(addresses.frame), "blob", "left_semi") if addresses.fits_broadcast else blobs
 
 
 def _run_rules(rules: Sequence[Rule], part: pa.RecordBatch) -> list[list[tuple[str, int, int]]]:
