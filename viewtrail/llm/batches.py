@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -17,6 +20,19 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 2 << 20
 
 
+@dataclass(frozen=True)
+class _WithItsCode:
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with its class, which a plain broadcast expects to be installed on executors."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def bounded_runs(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into consecutive runs that weigh at most `limit` plus their first element."""
     cuts = np.flatnonzero(np.diff(np.cumsum(weights) // limit)) + 1

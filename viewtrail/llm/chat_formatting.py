@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.llm.batches import annotate, expand, lists_by_owner
+from viewtrail.llm.batches import annotate, expand, lists_by_owner, share
 from viewtrail.llm.corpus import text_or_empty
 from viewtrail.llm.scratch import Scratch
 from viewtrail.llm.tokenization import TOKEN, Encoder
@@ -107,7 +107,7 @@ def _loss_spans(framed: Column) -> Column:
 
 def with_token_masks(examples: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Add `input_ids` and `loss_mask` to rendered examples. Spans are encoded apart, so no token is half trained."""
-    encoder = examples.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
+    encoder = share(examples.sparkSession, Encoder(vocabulary))
 
     def encode(part: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
         segments = [

@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.llm.batches import annotate, covered, expand, lists_by_owner, offsets_of
+from viewtrail.llm.batches import annotate, covered, expand, lists_by_owner, offsets_of, share
 from viewtrail.llm.corpus import content_address, join_summary, spare_names
 from viewtrail.llm.scratch import Scratch
 from viewtrail.llm.words import SPACE, alphabet, single_spaced, text_bytes
@@ -113,7 +113,7 @@ def find_benchmark_overlap(
 
     def broadcast_block(number: int) -> Broadcast:
         own = parts.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == number)
-        return spark.sparkContext.broadcast(_Windows(own.select("item", "text").collect(), window))
+        return share(spark, _Windows(own.select("item", "text").collect(), window))
 
     found = _search(docs, broadcast_block(0))
     if blocks > 1:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtrail.llm.batches import annotate, expand, lists_by_owner, offsets_of
+from viewtrail.llm.batches import annotate, expand, lists_by_owner, offsets_of, share
 from viewtrail.llm.best_fit import Placement, best_fit_decreasing
 from viewtrail.llm.corpus import integer_table, shuffle_partitions
 from viewtrail.llm.scratch import Scratch
@@ -33,7 +33,7 @@ def cut_into_pieces(docs: DataFrame, window: int = 1024, vocabulary: str | None
     text is one piece holding `end_id`. Every row is a document of its own, whether repeated or without an id.
     Other columns are ignored, and no rows give none.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
+    encoder = share(docs.sparkSession, Encoder(vocabulary))
     ending = np.array([end_id], TOKEN).tobytes()
 
     def cut(part: pa.RecordBatch) -> list[pa.Array]:

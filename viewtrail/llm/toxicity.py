@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.llm.batches import annotate, lists_by_owner
+from viewtrail.llm.batches import annotate, lists_by_owner, share
 from viewtrail.llm.corpus import text_or_empty
 from viewtrail.llm.scratch import Scratch
 from viewtrail.llm.sentences import Sentences
@@ -85,7 +85,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Nothing but the text enters a score; null is empty, and both score as a text without a sentence. Each row is
     handled alone and without a shuffle: repeated rows stay, no rows give none, and other columns pass through.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     return annotate(
         docs, lambda part: [shared.value.probabilities(part["text"])], "score double", _SLICE_BYTES, text=F.col("text")
     )
