@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from functools import cached_property
-from itertools import chain, islice, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,12 +15,12 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from viewtrail.llm.batches import offsets_of
-from viewtrail.llm.words import SPACE, text_bytes
+from viewtrail.llm.words import SPACE, slice_hashes, text_bytes
 
 # Ids travel as binary: little-endian unsigned 32-bit numbers, one after the other.
 TOKEN = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-_CACHED_WORDS = 500_000
+_CACHE_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
 
 
@@ -30,31 +31,86 @@ def vocabulary_path(path: str | None = None) -> str:
 
 def binary_slices(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The consecutive slices of a byte buffer between `offsets`, without a copy."""
-    return pa.Array.from_buffers(
-        pa.binary(), len(offsets) - 1, [None, pa.py_buffer(np.int32(offsets)), pa.py_buffer(data)]
-    )
+    buffers = [None, pa.py_buffer(np.int32(offsets)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+class WordCache:
+    """The ids of the words met so far, within `limit` bytes however long the words are.
+
+    A word is found by its hash and confirmed by its text. Frequent words turn up early, so a full cache stays as it is.
+    """
+
+    def __init__(self, limit: int) -> None:
+        self._limit = limit
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+        # Ascending hashes with the rows of their words. The empty word has the largest, so every search ends on a row.
+        self._hashes, self._rows = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in (self._words, self._ids, self._hashes, self._rows))
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words. `encode` is given those that the cache lacks."""
+        data, bounds = text_bytes(words, after="")
+        hashes = slice_hashes(data, bounds[:-1], bounds[1:])
+        rows = self._find(hashes)
+        is_new = pc.not_equal(self._words.take(rows), words)
+        new_words = words.filter(is_new)
+        new_ids = encode(new_words)
+        ids = pc.replace_with_mask(self._ids.take(rows), is_new, new_ids)
+        self._add(hashes[np.asarray(is_new)], new_words, new_ids)
+        return ids
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """The row that has each hash, or 0. Searching in ascending order reads the memory in order too."""
+        order, rows = np.argsort(hashes), np.empty(len(hashes), np.int32)
+        places = np.searchsorted(self._hashes, hashes[order])
+        rows[order] = np.where(self._hashes[places] == hashes[order], self._rows[places], 0)
+        return rows
+
+    def _add(self, hashes: np.ndarray, words: pa.Array, ids: pa.Array) -> None:
+        order = np.argsort(hashes).astype(np.int32)
+        if len(words) and self.nbytes + sum(part.nbytes for part in (words, ids, hashes, order)) <= self._limit:
+            places = np.searchsorted(self._hashes, hashes[order])
+            self._hashes = np.insert(self._hashes, places, hashes[order])
+            self._rows = np.insert(self._rows, places, len(self._words) + order)
+            self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, ids])
 
 
 class Encoder:
     """Gives the ids of a `tokenizers` file without added special tokens. It is read here and sent to tasks as text.
 
-    Byte-level BPE never merges across a space that precedes a word, so the text between two such spaces can be
-    encoded alone and remembered. Other kinds of tokenizer encode every text whole.
+    Byte-level BPE never merges across the white space that precedes a word, nor a letter with the punctuation after
+    it. So the text between two such places can be encoded alone and remembered, in up to `cache_bytes` per process.
+    Other kinds of tokenizer encode every text whole.
     """
 
-    def __init__(self, path: str | None = None) -> None:
+    def __init__(self, path: str | None = None, cache_bytes: int = _CACHE_BYTES) -> None:
         self._definition = Path(vocabulary_path(path)).read_text("utf-8")
+        self._cache = WordCache(cache_bytes)
         settings = json.loads(self._definition)
-        splitter = settings["pre_tokenizer"] or {}
-        self._by_word = (
-            settings["normalizer"] is None
-            and (
-                splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")
-            ) == ("ByteLevel", False, True)
-            and all(token["content"].isascii() and " " not in token["content"] for token in settings["added_tokens"])
-            and not any(token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
-        )
-        self._known: dict[bytes, bytes] = {}
+        self._special_leads = {token["content"].encode()[0] for token in settings["added_tokens"]}
+        splitter = [(settings["pre_tokenizer"] or {}).get(name) for name in ("type", "add_prefix_space", "use_regex")]
+        is_byte_level = settings["normalizer"] is None and splitter == ["ByteLevel", False, True]
+        self._by_word = is_byte_level and all(map(self._lies_in_one_word, settings["added_tokens"]))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each whole text, as binary. Null is empty."""
+        if not self._by_word:
+            whole = [np.array(self._ids(text or ""), TOKEN).tobytes() for text in texts.to_pylist()]
+            return pa.array(whole, pa.binary())
+        data, text_starts = text_bytes(texts, after="")
+        is_cut = self._word_bounds(data)
+        # The last byte of a text was judged by the first of the next.
+        is_cut[text_starts - 1] = False
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pc.dictionary_encode(binary_slices(data, cuts).view(pa.string()))
+        ids = self._cache.ids_of(words.dictionary, self._encode_words)
+        by_text = pa.ListArray.from_arrays(np.int32(np.searchsorted(cuts, text_starts)), ids.take(words.indices))
+        return pc.binary_join(by_text, b"")
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -71,45 +127,36 @@ class Encoder:
         sizes[list(vocabulary.values())] = list(map(len, vocabulary))
         return sizes
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each whole text, as binary. Null is empty."""
-        if not self._by_word:
-            return pa.array(
-                [np.array(self._ids(text or ""), TOKEN).tobytes() for text in texts.to_pylist()], pa.binary()
-            )
-        data, text_starts = text_bytes(texts, after="")
+    def _word_bounds(self, data: np.ndarray) -> np.ndarray:
+        """For each byte and for the end: whether a text may be cut before it without changing any id."""
+        before, after = data[:-1], data[1:]
         # Bytes that cannot begin white space: ASCII above the space, and lead bytes other than C2, E1, E2 and E3.
-        solid = (data > SPACE) & (data != 0xC2) & ((data < 0xE1) | (data > 0xE3))
+        is_solid = (after > SPACE) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
+        # White space before a special token is split as at the end of a text.
+        for lead in self._special_leads:
+            is_solid &= after != lead
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: max(len(data) - 1, 0)] = (data[:-1] == SPACE) & solid[1:]
-        is_cut[text_starts] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pc.dictionary_encode(binary_slices(data, cuts))
-        ids = pa.array(self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        by_text = pa.ListArray.from_arrays(np.int32(np.searchsorted(cuts, text_starts)), ids.take(words.indices))
-        return pc.binary_join(by_text, b"")
+        is_cut[: len(before)] = ((before == SPACE) | (before == ord("\n"))) & is_solid
+        is_cut[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & (after >= ord("!")) & (after <= ord("?"))
+        return is_cut
+
+    def _lies_in_one_word(self, token: dict) -> bool:
+        """Whether a special token is never cut, and is recognised whatever stands around it."""
+        content = token["content"]
+        is_cut = self._word_bounds(np.frombuffer(f"{content}a".encode(), np.uint8))[1 : len(content)]
+        return content.isascii() and not (is_cut.any() or token["lstrip"] or token["rstrip"] or token["single_word"])
 
     def _ids(self, text: str) -> list[int]:
         """The fast variant leaves out offsets, and a batch of one stays on the task's own core."""
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        unknown = [word for word, ids in zip(words, found) if ids is None]
-        new = dict(zip(unknown, self._encode_unknown(unknown)))
-        # Frequent words turn up early, so a full cache simply stays as it is.
-        self._known.update(islice(new.items(), max(_CACHED_WORDS - len(self._known), 0)))
-        return [ids or new[word] for word, ids in zip(words, found)]
-
-    def _encode_unknown(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words per call, and part their ids again by the bytes that they stand for."""
-        texts = [word.decode() for word in words]
-        # The start of a text may lack the leading space that would part it from the word before.
-        calls = [
-            at for at, text in enumerate(texts) if at % _WORDS_PER_CALL == 0 or text[0] != " " or not text[1:2].strip()
-        ]
-        encoded = (self._ids("".join(texts[start:end])) for start, end in pairwise([*calls, len(texts)]))
+        data, bounds = text_bytes(words, after="")
+        # A word that might merge with the one before it begins a new call.
+        begins_call = ~self._word_bounds(data)[bounds[:-1]] | (np.diff(bounds) == 1)
+        begins_call[::_WORDS_PER_CALL] = True
+        calls = pairwise([*bounds[:-1][begins_call].tolist(), len(data)])
+        encoded = (self._ids(data[start:end].tobytes().decode()) for start, end in calls)
         ids = np.fromiter(chain.from_iterable(encoded), TOKEN)
-        word_starts = offsets_of(np.fromiter(map(len, words), np.int64))
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), word_starts) * TOKEN.itemsize
-        return binary_slices(ids, bounds).to_numpy(zero_copy_only=False).tolist()
+        return binary_slices(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds) * TOKEN.itemsize)

@@ -58,6 +58,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each `data[start:end]`, over all of its bytes."""
+    reader, lengths = ByteReader(data), ends - starts
+    hashes = mix(reader.read(starts, lengths) + lengths.astype(np.uint64) * _STEP)
+    long = np.flatnonzero(lengths > 8)
+    owners, chunks = expand(np.ones(len(long), np.int64), (lengths[long] - 1) // 8)
+    slices = long[owners]
+    later = reader.read(starts[slices] + 8 * chunks, lengths[slices] - 8 * chunks)
+    np.add.at(hashes, slices, mix(mix(later) + chunks.astype(np.uint64) * _STEP))
+    return mix(hashes)
+
+
 @dataclass(frozen=True)
 class Words:
     """Word `i` is `data[starts[i]:ends[i]]`. Text `t` begins at byte `text_starts[t]` and word `firsts[t]`."""
@@ -83,14 +95,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A hash of every word, over all of its bytes."""
-        reader, lengths = ByteReader(self.data), self.ends - self.starts
-        hashes = mix(reader.read(self.starts, lengths) + lengths.astype(np.uint64) * _STEP)
-        long = np.flatnonzero(lengths > 8)
-        owners, chunks = expand(np.ones(len(long), np.int64), (lengths[long] - 1) // 8)
-        words = long[owners]
-        later = reader.read(self.starts[words] + 8 * chunks, lengths[words] - 8 * chunks)
-        np.add.at(hashes, words, mix(mix(later) + chunks.astype(np.uint64) * _STEP))
-        return mix(hashes)
+        return slice_hashes(self.data, self.starts, self.ends)
 
 
 def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
