@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ _CLUTTER_NAMES = frozenset(
     cookies copyright disclaimer footer form masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe widget""".split()
 )
+# What follows one of these in a name, as in "has-comments" or "no-sidebar", is not what the element is.
+_QUALIFIERS = frozenset("has no with without".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are a piece of an article, never the whole of it.
 _PASSAGES = _HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
@@ -80,10 +83,17 @@ def _subtree_totals(page: Page, values: Iterable[int]) -> list[int]:
     return totals
 
 
+def _name_words(attributes: dict[str, str]) -> Iterator[str]:
+    """The words by which an element's classes and id say what it is."""
+    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
+        yield from takewhile(lambda word: word not in _QUALIFIERS, map(str.lower, _NAME_WORD.findall(name)))
+
+
 def _labelled_clutter(page: Page) -> list[bool]:
     """Which elements lie in something that is hidden, or that the page calls a menu, advert, comment or the like."""
     in_article = _inherited(page, (tag in ("article", "main") for tag in page.tags))
     headlines = _subtree_totals(page, (tag in ("h1", "main") for tag in page.tags))
+    headings = _subtree_totals(page, (tag in _HEADINGS for tag in page.tags))
     paragraphs = _subtree_totals(page, (tag == "p" for tag in page.tags))
     links = _subtree_totals(page, (tag == "a" for tag in page.tags))
 
@@ -94,11 +104,11 @@ def _labelled_clutter(page: Page) -> list[bool]:
         if tag in _CLUTTER_TAGS or attributes.get("role") in _CLUTTER_ROLES:
             # One that was never closed holds the rest of the page.
             return not (headlines[element] and 2 * paragraphs[element] > paragraphs[0])
-        # A wrapper such as <form> or <div class="with-sidebar"> may hold the article.
-        if headlines[element] and paragraphs[element]:
+        # A wrapper such as <form> or <div class="sidebar-layout"> may hold the article.
+        holds_all = 0 < headings[element] == headings[0] and 1 < paragraphs[element] == paragraphs[0]
+        if (headlines[element] and paragraphs[element]) or (tag == "form" and holds_all):
             return False
-        labels = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-        names = {tag, *(word.lower() for word in _NAME_WORD.findall(labels))}
+        names = {tag, *_name_words(attributes)}
         heads_article = in_article[element] or (headlines[element] and not links[element])
         return not names.isdisjoint(_CLUTTER_NAMES) or ("header" in names and not heads_article)
 
@@ -175,16 +185,14 @@ def _select_content(page: Page, is_clutter: list[bool], measured: Densities) ->
             return False
         if tags[element] == "h1":
             return element < root
-        alike = (tags[element], page.attributes[element].get("class")) == (
-            tags[root], page.attributes[root].get("class")
-        )
+        same_class = page.attributes[element].get("class") == page.attributes[root].get("class")
+        alike = same_class and tags[element] == tags[root]
         return alike and density[element] >= threshold and (tags[root] != "div" or "class" in page.attributes[root])
 
     def is_link_list(element: int) -> bool:
         mostly_links = 2 * measured.link_chars[element] > measured.chars[element]
-        return mostly_links and density[
-            element
-        ] < threshold and tags[element] in BLOCKS and tags[element] not in _HEADINGS
+        is_plain_block = tags[element] in BLOCKS and tags[element] not in _HEADINGS
+        return mostly_links and is_plain_block and density[element] < threshold
 
     chosen = _inherited(page, (element == root or is_further_part(element) for element in range(len(tags))))
     dropped = _inherited(page, map(is_link_list, range(len(tags))))
