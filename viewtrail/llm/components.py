@@ -36,9 +36,8 @@ def _is_settled(stars: DataFrame) -> bool:
     roles = stars.select("node", F.lit(1).alias("labels"), F.lit(0).alias("leads")).union(
         stars.select("label", F.lit(0), F.lit(1))
     )
-    return roles.groupBy("node").agg(
-        (F.sum("labels") + F.max("leads")).alias("ties")
-    ).where(F.col("ties") > 1).count() == 0
+    ties = roles.groupBy("node").agg((F.sum("labels") + F.max("leads")).alias("ties"))
+    return ties.where(F.col("ties") > 1).count() == 0
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

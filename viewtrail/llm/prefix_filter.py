@@ -55,9 +55,8 @@ def _bitmaps_agree(one: Column, other: Column, threshold: Fraction) -> Column:
     """Whether the sets can overlap enough, given that they differ in at least as many tokens as bits."""
     p, q = threshold.numerator, threshold.denominator
     differing = sum(F.bit_count(one["bitmap"][n].bitwiseXOR(other["bitmap"][n])) for n in range(BITMAP_WORDS))
-    return (p + q) * (one["shared"] + other["shared"] - differing).cast("bigint") >= 2 * p * (
-        one["size"] + other["size"]
-    )
+    twice_common = (one["shared"] + other["shared"] - differing).cast("bigint")
+    return (p + q) * twice_common >= 2 * p * (one["size"] + other["size"])
 
 
 def _distinct_pairs(joined: DataFrame) -> DataFrame:

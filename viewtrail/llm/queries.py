@@ -49,9 +49,8 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None =
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda one: one["kind"].isin(*kinds))
 
-    ledger, base_kinds = BlobLedger(spark, output_folder(spark, ledger_dir, "secret-ledger")), [
-        rule.kind for rule in BASE_RULES
-    ]
+    ledger = BlobLedger(spark, output_folder(spark, ledger_dir, "secret-ledger"))
+    base_kinds = [rule.kind for rule in BASE_RULES]
     return ledger.scan(read_corpus(spark, data_dir, "documents")).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds],
@@ -87,14 +86,19 @@ def packed_pieces(spark: SparkSession, data_dir: str, vocabulary: str | None = N
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Each document's shard and slot, with near equal bytes in every shard."""
     described = read_corpus(spark, data_dir, "documents").select(
-        "doc_id", document_size().alias("size"), F.crc32(text_or_empty()).alias("text_crc32"), document_key().alias(
-            "key"
-        )
+        "doc_id",
+        document_size().alias("size"),
+        F.crc32(text_or_empty()).alias("text_crc32"),
+        document_key().alias("key"),
     )
     return assign_shards(described, shards, F.col("key"), F.col("size")).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias(
-            "grown_shard"
-        )
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

@@ -116,9 +116,8 @@ def assign_shards(
     placed = rows.withColumn(order, key).withColumn(cell, count_at_most([one.low for one in cells], F.col(order)) - 1)
     place = F.row_number().over(Window.partitionBy(cell).orderBy(order, "doc_id")) - 1
     shard = F.get(integer_table(cell_shards), F.col(cell)).cast("int")
-    return placed.withColumns(
-        {"shard": shard, "slot": F.get(integer_table(first_slots), F.col(cell)) + place}
-    ).drop(order, cell)
+    slot = F.get(integer_table(first_slots), F.col(cell)) + place
+    return placed.withColumns({"shard": shard, "slot": slot}).drop(order, cell)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

@@ -48,9 +48,9 @@ class SubsequenceKernel:
         owners, places = expand(np.zeros_like(sizes), sizes)
         spans = range(self.length, self.length + self.max_gaps + 1)
         squares = sum(
-            np.maximum(sizes - span + 1, 0) * math.comb(span - 2, self.length - 2) * self.decay ** (
-                2 * (span - self.length)
-            )
+            np.maximum(sizes - span + 1, 0)
+            * math.comb(span - 2, self.length - 2)
+            * self.decay ** (2 * (span - self.length))
             for span in spans
         )
         scales, room, count = np.float32(np.maximum(squares, 1) ** -0.5)[owners], sizes[owners] - places, len(owners)
