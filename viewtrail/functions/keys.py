@@ -13,6 +13,7 @@ MISSING_PIECE = "None"
 # The features that a key's pieces belong to, in order.
 ITEM_PIECES = ("product_id", "first_class_id", "second_class_id", "third_class_id", "brand_id")
 STORE_PIECES = ("product_id", "store_id", "first_class_id", "second_class_id", "third_class_id", "brand_id")
+_KEY_PIECES = {"item_id": ITEM_PIECES, "store_item_id": STORE_PIECES}
 
 CATALOG_COLUMN_OF = {
     "product_id": "product_id",
@@ -29,6 +30,11 @@ def padding_key(pieces: int = len(ITEM_PIECES)) -> str:
     return SEPARATOR.join("0" * pieces)
 
 
+def padding_of(feature: str) -> str:
+    """The text of a feature's padding: a key of zeros if its tokens are composite, and otherwise one zero."""
+    return padding_key(len(_KEY_PIECES.get(feature, [feature])))
+
+
 def composite_key(*columns: str) -> Column:
     """Join columns into a key. Null and empty values are spelt out, so that pieces keep their places."""
     values = [F.col(name).cast("string") for name in columns]
@@ -68,7 +74,8 @@ def product_number(key: Column | str) -> Column:
     return F.when(piece.rlike(r"\A[0-9]{1,18}\z"), piece.cast("bigint"))
 
 
-def pad_keys(keys: str, length: int) -> Column:
-    """Fill a list of item keys up to `length` at its end."""
+def pad_keys(keys: str, length: int, padding: Column | None = None) -> Column:
+    """Fill a list up to `length` at its end, by default with the padding of item keys."""
     missing = length - F.size(keys)
-    return F.when(missing > 0, F.concat(keys, F.array_repeat(F.lit(padding_key()), missing))).otherwise(F.col(keys))
+    filling = F.array_repeat(F.lit(padding_key()) if padding is None else padding, missing)
+    return F.when(missing > 0, F.concat(keys, filling)).otherwise(F.col(keys))

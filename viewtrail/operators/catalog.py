@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.functions.keys import first_piece, item_key, store_key
+from viewtrail.functions.keys import CATALOG_COLUMN_OF, composite_key, first_piece, item_key, store_key
 from viewtrail.functions.text import empty_to_null
 from viewtrail.operators.joins import Measured, lookup_join, settle
 from viewtrail.operators.numbering import number_rows
@@ -39,6 +39,20 @@ def product_keys(catalog: DataFrame, with_store: bool = False) -> DataFrame:
     return listed_rows(catalog).groupBy("product_id").agg(F.max(key).alias("item_id"))
 
 
+def product_tokens(catalog: DataFrame, feature: str) -> DataFrame:
+    """One row per product with its token of `feature` as `item_id`: a key, its own number or an attribute.
+
+    An attribute comes from the row with the greatest item key, and is spelt as in a key.
+    """
+    if feature in ("item_id", "store_item_id"):
+        return product_keys(catalog, with_store=feature == "store_item_id")
+    if feature not in CATALOG_COLUMN_OF:
+        raise ValueError(f"{feature} is none of item_id, store_item_id, {', '.join(CATALOG_COLUMN_OF)}")
+    token = F.col(feature) if feature == "product_id" else composite_key(CATALOG_COLUMN_OF[feature])
+    greatest = F.max(F.struct(item_key(), token.alias("token")))
+    return listed_rows(catalog).groupBy("product_id").agg(greatest["token"].alias("item_id"))
+
+
 def with_names(rows: DataFrame, catalog: DataFrame, key: str = "item_id") -> DataFrame:
     """Add the display names of each key's product, all from its first stock unit; null if it is not catalogued."""
     nulls_last = [

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtrail.config import DEFAULT_DATASET, DatasetConfig
+from viewtrail.functions.keys import padding_of
 from viewtrail.operators import interactions, samples
-from viewtrail.operators.catalog import distinct_keys, product_keys
+from viewtrail.operators.catalog import distinct_keys, product_keys, product_tokens
 from viewtrail.operators.interactions import KeptLog, catalogued_products
 from viewtrail.operators.sequences import user_steps
 from viewtrail.plans.inputs import kept_log, read_log
@@ -46,10 +47,21 @@ def user_sequences(spark: SparkSession, data_dir: str, config: DatasetConfig = D
     return steps.select("user_id", "pos", "event_time", "product_id", "n_steps")
 
 
-def history_windows(spark: SparkSession, data_dir: str, config: DatasetConfig = DEFAULT_DATASET) -> DataFrame:
-    """Pair every step that has enough history with the fixed-length window of items before it."""
+def history_windows(
+    spark: SparkSession,
+    data_dir: str,
+    config: DatasetConfig = DEFAULT_DATASET,
+    feature: str = "item_id",
+    padding: str | None = None,
+) -> DataFrame:
+    """Pair every step that has enough history with the fixed-length window of items before it.
+
+    Items are shown by their token of `feature`: an item or store key, the product's number, or one attribute such as
+    brand_id. Unless `padding` is given, short windows are filled to match: with a key of zeros, the number 0 or '0'.
+    """
     views, catalog = read_log(spark, data_dir)
-    return samples.history_windows(KeptLog.of(views, product_keys(catalog), config), config)
+    kept = KeptLog.of(views, product_tokens(catalog, feature), config)
+    return samples.history_windows(kept, config, padding_of(feature) if padding is None else padding)
 
 
 def sample_negatives(spark: SparkSession, data_dir: str, config: DatasetConfig = DEFAULT_DATASET) -> DataFrame:
