@@ -58,9 +58,8 @@ def test_salted_join_equals_the_plain_one(spark, skewed, how):
 @pytest.mark.parametrize("partitions", [12, 1])
 def test_salted_join_spreads_the_hot_key(spark, skewed, partitions):
     with configured(spark, TIGHT_LIMITS | TWELVE_TASKS):
-        assert largest_share(
-            lookup_join(skewed.coalesce(partitions), measure(spark.range(100).toDF("key")), ["key"])
-        ) < 0.25
+        joined = lookup_join(skewed.coalesce(partitions), measure(spark.range(100).toDF("key")), ["key"])
+        assert largest_share(joined) < 0.25
 
 
 def test_only_a_table_within_the_limit_is_broadcast(spark, skewed, capsys):

@@ -77,9 +77,8 @@ class KeyedTable:
         if self.buckets > 1:
             column = self._bucket_column
             writer = rows.withColumn(column, self._bucket()).hint("rebalance", column).write.partitionBy(column)
-        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(
-            f"{self.path}/{version:010d}-{kind}"
-        )
+        folder = f"{self.path}/{version:010d}-{kind}"
+        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)
 
     @property
     def _bucket_column(self) -> str:

@@ -34,9 +34,8 @@ def read_metadata(spark: SparkSession, path: str) -> DataFrame:
 
 def write_shape(spark: SparkSession, config: DatasetConfig, folder: str) -> None:
     """Note in a folder of tables, or of a model, how many history keys and negatives its examples have."""
-    small_frame(
-        spark, [(config.history_length, config.negatives)], _SHAPE
-    ).write.mode("overwrite").json(f"{folder}/shape")
+    shape = small_frame(spark, [(config.history_length, config.negatives)], _SHAPE)
+    shape.write.mode("overwrite").json(f"{folder}/shape")
 
 
 def read_shape(spark: SparkSession, folder: str) -> DatasetConfig:

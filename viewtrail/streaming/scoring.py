@@ -69,9 +69,8 @@ class HandledRequests:
         days = [f"{self.path}/day={day}" for (day,) in batch.select(_day_of_receipt()).distinct().collect()]
         if not (known := [day for day in days if exists(self.spark, day)]):
             return fresh
-        ids = self.spark.read.schema(
-            "request_id bigint, day date, batch_no bigint"
-        ).option("basePath", self.path).parquet(*known)
+        reader = self.spark.read.schema("request_id bigint, day date, batch_no bigint")
+        ids = reader.option("basePath", self.path).parquet(*known)
         return fresh.join(ids.where(F.col("batch_no") < batch_no), "request_id", "left_anti")
 
 
