@@ -46,6 +46,14 @@ def test_every_participant_is_the_assistant_once(spark):
     assert decode(list(compress(ann.input_ids, ann.loss_mask))) == "Hi 😀<|im_end|>Bye<|im_end|>"
 
 
+def test_masks_follow_code_points_up_to_both_ends_of_a_text(spark):
+    rows = [("é😀 日本 end", [(0, 2), (3, 4), (6, 9)]), (None, None), ("", []), ("plain", None), ("ab", [(0, 1), (1, 2)])]
+    examples = spark.createDataFrame(rows, "text string, loss_spans array<struct<start:int,end:int>>").coalesce(1)
+    decode, masked = Tokenizer.from_file(vocabulary_path()).decode, with_token_masks(examples).collect()
+    assert [decode(row.input_ids) for row in masked] == [text or "" for text, _ in rows]
+    assert [decode(list(compress(row.input_ids, row.loss_mask))) for row in masked] == ["é😀日end", "", "", "", "ab"]
+
+
 def test_odd_turns(spark):
     long = prose(1, 50_000)
     rows = [

@@ -6,18 +6,17 @@ others are users told apart by name.
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.llm.batches import annotate, expand, lists_by_owner, share
+from viewtrail.llm.batches import annotate, expand, offsets_of, share
 from viewtrail.llm.corpus import text_or_empty
 from viewtrail.llm.scratch import Scratch
-from viewtrail.llm.tokenization import TOKEN, Encoder
+from viewtrail.llm.tokenization import TOKEN, Encoder, binary_slices
+from viewtrail.llm.words import text_bytes
 from viewtrail.operators.joins import lookup_join, measure
 
 # The ChatML markers around a message.
@@ -106,22 +105,33 @@ def _loss_spans(framed: Column) -> Column:
 
 
 def with_token_masks(examples: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Add `input_ids` and `loss_mask` to rendered examples. Spans are encoded apart, so no token is half trained."""
+    """Add `input_ids` and `loss_mask` to rendered examples, in place of any columns of those names.
+
+    Spans are encoded apart, so no token is half trained. Null text is empty, and null `loss_spans` train on nothing.
+    """
     encoder = share(examples.sparkSession, Encoder(vocabulary))
 
     def encode(part: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
-        segments = [
-            row["text"][start:end]
-            for row in part.to_pylist()
-            for start, end in pairwise([0, *(edge for span in row["spans"] for edge in span.values()), None])
-        ]
-        rows, places = expand(np.zeros(len(part), np.int64), 2 * pc.list_value_length(part["spans"]).to_numpy() + 1)
-        encoded = encoder.value.encode(pa.array(segments, pa.string()))
+        segments, is_trained, firsts = _cut_at_spans(part["text"], part["spans"])
+        encoded = encoder.value.encode(segments)
         lengths = pc.binary_length(encoded).to_numpy() // TOKEN.itemsize
-        ids, owners = np.frombuffer(encoded.buffers()[2], np.int32, lengths.sum()), np.repeat(rows, lengths)
-        return lists_by_owner(owners, ids, len(part)), lists_by_owner(
-            owners, np.repeat(places % 2 == 1, lengths), len(part)
-        )
+        offsets = np.int32(offsets_of(lengths)[firsts])
+        ids, mask = np.frombuffer(encoded.buffers()[2], np.int32, lengths.sum()), np.repeat(is_trained, lengths)
+        return pa.ListArray.from_arrays(offsets, ids), pa.ListArray.from_arrays(offsets, mask)
 
     results = "input_ids array<int>, loss_mask array<boolean>"
     return annotate(examples, encode, results, text=F.col("text"), spans=F.col("loss_spans"))
+
+
+def _cut_at_spans(texts: pa.Array, spans: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The segments between all edges of spans, whether each is a span, and where the segments of each text begin."""
+    data, _ = text_bytes(texts, after="")
+    # All bytes of a UTF-8 character but its first begin with the bits 10.
+    byte_of_character = np.append(np.flatnonzero(data >> 6 != 0b10), len(data))
+    text_starts = offsets_of(pc.utf8_length(texts).fill_null(0).to_numpy())
+    counts = 2 * pc.list_value_length(spans).fill_null(0).to_numpy() + 1
+    rows, places = expand(np.zeros(len(texts), np.int64), counts)
+    starts = text_starts[rows]
+    starts[places > 0] += np.column_stack([edges.to_numpy() for edges in spans.flatten().flatten()]).ravel()
+    segments = binary_slices(data, byte_of_character[np.append(starts, text_starts[-1])])
+    return segments.view(pa.string()), places % 2 == 1, offsets_of(counts)
