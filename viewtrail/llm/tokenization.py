@@ -20,7 +20,7 @@ from viewtrail.llm.words import SPACE, slice_hashes, text_bytes
 # Ids travel as binary: little-endian unsigned 32-bit numbers, one after the other.
 TOKEN = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-_CACHE_BYTES = 48 << 20
+_CACHE_BYTES = 24 << 20
 _WORDS_PER_CALL = 256
 
 
@@ -110,6 +110,8 @@ class Encoder:
         words = pc.dictionary_encode(binary_slices(data, cuts).view(pa.string()))
         ids = self._cache.ids_of(words.dictionary, self._encode_words)
         by_text = pa.ListArray.from_arrays(np.int32(np.searchsorted(cuts, text_starts)), ids.take(words.indices))
+        # A growing cache leaves ever larger arrays behind, which Arrow's allocator would hold on to.
+        pa.default_memory_pool().release_unused()
         return pc.binary_join(by_text, b"")
 
     @cached_property
