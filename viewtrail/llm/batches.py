@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 # Working arrays take some tens of bytes per byte of text.
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @dataclass(frozen=True)
@@ -34,35 +35,47 @@ def share(spark: SparkSession, value: object) -> Broadcast:
 
 
 def bounded_runs(weights: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut a sequence into consecutive runs that weigh at most `limit` plus their first element."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(weights) // limit)) + 1
+    """Cut a sequence into consecutive runs that weigh at most `limit` plus their last element."""
+    cuts = np.flatnonzero(np.diff((np.cumsum(weights) - weights) // limit)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(weights)]) if end > start)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices whose `text` column holds about `limit` bytes. No text is cut."""
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python a slice at a time, unless it names a batch size of its own.
+
+    A task holds several copies of a batch outside the heap, which by default is hundreds of megabytes of texts.
+    The setting is read when a plan runs, not when it is made, so it has to stay.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices whose `text` column holds about `SLICE_BYTES`. No text is cut.
+
+    A worker outlives its task, so the memory that the slices took is handed back after the last one.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        yield from (batch[run] for run in bounded_runs(sizes + 1, limit))
+        yield from (batch[run] for run in bounded_runs(sizes + 1, SLICE_BYTES))
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def annotate(
-    rows: DataFrame,
-    function: Callable[[pa.RecordBatch], Sequence],
-    results: str,
-    slice_bytes: int = SLICE_BYTES,
-    **inputs: Column,
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Sequence], results: str, **inputs: Column
 ) -> DataFrame:
     """Add the columns declared in `results`, in place of any with the same names.
 
     `function` gets slices of the named `inputs`, among them `text`, and returns one array per result.
     All other columns stay in the JVM.
     """
+    limit_arrow_batches(rows.sparkSession)
     schema = StructType.fromDDL(results)
     fields = list(to_arrow_type(schema))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in text_slices(map(pa.RecordBatch.from_struct_array, batches), slice_bytes):
+        for part in text_slices(map(pa.RecordBatch.from_struct_array, batches)):
             columns = [pa.array(values, field.type) for values, field in zip(function(part), fields, strict=True)]
             yield pa.StructArray.from_arrays(columns, fields=fields)
 

@@ -21,8 +21,6 @@ from viewtrail.llm.corpus import integer_table, shuffle_partitions
 from viewtrail.llm.scratch import Scratch
 from viewtrail.llm.tokenization import TOKEN, Encoder, binary_slices
 
-# Larger slices hold fewer distinct words for their size.
-_SLICE_BYTES = 4 << 20
 _GROUPS_PER_PARTITION = 8
 
 
@@ -49,7 +47,7 @@ def cut_into_pieces(docs: DataFrame, window: int = 1024, vocabulary: str | None
         return [lists_by_owner(rows, pieces, len(part))]
 
     results = "pieces array<struct<start:bigint,length:bigint,doc_tokens:bigint,ids:binary>>"
-    tokenised = annotate(docs.select("doc_id", "text"), cut, results, _SLICE_BYTES, text=F.col("text"))
+    tokenised = annotate(docs.select("doc_id", "text"), cut, results, text=F.col("text"))
     return tokenised.select("doc_id", F.inline("pieces"))
 
 
@@ -90,7 +88,8 @@ def _rank_within_lengths(pieces: DataFrame, counts: dict[int, int], window: int)
 
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     firsts = salted.groupBy("length", "salt").count().select("length", "salt", earlier.alias("earlier"))
-    place = F.row_number().over(Window.partitionBy("length", "salt").orderBy("piece.doc_id", "piece.start"))
+    # Longest first: a Parquet writer sizes its pages by the rows so far, so growing rows would make huge ones.
+    place = F.row_number().over(Window.partitionBy(-F.col("length"), "salt").orderBy("piece.doc_id", "piece.start"))
     placed = salted.withColumn("place", place).join(F.broadcast(firsts), ["length", "salt"])
     return placed.select("piece", "length", (F.col("earlier") + F.col("place") - 1).alias("rank"))
 

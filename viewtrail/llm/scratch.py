@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from viewtrail.storage import shared_root
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Writers and readers hold a whole row group, the latter also in buffers outside the heap that outlive their task.
+ROW_GROUP_BYTES = 8 << 20
+_FORMAT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": ROW_GROUP_BYTES}
 
 
 @contextmanager
@@ -36,7 +39,7 @@ class Scratch:
         """Compute `frame` once, as compressed Parquet, and return it as read from there."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
         with _releasing_shuffles(self._spark):
-            frame.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", 1).parquet(path)
+            frame.write.options(**_FORMAT).parquet(path)
         stored = self._spark.read.schema(frame.schema).parquet(path)
         self._paths[stored] = path
         return stored

@@ -28,6 +28,7 @@ from viewtrail.llm.batches import (
     bounded_runs,
     covered,
     expand,
+    limit_arrow_batches,
     lists_by_owner,
     offsets_of,
     run_starts,
@@ -60,6 +61,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, crowd: int = 512
     """
     if window < 1:
         raise ValueError(f"A window needs at least one word, not {window}")
+    limit_arrow_batches(docs.sparkSession)
     scratch = Scratch(docs.sparkSession, "repeated-passages")
     texts = docs.select(*_row_key(*_ROW), "text")
 

@@ -27,8 +27,6 @@ from viewtrail.llm.scratch import Scratch
 from viewtrail.llm.sentences import Sentences
 from viewtrail.llm.string_kernel import SLOTS, Landmarks, SubsequenceKernel, fit_svm
 
-# Larger slices hold fewer distinct words for their size.
-_SLICE_BYTES = 4 << 20
 # Longer words are scored but not learnt from, which bounds the bytes of a training sentence.
 _LONGEST_TRAINING_WORD = 64
 # A cue word is this many times likelier in a toxic document, with this log-likelihood ratio against chance.
@@ -86,9 +84,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     handled alone and without a shuffle: repeated rows stay, no rows give none, and other columns pass through.
     """
     shared = share(docs.sparkSession, model)
-    return annotate(
-        docs, lambda part: [shared.value.probabilities(part["text"])], "score double", _SLICE_BYTES, text=F.col("text")
-    )
+    return annotate(docs, lambda part: [shared.value.probabilities(part["text"])], "score double", text=F.col("text"))
 
 
 def train_toxicity_model(
