@@ -84,6 +84,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Commit a folder that several writes have filled."""
+    file_system, location = _resolve(spark, f"{path}/_SUCCESS")
+    file_system.create(location).close()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Sorted names of a folder's entries; none if it does not exist."""
     file_system, location = _resolve(spark, path)

@@ -7,6 +7,7 @@ have weights of their own, which no token can share.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -22,10 +23,11 @@ from viewtrail.functions.keys import ITEM_PIECES
 from viewtrail.functions.losses import clip_probability
 from viewtrail.operators.examples import pointwise_rows
 from viewtrail.schemas import USER_FIELDS
-from viewtrail.storage import checkpoint, is_complete
+from viewtrail.storage import checkpoint, child_names, is_complete, mark_complete
 
 LABEL = "y"
 HASH_BITS = 16
+_VERSION_NAME = re.compile(r"model-(\d{6})")
 
 
 def _predictors() -> dict[str, Column]:
@@ -71,10 +73,24 @@ def fit_click_model(
     return PipelineModel([*stages, regression.fit(encoded)])
 
 
+def _versions(spark: SparkSession, path: str) -> list[re.Match]:
+    return list(filter(None, map(_VERSION_NAME.fullmatch, child_names(spark, path))))
+
+
+def save_click_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Add the model to a folder under a new number. Nothing there is removed, so a failed save harms no earlier one."""
+    number = max((int(found[1]) for found in _versions(spark, path)), default=0) + 1
+    folder = f"{path}/model-{number:06d}"
+    model.save(folder)
+    mark_complete(spark, folder)
+
+
 def load_click_model(spark: SparkSession, path: str) -> PipelineModel:
-    if not is_complete(spark, f"{path}/metadata"):
-        raise FileNotFoundError(f"There is no click model in {path}")
-    return PipelineModel.load(path)
+    """The newest model that was saved completely in a folder."""
+    for found in reversed(_versions(spark, path)):
+        if is_complete(spark, f"{path}/{found[0]}"):
+            return PipelineModel.load(f"{path}/{found[0]}")
+    raise FileNotFoundError(f"There is no click model in {path}")
 
 
 def predict_clicks(
