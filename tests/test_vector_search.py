@@ -5,13 +5,14 @@ import pyarrow as pa
 import pytest
 
 from tests.support.rows import rows_of
+from tests.support.settings import TIGHT_LIMITS, configured
 from viewtrail.operators import index as cell_index
-from viewtrail.operators import item_scan
+from viewtrail.operators import item_scan, search
 from viewtrail.operators.index import VectorIndex, nearest_items
-from viewtrail.operators.item_scan import ItemScan, Ranking
+from viewtrail.operators.item_scan import ItemScan, Ranking, RunningBest
 from viewtrail.operators.joins import measure
 from viewtrail.operators.metrics import list_recall
-from viewtrail.operators.search import Items
+from viewtrail.operators.search import Items, top_items
 from viewtrail.tensors import as_column
 
 RANDOM = np.random.default_rng(2)
@@ -46,6 +47,39 @@ def test_a_task_finds_exactly_the_best_items(monkeypatch, k, apart, repeats, sla
         assert [hit["id"] for hit in hits] == exhaustive(query, k, 0 if apart else None, repeats)
 
 
+@pytest.mark.parametrize("k", [1, 7, 250, 1000])
+@pytest.mark.parametrize("apart, repeats", [(None, False), ("group", False), (None, True)])
+def test_the_best_items_are_kept_from_shard_to_shard(k, apart, repeats):
+    queries = np.concatenate([ITEMS[:24].reshape(-1, 2, 8), np.zeros((1, 2, 8)), 2**20 * ITEMS[None, 1:3]])
+    items = table_of(ITEMS)
+    fields, ranking = items.drop_columns("vec").schema, Ranking(k, apart, repeats)
+    best = RunningBest(table_of(queries).to_batches()[0], fields, "id", ranking, False)
+    for shard in np.array_split(np.random.default_rng(k).permutation(len(ITEMS)), 5):
+        best.add(items.take(shard))
+    ((_, lists),) = best.hits()
+    for query, hits in zip(queries, lists.to_pylist(), strict=True):
+        assert [hit["id"] for hit in hits] == exhaustive(query, k, 0 if apart else None, repeats)
+
+
+@pytest.mark.parametrize("probes", [None, 1, 3], ids=["exact", "one cell", "three cells"])
+def test_items_beyond_the_broadcast_limit_are_searched_without_a_shuffle(spark, capsys, monkeypatch, probes):
+    def find():
+        items = Items(measure(spark.createDataFrame(table_of(ITEMS))), "id")
+        queries = spark.createDataFrame(table_of(ITEMS[:90], "query"))
+        if probes is None:
+            return top_items(queries, items, 10)
+        return VectorIndex.build(items, ITEMS[:12]).search(queries, 10, probes)
+
+    from_broadcast = sorted(find().collect())
+    with configured(spark, TIGHT_LIMITS):
+        from_shards = find()
+        from_shards.explain()
+        assert "Exchange" not in capsys.readouterr().out
+        assert sorted(from_shards.collect()) == from_broadcast
+        monkeypatch.setattr(search, "_SHARDS_PER_BAND", 3)
+        assert sorted(find().collect()) == from_broadcast
+
+
 @pytest.mark.usefixtures("either_strategy")
 def test_a_large_catalogue_is_searched_through_an_index_with_full_lists(spark):
     items = Items(measure(spark.createDataFrame(table_of(ITEMS))), "id")

@@ -1,4 +1,4 @@
-"""The part of a top-k search that runs inside one task: a batch of queries against a bounded set of items."""
+"""The part of a top-k search that runs inside one task: a batch of queries against bounded sets of items."""
 
 from __future__ import annotations
 
@@ -74,10 +74,19 @@ class ItemScan:
         return pa.concat_arrays([self._best(queries[part]) for part in _steps(len(queries), _QUERIES_PER_PASS)])
 
     def _best(self, queries: pa.RecordBatch) -> pa.Array:
+        counts, item, score = self.ranked(queries)
+        fields = {name: values.take(item) for name, values in self.fields.items()}
+        return as_lists(as_structs({**fields, "score": score}), counts)
+
+    def ranked(self, queries: pa.RecordBatch, to_beat: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """The length of each query's list, and the items and scores of those lists, one after another.
+
+        `to_beat` holds each query's k best scores among other items. Items that cannot join those may be left out.
+        """
         query, item, scores = np.zeros(0, int), np.zeros(0, int), np.zeros((1, 0))
         if self.slabs:
             vectors = query_vectors(queries["vec"], self.vectors.shape[1])
-            query, item = self._contenders(queries, vectors)
+            query, item = self._contenders(queries, vectors, to_beat)
             scores = np.empty((vectors.shape[1], len(query)))
             for part in _steps(len(query), _VALUES_AT_ONCE // 16 // vectors[0].size + 1):
                 scores[:, part] = np.einsum("cmd,cd->mc", vectors[query[part]], self.vectors[item[part]])
@@ -89,15 +98,19 @@ class ItemScan:
         order = np.argsort((query * len(score) + standing) * len(self.vectors) + item)
         counts = np.bincount(query, minlength=len(queries))
         best = order[places_within(counts) < self.ranking.k]
-        fields = {name: values.take(item[best]) for name, values in self.fields.items()}
-        return as_lists(as_structs({**fields, "score": score[best]}), np.minimum(counts, self.ranking.k))
+        return np.minimum(counts, self.ranking.k), item[best], score[best]
 
-    def _contenders(self, queries: pa.RecordBatch, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _contenders(
+        self, queries: pa.RecordBatch, vectors: np.ndarray, to_beat: np.ndarray | None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The (query, item) pairs whose rough score is within rounding of the query's k-th best, or above it."""
         single, k, apart = np.finfo(np.float32), self.ranking.k, self.ranking.apart
         lengths = np.linalg.norm(vectors, axis=2).max(axis=1)
         slack = (2 * (vectors.shape[2] + 2) * single.eps * self.longest * lengths).astype(np.float32)
         leaders = np.full((len(queries), k), single.min)
+        if to_beat is not None:
+            rounded_down = np.nextafter(to_beat[lengths > 0].astype(np.float32), -np.inf)
+            leaders[lengths > 0] = np.maximum(rounded_down, single.min)
         own = pc.index_in(queries[apart], self.groups.dictionary).fill_null(-1).to_numpy() if apart else None
         found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.float32))]
         for rows, slab, scores in self._rough_scores(queries, vectors):
@@ -138,6 +151,65 @@ class ItemScan:
                 yield rows[part], slab, scores
 
 
+class RunningBest:
+    """The best items of a block of queries, while the items pass by one shard at a time.
+
+    `listed` has the items that are on some list, in tie-break order. A query's list is a row of `places` in it
+    and a row of `scores`, which are minus infinity while the list is not full.
+    """
+
+    def __init__(
+        self, queries: pa.RecordBatch, fields: pa.Schema, tie_break: str, ranking: Ranking, by_cell: bool
+    ) -> None:
+        self.queries, self.tie_break, self.ranking, self.by_cell = queries, tie_break, ranking, by_cell
+        self.listed = fields.empty_table()
+        self.scores = np.full((len(queries), ranking.k), -np.inf)
+        self.places = np.zeros(self.scores.shape, np.int32)
+
+    def add(self, items: pa.Table) -> None:
+        """Let further items compete for the lists."""
+        searching = self._searching(items)
+        if not len(searching):
+            return
+        scan = ItemScan(items, self.tie_break, self.ranking, self.by_cell)
+        pool = pa.concat_tables([self.listed, pa.table(scan.fields).cast(self.listed.schema)])
+        order = pc.sort_indices(pool[self.tie_break]).to_numpy()
+        moved = np.argsort(order).astype(np.int32)
+        self.places, arrivals = moved[self.places], moved[len(self.listed) :]
+        for part in _steps(len(searching), _QUERIES_PER_PASS):
+            rows = searching[part]
+            counts, item, score = scan.ranked(self.queries.take(rows), self.scores[rows])
+            self._merge(rows[counts > 0], counts[counts > 0], arrivals[item], score)
+        is_listed = np.zeros(len(pool), bool)
+        is_listed[self.places[self.scores > -np.inf]] = True
+        self.listed, self.places = pool.take(order[is_listed]), (np.cumsum(is_listed, dtype=np.int32) - 1)[self.places]
+
+    def _searching(self, items: pa.Table) -> np.ndarray:
+        """The queries that search some of these items."""
+        if not self.by_cell:
+            return np.arange(len(self.queries))
+        cells = self.queries["cells"]
+        is_here = pc.is_in(cells.flatten(), items["cell"].unique())
+        return pc.list_parent_indices(cells).filter(is_here).unique().to_numpy()
+
+    def _merge(self, rows: np.ndarray, counts: np.ndarray, place: np.ndarray, score: np.ndarray) -> None:
+        k = self.ranking.k
+        room, slots = ((0, 0), (0, counts.max(initial=0))), (owners_of(counts), k + places_within(counts))
+        scores, places = np.pad(self.scores[rows], room, constant_values=-np.inf), np.pad(self.places[rows], room)
+        scores[slots], places[slots] = score, place
+        best = np.lexsort((places, -scores))[:, :k]
+        self.scores[rows], self.places[rows] = np.take_along_axis(scores, best, 1), np.take_along_axis(places, best, 1)
+
+    def hits(self) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+        """Some queries at a time, with what `ItemScan.hits` would give for all the items that were added."""
+        columns = {name: self.listed[name].combine_chunks() for name in self.listed.column_names}
+        for part in _steps(len(self.queries), _QUERIES_PER_PASS):
+            is_hit = self.scores[part] > -np.inf
+            fields = {name: values.take(self.places[part][is_hit]) for name, values in columns.items()}
+            hits = as_structs({**fields, "score": self.scores[part][is_hit]})
+            yield self.queries[part], as_lists(hits, is_hit.sum(axis=1))
+
+
 def _steps(count: int, size: int) -> Iterator[slice]:
     return (slice(first, first + size) for first in range(0, count, size))
 

@@ -1,31 +1,34 @@
 """Top-k search by inner product.
 
-Scores exist only inside a task, as matrix products; what leaves it is the best k per query. Items
-that fit the broadcast limit are scanned where the queries are. Otherwise items are cut into shards
-and queries into blocks, each block meets each shard that it has to search, and the partial lists are
-merged. Queries may be confined to a few index cells, which is what makes large searches sub-quadratic.
+Scores exist only inside a task, as matrix products; what leaves it is the best k per query. Items are
+scanned where the queries are: from a broadcast if they fit its limit, and otherwise from shards in shared
+storage, which a block of queries reads one at a time while it keeps its best so far. Neither copies of the
+items nor a list per shard are shuffled. A task reads a bounded band of shards; only if there are several
+bands do the queries go to each, and their lists are merged. Queries may be confined to a few index cells,
+which is what makes the scoring of large searches sub-quadratic.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from viewtrail.config import BLOCK_ROWS, GROUP_ROWS
-from viewtrail.operators.item_scan import ItemScan, Ranking
-from viewtrail.operators.joins import Measured, lookup_join, settle, task_count
-from viewtrail.storage import checkpoint
+from viewtrail.operators.item_scan import ItemScan, Ranking, RunningBest
+from viewtrail.operators.joins import Measured, task_count
+from viewtrail.storage import checkpoint, child_names, locate, output_folder, qualified
 from viewtrail.tensors import (
     Columns,
     as_batch,
@@ -40,11 +43,11 @@ from viewtrail.tensors import (
 # From a column of queries, the list of index cells that each is to search.
 CellChoice = Callable[[pa.Array], pa.Array]
 
-_TILES_PER_TASK = 8
+_SHARDS_PER_BAND = 32
 # A shard takes proportionally fewer of the items that are larger than this.
 _ITEM_BYTES = 400
-# A query that searches a few cells does little work in a shard, so more of them share each copy of it.
-_BLOCKS_PER_INDEX_TILE = 4
+# So many blocks of queries share each reading of a shard.
+_BLOCKS_PER_READING = 4
 
 
 @dataclass(frozen=True)
@@ -68,6 +71,19 @@ class Items:
         frame = self.table.frame
         return frame.sparkSession.sparkContext.broadcast(frame.toArrow()) if self.table.fits_broadcast else None
 
+    @cached_property
+    def shards(self) -> list[str]:
+        """The items as Parquet files of bounded size in shared storage. The items of a cell lie together."""
+        table, spark = self.table, self.table.frame.sparkSession
+        size = math.ceil(GROUP_ROWS.of(spark) * min(_ITEM_BYTES * table.rows / table.bytes, 1))
+        count, folder = math.ceil(table.rows / size), qualified(spark, output_folder(spark, None, "item-shards"))
+        if self.cell_sizes is None:
+            dealt = table.frame.repartition(count, self.tie_break)
+        else:
+            dealt = table.frame.repartitionByRange(count, "cell", self.tie_break)
+        dealt.write.parquet(folder)
+        return [f"{folder}/{name}" for name in child_names(spark, folder) if name.endswith(".parquet")]
+
 
 def top_items(
     queries: DataFrame,
@@ -87,7 +103,7 @@ def top_items(
     hit = StructType([*items.table.frame.drop("vec").schema, StructField("score", DoubleType())])
     added, shared = StructType([StructField("hits", ArrayType(hit))]), items.shared
     if shared is None:
-        return _search_tiles(queries, items, ranking, cells_of, added)
+        return _search_shards(queries, items, ranking, cells_of, added)
 
     scan: list[ItemScan] = []
 
@@ -99,72 +115,57 @@ def top_items(
     return with_computed(queries, search, added, drop=["vec"])
 
 
-def _with_shards(queries: DataFrame, items: Items, cells_of: CellChoice | None) -> tuple[DataFrame, DataFrame]:
-    """The queries with the `_shards` that each must search, and the items with the `_shard` that each lies in.
-
-    Small cells share a shard, and a large one is dealt out over several.
-    """
-    stock, dealt = items.table.frame, F.xxhash64(items.tie_break)
-    size = math.ceil(GROUP_ROWS.of(queries.sparkSession) * min(_ITEM_BYTES * items.table.rows / items.table.bytes, 1))
-    if cells_of is None:
-        count = math.ceil(items.table.rows / size)
-        every_shard = F.sequence(F.lit(0), F.lit(count - 1))
-        return queries.withColumn("_shards", every_shard), stock.withColumn("_shard", F.pmod(dealt, count).cast("int"))
+def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that are joined until they have `size` rows."""
+    held, rows = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        rows += len(batch)
+        if rows >= size:
+            whole, held, rows = pa.concat_batches(held), [], 0
+            yield whole
+    if held:
+        yield pa.concat_batches(held)
 
-    sizes = items.cell_sizes
-    firsts, counts = (np.cumsum(sizes) - sizes) // size, np.maximum(-(-sizes // size), 1)
 
-    def of_queries(rows: pa.RecordBatch) -> Columns:
-        chosen, total = cells_of(rows["vec"]), (firsts + counts).max()
-        cells = chosen.flatten().to_numpy()
-        starts = owners_of(list_lengths(chosen)) * total + firsts[cells]
-        query, shard = np.divmod(np.unique(np.repeat(starts, counts[cells]) + places_within(counts[cells])), total)
-        return {"cells": chosen, "_shards": as_lists(shard, np.bincount(query, minlength=len(rows)))}
+def _read_shard(uri: str) -> pa.Table:
+    store, file = locate(uri)
+    with store.open_input_file(file) as source:
+        shard = pq.ParquetFile(source)
+        return pa.Table.from_batches(shard.iter_batches(BLOCK_ROWS.default, use_threads=False), shard.schema_arrow)
 
-    def of_items(rows: pa.RecordBatch) -> Columns:
-        cells = rows["cell"].to_numpy()
-        return {"_shard": firsts[cells] + rows["_dealt"].to_numpy() % counts[cells]}
 
-    placed = with_computed(stock.withColumn("_dealt", dealt), of_items, "_shard int", drop=["_dealt"])
-    return with_computed(queries, of_queries, "cells array<int>, _shards array<int>"), placed
-
-
-def _search_tiles(
+def _search_shards(
     queries: DataFrame, items: Items, ranking: Ranking, cells_of: CellChoice | None, added: StructType
 ) -> DataFrame:
-    """Search without a broadcast. A shard meets as many blocks as the counted number of its queries calls for."""
-    spark, tie_break, by_cell = queries.sparkSession, items.tie_break, cells_of is not None
-    key, item_columns = queries.drop("vec").columns, items.table.frame.columns
-    routed, placed = _with_shards(queries, items, cells_of)
-    probes = checkpoint(routed).withColumn("_parts", F.size("_shards"))
-    probes = probes.withColumn("_shard", F.explode("_shards")).drop("_shards")
-    block_rows = BLOCK_ROWS.of(spark) * (_BLOCKS_PER_INDEX_TILE if by_cell else 1)
-    blocks = probes.groupBy("_shard").agg(
-        F.ceil(F.count("*") / block_rows).alias("_blocks"), F.max("_parts").alias("_most")
-    )
-    layout = settle(blocks, tiles=F.sum("_blocks"), parts=F.max("_most")).select("_shard", "_blocks")
-    tasks = task_count(spark, layout.counts["tiles"], per_task=_TILES_PER_TASK)
-
-    def tiled(frame: DataFrame, block: Column) -> GroupedData:
-        rows = lookup_join(frame, layout, ["_shard"]).withColumn("_block", block)
-        # Fresh column identities keep the two sides apart when both derive from one table.
-        rows = rows.toDF(*rows.columns).withColumn("_task", F.expr(f"int((_shard * _blocks + _block) % {tasks})"))
-        return rows.repartitionById(tasks, "_task").groupBy("_task", "_shard", "_block")
-
-    schema = result_schema(queries, key, added)
-    arrow_schema = to_arrow_schema(schema)
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        scan = ItemScan(shard.select(item_columns), tie_break, ranking, by_cell)
-        parts = [rows for rows in block.combine_chunks().to_batches() if rows.num_rows]
-        found = [{**{name: rows[name] for name in key}, "hits": scan.hits(rows)} for rows in parts]
-        return pa.Table.from_batches([as_batch(columns, arrow_schema) for columns in found], arrow_schema)
-
-    own_block, every_block = F.pmod(F.xxhash64(*key), "_blocks"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    found = tiled(probes, own_block).cogroup(tiled(placed, every_block)).applyInArrow(search, schema)
-    if layout.counts["parts"] <= 1:
-        return found
-    gathered = found.repartition(tasks, *key).groupBy(*key).agg(F.collect_list("hits").alias("_lists"))
+    """Search without a broadcast. A task holds one block of queries, their lists and one shard at a time."""
+    spark, tie_break, key = queries.sparkSession, items.tie_break, queries.drop("vec").columns
+    bands = [items.shards[first : first + _SHARDS_PER_BAND] for first in range(0, len(items.shards), _SHARDS_PER_BAND)]
+    block_rows, schema = BLOCK_ROWS.of(spark) * _BLOCKS_PER_READING, result_schema(queries, key, added)
+    arrow_schema, fields = to_arrow_schema(schema), to_arrow_schema(items.table.frame.drop("vec").schema.toNullable())
+
+    def search_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        routed = block.append_column("cells", cells_of(block["vec"]).cast(pa.list_(pa.int32()))) if cells_of else block
+        best = RunningBest(routed, fields, tie_break, ranking, by_cell=cells_of is not None)
+        for shard in filter(len, map(_read_shard, bands[block["_band"][0].as_py()])):
+            best.add(shard)
+        for rows, hits in best.hits():
+            yield as_batch({**{name: rows[name] for name in key}, "hits": hits}, arrow_schema)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _gathered(batches, block_rows):
+            yield from search_block(block)
+            pa.default_memory_pool().release_unused()
+
+    if len(bands) == 1:
+        return queries.withColumn("_band", F.lit(0)).mapInArrow(search, schema)
+
+    stored = checkpoint(queries)
+    tasks = task_count(spark, math.ceil(stored.count() / BLOCK_ROWS.of(spark)), _BLOCKS_PER_READING)
+    copies = stored.withColumn("_band", F.explode(F.sequence(F.lit(0), F.lit(len(bands) - 1))))
+    own_task = (F.col("_band") * tasks + F.pmod(F.xxhash64(*key), F.lit(tasks))).cast("int")
+    found = copies.repartitionById(len(bands) * tasks, own_task).mapInArrow(search, schema)
+    gathered = found.repartition(len(bands) * tasks, *key).groupBy(*key).agg(F.collect_list("hits").alias("_lists"))
     return with_computed(
         gathered, lambda rows: {"hits": _merged(rows["_lists"], tie_break, ranking.k)}, added, drop=["_lists"]
     )
