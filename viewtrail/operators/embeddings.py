@@ -6,8 +6,8 @@ row by row would shuffle many times the size of the examples, with a heavy skew.
 * The vocabularies that fit the broadcast limit, by measurement, are broadcast. If all fit, the rows
   do not move at all.
 * For the others, the rows are cut into blocks. Each block lists its distinct tokens, that list is
-  joined with the embedding table, and the block is cogrouped with the result. A vector travels once
-  per block that uses it, however often it occurs there.
+  joined with the embedding table, and the block is grouped with the result. A vector travels once
+  per block that uses it, however often it occurs there. The rows travel as compressed columns.
 """
 
 from __future__ import annotations
@@ -15,11 +15,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +29,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from viewtrail.config import BLOCK_ROWS, BROADCAST_BYTES
-from viewtrail.operators.features import SparseFeature, distinct_tokens
+from viewtrail.operators.features import SparseFeature
 from viewtrail.operators.joins import row_bytes
-from viewtrail.operators.numbering import ROW_BITS
 from viewtrail.schemas import TOKEN_KEY
 from viewtrail.storage import checkpoint
 from viewtrail.tensors import (
@@ -221,18 +222,17 @@ class EmbeddingTable:
         placed = checkpoint(_in_blocks(rows, features, by_partition))
         parts, is_joined = max(placed.rdd.getNumPartitions(), 1), F.col("feature").isin(self.joined)
         # Block numbers are dealt out to the tasks in turn, which keeps the load as even as the input was.
-        blocks = placed.withColumn("_block", (F.shiftright("_place", ROW_BITS) + parts * F.col("_block")).cast("int"))
-        wanted = distinct_tokens(blocks, missing, "_block").where(is_joined).withColumnRenamed("_block", "_for_block")
+        blocks = placed.withColumn("_block", (F.spark_partition_id() + parts * F.col("_block")).cast("int"))
+        wanted = _tokens_by_block(blocks, missing, self.joined)
         fetched = wanted.join(self.frame.where(is_joined).hint("merge"), TOKEN_KEY)
         tasks = max(parts, rows.sparkSession.sparkContext.defaultParallelism)
         return EmbeddedRows(self, blocks, features, by_partition, fetched, tasks)
 
 
 def _in_blocks(rows: DataFrame, features: Sequence[SparseFeature], by_partition: bool) -> DataFrame:
-    """Add each row's `_place`, and its `_block` within its partition: all of that, or a bounded number of values."""
-    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    """Add each row's `_block` within its partition: all of that, or a bounded number of values."""
     if by_partition:
-        return placed.withColumn("_block", F.lit(0))
+        return rows.withColumn("_block", F.lit(0))
     values = sum(F.zeroifnull(F.array_size(feature.values(rows))) for feature in features)
     block_values, so_far = _VALUES_PER_ROW * BLOCK_ROWS.of(rows.sparkSession), 0
 
@@ -242,10 +242,59 @@ def _in_blocks(rows: DataFrame, features: Sequence[SparseFeature], by_partition:
         before, so_far = so_far + np.cumsum(own) - own, so_far + own.sum()
         return {"_block": before // block_values}
 
-    weighed = placed.withColumn("_values", F.greatest(values, F.lit(_VALUES_PER_ROW)))
+    weighed = rows.withColumn("_values", F.greatest(values, F.lit(_VALUES_PER_ROW)))
     return with_computed(weighed, number, "_block int", drop=["_values"])
 
 
+def _runs_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """Each block's number and rows, from batches in which the rows of a `_block` are consecutive."""
+
+    def runs(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        firsts = np.flatnonzero(np.diff(rows["_block"].to_numpy(), prepend=-1))
+        return (rows[first:end] for first, end in pairwise([*firsts, len(rows)]))
+
+    all_runs = (run for rows in batches for run in runs(rows))
+    for number, own in groupby(all_runs, lambda run: run["_block"][0].as_py()):
+        yield number, pa.Table.from_batches(own)
+
+
+def _tokens_by_block(blocks: DataFrame, features: Sequence[SparseFeature], joined: Sequence[str]) -> DataFrame:
+    """Each block's distinct tokens of the `joined` vocabularies. A block lies in one partition, so nothing moves."""
+    schema = result_schema(blocks, ["_block"], "feature string, token string")
+    arrow_schema = to_arrow_schema(schema)
+
+    def list_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, rows in _runs_of_blocks(batches):
+            found: dict[str, list[pa.Array]] = {}
+            for feature in features:
+                column = rows[feature.name]
+                values = (pc.list_flatten(column) if pa.types.is_list(column.type) else column).unique()
+                for slot, tokens in zip(feature.slots, _slot_tokens(feature, values.cast(pa.string()))):
+                    found.setdefault(slot, []).append(tokens)
+            for slot in found.keys() & set(joined):
+                tokens = pa.chunked_array(found[slot]).unique().drop_null()
+                labels = {"_block": pa.repeat(number, len(tokens)), "feature": pa.repeat(slot, len(tokens))}
+                yield as_batch({**labels, "token": tokens}, arrow_schema)
+
+    return blocks.select("_block", *dict.fromkeys(feature.name for feature in features)).mapInArrow(list_tokens, schema)
+
+
+def _packed_blocks(blocks: DataFrame) -> DataFrame:
+    """One row per block with its `_rows` as Parquet, whose dictionaries hold a repeated key once."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, rows in _runs_of_blocks(batches):
+            sink = pa.BufferOutputStream()
+            pq.write_table(rows, sink, compression="zstd", dictionary_pagesize_limit=rows.nbytes)
+            yield pa.record_batch({"_block": np.int32([number]), "_rows": [sink.getvalue().to_pybytes()]})
+
+    return blocks.mapInArrow(pack, "_block int, _rows binary")
+
+
+def _unpacked_rows(packed: pa.Buffer) -> pa.RecordBatch:
+    return pa.concat_batches(pq.ParquetFile(pa.BufferReader(packed)).read(use_threads=False).to_batches())
+
+
 @dataclass(frozen=True)
 class EmbeddedRows:
     """Rows whose embeddings are within reach of every task. Any number of kernels can be run over them."""
@@ -263,7 +312,7 @@ class EmbeddedRows:
 
     def only(self, *columns: str) -> EmbeddedRows:
         """The same rows for a kernel that reads just these columns."""
-        unread = set(self.rows.columns) - {*columns, "_block", "_place"}
+        unread = set(self.rows.columns) - {*columns, "_block"}
         return replace(self, rows=self.rows.drop(*unread), features=[f for f in self.features if f.name in columns])
 
     def map_batches(
@@ -285,21 +334,25 @@ class EmbeddedRows:
                 batches = iter([pa.concat_batches(parts)])
             return function(Batch.resolve(rows, features, shared_vocabularies()) for rows in batches if rows.num_rows)
 
-        def by_block(block: pa.Table, fetched: pa.Table) -> pa.Table:
-            vocabularies = dict(shared_vocabularies())
+        def resolved(block: pa.Table) -> Batch:
+            vocabularies, fetched = dict(shared_vocabularies()), block.drop_columns("_rows")
             for name in widths.keys() & set(joined):
                 part = Vocabulary.of(fetched, name, widths[name])
                 vocabularies[name] = Vocabulary(part.tokens, part.vectors, vocabularies[name].fallback)
-            rows = pa.concat_batches(block.sort_by("_place").to_batches())
-            results = function(iter([Batch.resolve(rows, features, vocabularies)]))
-            return pa.Table.from_batches([result.cast(arrow_schema) for result in results], arrow_schema)
+            (packed,) = block["_rows"].drop_null()
+            return Batch.resolve(_unpacked_rows(packed.as_buffer()), features, vocabularies)
+
+        def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for result in function(resolved(block) for _, block in _runs_of_blocks(batches)):
+                yield result.cast(arrow_schema)
 
         if self.fetched is None:
             return self.rows.mapInArrow(in_place, schema)
         arrow_schema = to_arrow_schema(schema)
-        blocks = self.rows.repartitionById(self.tasks, "_block").groupBy("_block")
-        vectors = self.fetched.repartitionById(self.tasks, "_for_block").groupBy("_for_block")
-        return blocks.cogroup(vectors).applyInArrow(by_block, schema)
+        vectors = self.fetched.where(F.col("feature").isin(*widths))
+        both = _packed_blocks(self.rows).unionByName(vectors, allowMissingColumns=True)
+        # Unlike a cogroup, which returns one table per block, this hands results on as they are computed.
+        return both.repartitionById(self.tasks, "_block").sortWithinPartitions("_block").mapInArrow(by_block, schema)
 
     def compute(self, kernel: Callable[[Batch], Columns], columns: str, keep: Sequence[str]) -> DataFrame:
         """The columns `keep`, followed by those that `kernel` computes for each row; `columns` declares them."""
