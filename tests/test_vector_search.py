@@ -113,3 +113,10 @@ def test_recall_of_several_true_items(spark):
     rows = spark.createDataFrame([([3, 7, 7, 8], [7, 8]), ([3], [])], "predicted array<int>, truth array<int>")
     recalls = rows.select(*[list_recall("predicted", "truth", cutoff) for cutoff in (1, 3, 9)])
     assert list(map(tuple, recalls.collect())) == [(0, 0.5, 1), (None, None, None)]
+
+
+def test_a_task_reads_every_item_of_a_shard_in_smaller_pieces(spark):
+    (shard,) = Items(measure(spark.createDataFrame(table_of(ITEMS))), "id").shards
+    pieces = list(search._read_shards([shard]))
+    assert max(map(len, pieces)) < len(ITEMS) / 2
+    assert sorted(pa.concat_tables(pieces)["id"].to_pylist()) == list(range(len(ITEMS)))

@@ -11,7 +11,7 @@ which is what makes the scoring of large searches sub-quadratic.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -44,6 +44,7 @@ from viewtrail.tensors import (
 CellChoice = Callable[[pa.Array], pa.Array]
 
 _SHARDS_PER_BAND = 32
+_PIECES_PER_SHARD = 3
 # A shard takes proportionally fewer of the items that are larger than this.
 _ITEM_BYTES = 400
 # So many blocks of queries share each reading of a shard.
@@ -80,7 +81,7 @@ class Items:
         if self.cell_sizes is None:
             dealt = table.frame.repartition(count, self.tie_break)
         else:
-            dealt = table.frame.repartitionByRange(count, "cell", self.tie_break)
+            dealt = table.frame.repartitionByRange(count, "cell", self.tie_break).sortWithinPartitions("cell")
         dealt.write.parquet(folder)
         return [f"{folder}/{name}" for name in child_names(spark, folder) if name.endswith(".parquet")]
 
@@ -128,17 +129,19 @@ def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
         yield pa.concat_batches(held)
 
 
-def _read_shard(uri: str) -> pa.Table:
-    store, file = locate(uri)
-    with store.open_input_file(file) as source:
-        shard = pq.ParquetFile(source)
-        return pa.Table.from_batches(shard.iter_batches(BLOCK_ROWS.default, use_threads=False), shard.schema_arrow)
+def _read_shards(uris: Sequence[str]) -> Iterator[pa.Table]:
+    """The items of the shards in pieces, because preparing them for a scan takes several times their size."""
+    for store, file in map(locate, uris):
+        with store.open_input_file(file) as source:
+            shard = pq.ParquetFile(source, buffer_size=1 << 20)
+            for piece in shard.iter_batches(shard.metadata.num_rows // _PIECES_PER_SHARD + 1, use_threads=False):
+                yield pa.table(piece)
 
 
 def _search_shards(
     queries: DataFrame, items: Items, ranking: Ranking, cells_of: CellChoice | None, added: StructType
 ) -> DataFrame:
-    """Search without a broadcast. A task holds one block of queries, their lists and one shard at a time."""
+    """Search without a broadcast. A task holds one block of queries, their lists and a piece of a shard."""
     spark, tie_break, key = queries.sparkSession, items.tie_break, queries.drop("vec").columns
     bands = [items.shards[first : first + _SHARDS_PER_BAND] for first in range(0, len(items.shards), _SHARDS_PER_BAND)]
     block_rows, schema = BLOCK_ROWS.of(spark) * _BLOCKS_PER_READING, result_schema(queries, key, added)
@@ -147,8 +150,8 @@ def _search_shards(
     def search_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         routed = block.append_column("cells", cells_of(block["vec"]).cast(pa.list_(pa.int32()))) if cells_of else block
         best = RunningBest(routed, fields, tie_break, ranking, by_cell=cells_of is not None)
-        for shard in filter(len, map(_read_shard, bands[block["_band"][0].as_py()])):
-            best.add(shard)
+        for piece in _read_shards(bands[block["_band"][0].as_py()]):
+            best.add(piece)
         for rows, hits in best.hits():
             yield as_batch({**{name: rows[name] for name in key}, "hits": hits}, arrow_schema)
 
@@ -172,7 +175,7 @@ def _search_shards(
 
 
 def _merged(lists: pa.Array, tie_break: str, k: int) -> pa.Array:
-    """Each query's best `k` hits, out of the list that each of its shards gave."""
+    """Each query's best `k` hits, out of the list that each band gave."""
     owners = np.repeat(owners_of(list_lengths(lists)), list_lengths(lists.flatten()))
     hits, counts = lists.flatten().flatten(), np.bincount(owners, minlength=len(lists))
     standings = pa.record_batch({"query": owners, "score": hits.field("score"), "tie": hits.field(tie_break)})
