@@ -120,3 +120,26 @@ def test_a_task_reads_every_item_of_a_shard_in_smaller_pieces(spark):
     pieces = list(search._read_shards([shard]))
     assert max(map(len, pieces)) < len(ITEMS) / 2
     assert sorted(pa.concat_tables(pieces)["id"].to_pylist()) == list(range(len(ITEMS)))
+
+
+@pytest.mark.usefixtures("either_strategy")
+def test_short_lists_are_filled_without_storing_any_list(spark, monkeypatch):
+    stored, store = [], cell_index.checkpoint
+    monkeypatch.setattr(cell_index, "checkpoint", lambda frame: stored.extend(frame.columns) or store(frame))
+    items = Items(measure(spark.createDataFrame(table_of(ITEMS))), "id")
+    queries = spark.createDataFrame(table_of(ITEMS[:60], "query"))
+
+    def lists(found):
+        return {row["query"]: [hit["id"] for hit in row["hits"]] for row in rows_of(found)}
+
+    probed = lists(VectorIndex.build(items).search(queries, 20, probes=1))
+    filled = {query: exhaustive([ITEMS[query]], 20) for query, ids in probed.items() if len(ids) < 20}
+    assert 0 < len(filled) < len(probed)
+    assert lists(nearest_items(queries, items, 20, probes=1)) == probed | filled
+    assert not {"query", "hits"} & set(stored)
+
+
+def test_an_empty_catalogue_gives_empty_lists(spark):
+    items = Items(measure(spark.createDataFrame(table_of(ITEMS)).limit(0)), "id")
+    found = nearest_items(spark.createDataFrame(table_of(ITEMS[:2], "query")), items, 5)
+    assert [row["hits"] for row in rows_of(found)] == [[], []]
