@@ -1,9 +1,32 @@
 """What the steps around training leave in shared storage and in shuffle files."""
 
+from pathlib import Path
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from viewtrail.models.parameters import Model
 from viewtrail.operators.examples import number_records
+from viewtrail.operators.features import SparseFeature, distinct_tokens
 from viewtrail.storage import shared_root, size_of
+from viewtrail.training.sgd import Gradients, Schedule, Trainer, initial_embeddings
+
+KEY = SparseFeature("key")
+
+
+def trainer_and_model(spark):
+    def objective(batch, layers):
+        return Gradients({KEY.name: batch.slot_vectors(KEY.name)})
+
+    rows = spark.range(8_000).select("id", F.expr("string(id % 2000)").alias(KEY.name))
+    model = Model(initial_embeddings(distinct_tokens(rows, [KEY]), {KEY.name: 32}, 0.1, seed=1), {})
+    return Trainer(rows, ["id"], [KEY], objective, Schedule(epochs=1, embedding_rate=0.01, min_blocks=3)), model
+
+
+def shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
 
 
 def test_records_are_numbered_from_a_compressed_copy(spark):
@@ -17,3 +40,16 @@ def test_records_are_numbered_from_a_compressed_copy(spark):
     numbered = number_records(records)
     assert size_of(spark, shared_root(spark)) - before < 500_000
     assert numbered.where("example_id = id").count() == numbered.count() == 6_000
+
+
+@pytest.mark.usefixtures("either_strategy")
+def test_an_epoch_leaves_no_shuffle_files(spark):
+    def lengths(model):
+        return np.linalg.norm([row["vec"] for row in sorted(model.embeddings.frame.collect())], axis=1)
+
+    trainer, model = trainer_and_model(spark)
+    assert trainer.has_rows
+    before = shuffle_files(spark)
+    trained = trainer.run(model)
+    assert not shuffle_files(spark) - before
+    assert (lengths(trained) < lengths(model)).all()

@@ -3,30 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtrail.storage import shared_root
+from viewtrail.storage import releasing_shuffles, shared_root
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Writers and readers hold a whole row group, the latter also in buffers outside the heap that outlive their task.
 ROW_GROUP_BYTES = 8 << 20
 _FORMAT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": ROW_GROUP_BYTES}
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, instead of at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 class Scratch:
     """A new folder for the intermediate tables of one call. It removes only tables that it wrote itself."""
 
@@ -38,7 +24,7 @@ class Scratch:
     def store(self, frame: DataFrame) -> DataFrame:
         """Compute `frame` once, as compressed Parquet, and return it as read from there."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        with _releasing_shuffles(self._spark):
+        with releasing_shuffles(self._spark):
             frame.write.options(**_FORMAT).parquet(path)
         stored = self._spark.read.schema(frame.schema).parquet(path)
         self._paths[stored] = path
