@@ -53,3 +53,12 @@ def test_an_epoch_leaves_no_shuffle_files(spark):
     trained = trainer.run(model)
     assert not shuffle_files(spark) - before
     assert (lengths(trained) < lengths(model)).all()
+
+
+def test_rows_are_dealt_into_shares_without_a_shuffle(spark):
+    trainer, _ = trainer_and_model(spark)
+    before = shuffle_files(spark)
+    shares, _ = trainer._shares
+    assert sum(file.stat().st_size for file in shuffle_files(spark) - before) < 1_000
+    first, second = ({row["_row"] for row in share.collect()} for share in shares)
+    assert len(first | second) == len(first) + len(second) == 8_000 and abs(len(first) - len(second)) < 400
