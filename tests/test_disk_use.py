@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from viewtrail.models.parameters import Model
 from viewtrail.operators.examples import number_records
 from viewtrail.operators.features import SparseFeature, distinct_tokens
+from viewtrail.plans import inputs
 from viewtrail.storage import shared_root, size_of
 from viewtrail.training.sgd import Gradients, Schedule, Trainer, initial_embeddings
 
@@ -62,3 +63,10 @@ def test_rows_are_dealt_into_shares_without_a_shuffle(spark):
     assert sum(file.stat().st_size for file in shuffle_files(spark) - before) < 1_000
     first, second = ({row["_row"] for row in share.collect()} for share in shares)
     assert len(first | second) == len(first) + len(second) == 8_000 and abs(len(first) - len(second)) < 400
+
+
+def test_training_examples_are_read_without_a_shuffle(spark, shop, capsys):
+    examples = inputs.read_training_examples(spark, shop)
+    examples.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted(examples.collect()) == sorted(inputs.read_valid_examples(spark, shop, "train").collect())
