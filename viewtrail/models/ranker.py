@@ -29,6 +29,8 @@ RANKER_BLOCK = AttentionBlock()
 _WIDTH = sum(ITEM_WIDTHS.values())
 STORED_RANKER = RankerDeclaration()
 ARCHITECTURE = STORED_RANKER.architecture
+# With its retrieved items an example counts as about four rows, which would leave few to share a block's vectors.
+_RERANK_BLOCK_SCALE = 4
 
 
 def _encoded_history(batch: Batch, block: AttentionBlock, layers: Layers) -> tuple[np.ndarray, np.ndarray]:
@@ -90,10 +92,10 @@ def candidate_pools(examples: DataFrame, model: Model, block: AttentionBlock = R
     )
 
 
-def with_click_logits(examples: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
+def with_click_logits(examples: DataFrame, model: Model, keep: Sequence[str], block_scale: int = 1) -> DataFrame:
     """The columns `keep`, and `logits` with one entry for each of an example's `label_ids`, however many."""
     layers = model.layers
-    return model.embeddings.attach(examples, STORED_RANKER.features).compute(
+    return model.embeddings.attach(examples, STORED_RANKER.features, block_scale=block_scale).compute(
         lambda batch: {"logits": as_lists(STORED_RANKER.score(batch, layers)[0], batch.lengths(LABELS.name))},
         "logits array<double>",
         keep,
@@ -143,7 +145,7 @@ def rerank(examples: DataFrame, model: Model, count: int) -> DataFrame:
     inputs = with_target_product(examples).withColumn(LABELS.name, F.array_distinct("retrieved"))
     ranks = F.transform(LABELS.name, lambda key: F.array_position("retrieved", key).cast("int"))
     keep = ["example_id", "target_product", LABELS.name, "ranks"]
-    scored = with_click_logits(inputs.withColumn("ranks", ranks).drop("retrieved"), model, keep)
+    scored = with_click_logits(inputs.withColumn("ranks", ranks).drop("retrieved"), model, keep, _RERANK_BLOCK_SCALE)
 
     def entry(logit: Column, place: Column) -> Column:
         return F.struct(
