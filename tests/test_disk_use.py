@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from viewtrail.models.parameters import Model
 from viewtrail.operators.examples import number_records
 from viewtrail.operators.features import SparseFeature, distinct_tokens
-from viewtrail.plans import inputs, workflows
+from viewtrail.plans import inputs, training, workflows
 from viewtrail.storage import shared_root, size_of
 from viewtrail.training.sgd import Gradients, Schedule, Trainer, initial_embeddings
 
@@ -72,7 +72,7 @@ def test_training_examples_are_read_without_a_shuffle(spark, shop, capsys):
     assert sorted(examples.collect()) == sorted(inputs.read_valid_examples(spark, shop, "train").collect())
 
 
-@pytest.mark.parametrize("job", [workflows.publish_similarity_model])
+@pytest.mark.parametrize("job", [workflows.publish_similarity_model, training.train_item_embeddings])
 def test_pairs_reach_training_without_a_shuffle(spark, shop, expected, capsys, monkeypatch, job):
     given = []
     monkeypatch.setattr(Trainer, "run", lambda trainer, model: given.append(trainer.rows) or model)
