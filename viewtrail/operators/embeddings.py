@@ -49,6 +49,7 @@ from viewtrail.tensors import (
 _VALUES_PER_CHUNK = 2_048
 # A row with more values than this, such as a request, counts as several rows of a block.
 _VALUES_PER_ROW = 32
+_VECTORS_AT_ONCE = 8_192
 
 
 @dataclass(frozen=True)
@@ -61,15 +62,22 @@ class Vocabulary:
 
     @classmethod
     def of(cls, table: pa.Table, name: str, width: int) -> Vocabulary:
-        """Pick one feature's rows from a (feature, token, vec) table, where a null token marks the fallback."""
-        rows = table.filter(pc.equal(table["feature"], name))
-        matrix = as_matrix(rows["vec"]).reshape(len(rows), width)
-        has_token = rows["token"].is_valid().to_numpy()
-        return cls(
-            tokens=rows["token"].drop_null().combine_chunks(),
-            vectors=np.vstack([np.zeros((1, width), matrix.dtype), matrix[has_token]]),
-            fallback=matrix[~has_token].sum(axis=0),
-        )
+        """Pick one feature's rows from a (feature, token, vec) table, where a null token marks the fallback.
+
+        The vectors are most of what a task holds, so they are copied into place a few at a time.
+        """
+        names = table.select(TOKEN_KEY)
+        tokens = names.filter(pc.equal(names["feature"], name))["token"].drop_null().combine_chunks()
+        vectors = np.zeros((len(tokens) + 1, width), table["vec"].type.value_type.to_pandas_dtype())
+        fallback, end = np.zeros_like(vectors[0]), 1
+        for batch in table.to_batches(_VECTORS_AT_ONCE):
+            rows = batch.filter(pc.equal(batch["feature"], name))
+            matrix = as_matrix(rows["vec"]).reshape(len(rows), width)
+            has_token = rows["token"].is_valid().to_numpy(zero_copy_only=False)
+            first, end = end, end + has_token.sum()
+            vectors[first:end] = matrix[has_token]
+            fallback += matrix[~has_token].sum(axis=0)
+        return cls(tokens, vectors, fallback)
 
     @cached_property
     def _index(self) -> pd.Index:
