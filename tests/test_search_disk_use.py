@@ -2,8 +2,13 @@
 
 import time
 
+from pyspark.sql import functions as F
+
 from tests.support.settings import TIGHT_LIMITS, configured
 from tests.test_disk_use import shuffle_files
+from viewtrail.config import BROADCAST_BYTES
+from viewtrail.operators.embeddings import EmbeddingTable
+from viewtrail.operators.features import SparseFeature
 from viewtrail.plans import workflows
 
 
@@ -20,3 +25,18 @@ def test_saving_and_searching_an_index_leaves_no_shuffle_files(spark, shop):
     with configured(spark, TIGHT_LIMITS):
         assert workflows.search_saved_index(spark, shop).collect()
     assert not shuffle_files_left(spark, before)
+
+
+def test_a_lookup_shuffles_only_the_vocabularies_that_it_reads(spark):
+    vectors = spark.range(20_000).select(
+        F.when(F.col("id") < 10, "item").otherwise("user").alias("feature"),
+        F.col("id").cast("string").alias("token"),
+        F.array("id", *map(F.rand, range(7))).cast("array<float>").alias("vec"),
+    )
+    with configured(spark, {BROADCAST_BYTES.key: 0}):
+        table = EmbeddingTable.of(vectors, {"item": 8, "user": 8})
+    before = shuffle_files(spark)
+    rows = table.attach(spark.range(10).selectExpr("string(id) AS item"), [SparseFeature("item")])
+    found = rows.compute(lambda batch: {"value": batch.concatenated("item")[:, 0]}, "value double", [])
+    assert sorted(value for (value,) in found.collect()) == list(range(10))
+    assert sum(file.stat().st_size for file in shuffle_files(spark) - before) < 20_000

@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from viewtrail.config import BLOCK_ROWS, BROADCAST_BYTES
-from viewtrail.operators.features import SparseFeature
+from viewtrail.operators.features import SparseFeature, vocabulary_names
 from viewtrail.operators.joins import row_bytes
 from viewtrail.schemas import TOKEN_KEY
 from viewtrail.storage import checkpoint
@@ -232,10 +232,11 @@ class EmbeddingTable:
         spark = rows.sparkSession
         weight = F.lit(0) if by_partition else _values_of_row(rows, features)
         placed = checkpoint(_packed_blocks(rows, weight, _VALUES_PER_ROW * BLOCK_ROWS.of(spark) * block_scale))
-        parts, is_joined = max(placed.rdd.getNumPartitions(), 1), F.col("feature").isin(self.joined)
+        joined = [name for name in vocabulary_names(features) if name in self.joined]
+        parts, is_joined = max(placed.rdd.getNumPartitions(), 1), F.col("feature").isin(joined)
         # Block numbers are dealt out to the tasks in turn, which keeps the load as even as the input was.
         blocks = placed.withColumn("_block", (F.spark_partition_id() + parts * F.col("_block")).cast("int"))
-        wanted = _tokens_by_block(blocks, missing, self.joined)
+        wanted = _tokens_by_block(blocks, missing, joined)
         fetched = wanted.join(self.frame.where(is_joined).hint("merge"), TOKEN_KEY)
         both = blocks.unionByName(fetched, allowMissingColumns=True)
         dealt = both.repartitionById(max(parts, spark.sparkContext.defaultParallelism), "_block")
