@@ -9,7 +9,7 @@ from tests.test_disk_use import shuffle_files
 from viewtrail.config import BROADCAST_BYTES
 from viewtrail.operators.embeddings import EmbeddingTable
 from viewtrail.operators.features import SparseFeature
-from viewtrail.plans import workflows
+from viewtrail.plans import inputs, search, workflows
 
 
 def shuffle_files_left(spark, before):
@@ -40,3 +40,12 @@ def test_a_lookup_shuffles_only_the_vocabularies_that_it_reads(spark):
     found = rows.compute(lambda batch: {"value": batch.concatenated("item")[:, 0]}, "value double", [])
     assert sorted(value for (value,) in found.collect()) == list(range(10))
     assert sum(file.stat().st_size for file in shuffle_files(spark) - before) < 20_000
+
+
+def test_preparing_the_search_of_a_new_index_leaves_no_shuffle_files(spark, shop, monkeypatch):
+    with configured(spark, TIGHT_LIMITS):
+        model = inputs.retrieval_model(spark, shop)
+        monkeypatch.setattr(inputs, "retrieval_model", lambda *_: model)
+        before = shuffle_files(spark)
+        assert search.search_vector_index(spark, shop).collect()
+    assert not shuffle_files_left(spark, before)
