@@ -2,6 +2,8 @@
 
 import time
 
+import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.support.settings import TIGHT_LIMITS, configured
@@ -9,7 +11,8 @@ from tests.test_disk_use import shuffle_files
 from viewtrail.config import BROADCAST_BYTES
 from viewtrail.operators.embeddings import EmbeddingTable
 from viewtrail.operators.features import SparseFeature
-from viewtrail.plans import inputs, search, workflows
+from viewtrail.operators.lists import flatten_lists
+from viewtrail.plans import evaluation, inputs, search, workflows
 
 
 def shuffle_files_left(spark, before):
@@ -49,3 +52,28 @@ def test_preparing_the_search_of_a_new_index_leaves_no_shuffle_files(spark, shop
         before = shuffle_files(spark)
         assert search.search_vector_index(spark, shop).collect()
     assert not shuffle_files_left(spark, before)
+
+
+def test_lists_are_strung_together_without_a_shuffle(spark, shop, capsys, monkeypatch):
+    with configured(spark, TIGHT_LIMITS):
+        flat = evaluation.flatten_interest_lists(spark, shop)
+        flat.explain()
+        assert "Exchange" not in capsys.readouterr().out
+        monkeypatch.setattr("viewtrail.operators.search._SHARDS_PER_BAND", 1)
+        from_bands = evaluation.flatten_interest_lists(spark, shop)
+        from_bands.explain()
+        assert "Exchange" in capsys.readouterr().out
+        assert sorted(flat.collect()) == sorted(from_bands.collect()) != []
+
+
+def test_consecutive_lists_may_be_empty_and_span_batches_but_not_be_out_of_order(spark):
+    found = spark.range(12, numPartitions=2).selectExpr(
+        "id div 3 AS example_id",
+        "nullif(string(id div 3 + 3), '3') AS target_product",
+        "int(id % 3) AS interest",
+        "array_repeat(named_struct('product_id', string(id)), if(id < 9, int(id % 5), 0)) AS hits",
+    )
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        assert sorted(flatten_lists(found, consecutive=True).collect()) == sorted(flatten_lists(found).collect())
+    with pytest.raises(PythonException, match="do not follow each other"):
+        flatten_lists(found.sortWithinPartitions("interest"), consecutive=True).collect()
