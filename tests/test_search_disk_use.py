@@ -1,5 +1,6 @@
 """What the search jobs shuffle and store on the way to their results."""
 
+import re
 import time
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.settings import TIGHT_LIMITS, configured
 from tests.test_disk_use import shuffle_files
 from viewtrail.config import BROADCAST_BYTES
+from viewtrail.models import routing
 from viewtrail.operators.embeddings import EmbeddingTable
 from viewtrail.operators.features import SparseFeature
 from viewtrail.operators.lists import flatten_lists
@@ -77,3 +79,11 @@ def test_consecutive_lists_may_be_empty_and_span_batches_but_not_be_out_of_order
         assert sorted(flatten_lists(found, consecutive=True).collect()) == sorted(flatten_lists(found).collect())
     with pytest.raises(PythonException, match="do not follow each other"):
         flatten_lists(found.sortWithinPartitions("interest"), consecutive=True).collect()
+
+
+def test_examples_are_spread_for_a_search_without_their_labels(spark, shop, capsys, monkeypatch):
+    route = routing.route_table
+    monkeypatch.setattr(routing, "route_table", lambda rows, *more: rows.explain("formatted") or route(rows, *more))
+    evaluation.recall_by_interest_count(spark, shop)
+    (shuffled,) = re.findall(r"\) Exchange\n(.*)", capsys.readouterr().out)
+    assert "target_product" in shuffled and "label_ids" not in shuffled

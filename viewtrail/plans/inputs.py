@@ -151,11 +151,13 @@ def interests_and_items(
     per_interest: bool = True,
 ) -> tuple[DataFrame, Items]:
     """A query per valid test example and interest, or one with all of its interests, and the items to search."""
-    model = retrieval_model(spark, data_dir, model_dir, tower)
-    taken, given = model.layers["routing"].shape[1], read_shape(spark, data_dir).history_length
+    model, shape = retrieval_model(spark, data_dir, model_dir, tower), read_shape(spark, data_dir)
+    taken, given = model.layers["routing"].shape[1], shape.history_length
     if taken != given:
         raise ValueError(f"The model takes histories of {taken} keys, but those in {data_dir} have {given}")
-    examples = with_target_product(read_valid_examples(spark, data_dir, "test"))
+    valid = valid_examples(read_table(spark, data_dir, "test_examples"), shape)
+    # With the target taken first, the labels need not be shuffled.
+    examples = spread(with_target_product(valid), "example_id")
     vectors = retrieval.interest_rows if per_interest else retrieval.interest_vectors
     with releasing_shuffles(spark):
         queries, items = side_by_side(
