@@ -11,10 +11,12 @@ from tests.support.settings import TIGHT_LIMITS, configured
 from tests.test_disk_use import shuffle_files
 from viewtrail.config import BROADCAST_BYTES
 from viewtrail.models import routing
+from viewtrail.operators.catalog import with_names
 from viewtrail.operators.embeddings import EmbeddingTable
 from viewtrail.operators.features import SparseFeature
 from viewtrail.operators.lists import flatten_lists
 from viewtrail.plans import evaluation, inputs, search, workflows
+from viewtrail.sources.tables import read_table
 
 
 def shuffle_files_left(spark, before):
@@ -87,3 +89,18 @@ def test_examples_are_spread_for_a_search_without_their_labels(spark, shop, caps
     evaluation.recall_by_interest_count(spark, shop)
     (shuffled,) = re.findall(r"\) Exchange\n(.*)", capsys.readouterr().out)
     assert "target_product" in shuffled and "label_ids" not in shuffled
+
+
+def test_the_hits_of_a_report_get_their_names_without_a_shuffle(spark, shop, capsys, monkeypatch):
+    joined = with_names(search.exact_top_items(spark, shop, k=10), read_table(spark, shop, "product_catalog"))
+    with configured(spark, TIGHT_LIMITS):
+        from_bands = search.recommendation_report(spark, shop)
+        from_bands.explain()
+        assert "Join" not in capsys.readouterr().out
+        # The search itself shuffles unless all shards are in one band.
+        monkeypatch.setattr("viewtrail.operators.search._SHARDS_PER_BAND", 1_000)
+        report = search.recommendation_report(spark, shop)
+        report.explain()
+        assert "Exchange" not in capsys.readouterr().out
+    assert report.dtypes == joined.dtypes
+    assert sorted(report.collect()) == sorted(from_bands.collect()) == sorted(joined.collect()) != []
