@@ -81,3 +81,10 @@ def test_pairs_reach_training_without_a_shuffle(spark, shop, expected, capsys, m
     pairs.explain()
     assert "Exchange" not in capsys.readouterr().out
     assert pairs.count() == len(expected.pairs())
+
+
+def test_validation_examples_are_not_shuffled_for_every_epoch(spark, shop, tmp_path, capsys):
+    validation = training._retrieval_training(spark, shop, str(tmp_path), Schedule()).validation
+    validation.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted(validation.collect()) == sorted(inputs.read_valid_examples(spark, shop, "test").collect())
