@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from viewtrail.models.parameters import Model
+from viewtrail.operators import embeddings
 from viewtrail.operators.examples import number_records
 from viewtrail.operators.features import SparseFeature, distinct_tokens
 from viewtrail.plans import inputs, training, workflows
@@ -88,3 +89,29 @@ def test_validation_examples_are_not_shuffled_for_every_epoch(spark, shop, tmp_p
     validation.explain()
     assert "Exchange" not in capsys.readouterr().out
     assert sorted(validation.collect()) == sorted(inputs.read_valid_examples(spark, shop, "test").collect())
+
+
+@pytest.mark.usefixtures("either_strategy")
+def test_rows_that_travel_compressed_train_the_same_model(spark, monkeypatch):
+    trainer, model = trainer_and_model(spark)
+    from_pieces = sorted(trainer.run(model).embeddings.frame.collect())
+    monkeypatch.setattr(embeddings, "_BLOCKS_PER_DEAL", 0)
+    assert sorted(trainer.run(model).embeddings.frame.collect()) == from_pieces
+
+
+def test_rows_reach_their_blocks_compressed_and_in_order(spark, monkeypatch):
+    keys = F.expr("transform(sequence(1, 60), place -> md5(string(pmod(xxhash64(id, place), 5000))))").alias(KEY.name)
+    rows = spark.range(30_000, numPartitions=1).select("id", keys, F.xxhash64("id").alias("order"))
+    table = trainer_and_model(spark)[1].embeddings
+
+    def ids_and_bytes():
+        before = shuffle_files(spark)
+        dealt = table.deal(rows, [KEY], "order", 3).compute(lambda batch: {"n": batch.rows["id"]}, "n bigint", [])
+        placed = dealt.select("n", F.spark_partition_id())
+        return placed.collect(), sum(file.stat().st_size for file in shuffle_files(spark) - before)
+
+    ids, size = ids_and_bytes()
+    monkeypatch.setattr(embeddings, "_BLOCKS_PER_DEAL", 0)
+    plain_ids, plain_size = ids_and_bytes()
+    assert ids == plain_ids and len(ids) == 30_000
+    assert size < plain_size / 2
