@@ -143,3 +143,16 @@ def test_an_empty_catalogue_gives_empty_lists(spark):
     items = Items(measure(spark.createDataFrame(table_of(ITEMS)).limit(0)), "id")
     found = nearest_items(spark.createDataFrame(table_of(ITEMS[:2], "query")), items, 5)
     assert [row["hits"] for row in rows_of(found)] == [[], []]
+
+
+@pytest.mark.usefixtures("either_strategy")
+@pytest.mark.parametrize("probes, may_be_short", [(12, False), (1, True)])
+def test_lists_that_skip_a_group_are_stored_only_if_one_may_be_short(spark, monkeypatch, probes, may_be_short):
+    stored, store = [], cell_index.checkpoint
+    monkeypatch.setattr(cell_index, "checkpoint", lambda frame: stored.extend(frame.columns) or store(frame))
+    table = spark.createDataFrame(table_of(ITEMS)).selectExpr("id", "id div 4 AS group", "vec")
+    queries = table.where("id < 60").withColumnRenamed("id", "query")
+    rows = rows_of(nearest_items(queries, Items(measure(table), "id"), 20, probes, apart="group"))
+    assert len(rows) == 60 and ("hits" in stored) == ("query" in stored) == may_be_short
+    for row in rows:
+        assert len({hit["id"] for hit in row["hits"] if hit["group"] != row["group"]}) == 20
