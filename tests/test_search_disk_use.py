@@ -3,20 +3,24 @@
 import re
 import time
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.support.settings import TIGHT_LIMITS, configured
 from tests.test_disk_use import shuffle_files
-from viewtrail.config import BROADCAST_BYTES
+from viewtrail.config import BROADCAST_BYTES, GROUP_ROWS
 from viewtrail.models import routing
 from viewtrail.operators.catalog import with_names
 from viewtrail.operators.embeddings import EmbeddingTable
 from viewtrail.operators.features import SparseFeature
+from viewtrail.operators.joins import measure
 from viewtrail.operators.lists import flatten_lists
+from viewtrail.operators.search import Items
 from viewtrail.plans import evaluation, inputs, search, workflows
 from viewtrail.sources.tables import read_table
+from viewtrail.storage import locate
 
 
 def shuffle_files_left(spark, before):
@@ -104,3 +108,15 @@ def test_the_hits_of_a_report_get_their_names_without_a_shuffle(spark, shop, cap
         assert "Exchange" not in capsys.readouterr().out
     assert report.dtypes == joined.dtypes
     assert sorted(report.collect()) == sorted(from_bands.collect()) == sorted(joined.collect()) != []
+
+
+def test_uneven_partitions_become_one_band_of_bounded_shards_without_a_shuffle(spark):
+    ids = spark.range(3_000, numPartitions=1).union(spark.range(3_000, 3_200, numPartitions=8))
+    items = Items(measure(ids.select("id", F.array(F.rand(1), F.rand(2)).alias("vec"))), "id")
+    before = shuffle_files(spark)
+    with configured(spark, {BROADCAST_BYTES.key: 0, GROUP_ROWS.key: 100}):
+        assert items.searched_in_place
+    assert not shuffle_files(spark) - before
+    shards = [pq.read_table(locate(shard)[1])["id"].to_pylist() for shard in items.shards]
+    assert max(map(len, shards)) <= 100
+    assert sorted(item for shard in shards for item in shard) == list(range(3_200))
