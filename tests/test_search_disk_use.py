@@ -3,6 +3,7 @@
 import re
 import time
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
@@ -12,6 +13,8 @@ from tests.support.settings import TIGHT_LIMITS, configured
 from tests.test_disk_use import shuffle_files
 from viewtrail.config import BROADCAST_BYTES, GROUP_ROWS
 from viewtrail.models import routing
+from viewtrail.models.inputs import HISTORY, ITEM_WIDTHS, PIECE_WIDTH
+from viewtrail.models.parameters import Model
 from viewtrail.operators.catalog import with_names
 from viewtrail.operators.embeddings import EmbeddingTable
 from viewtrail.operators.features import SparseFeature
@@ -120,3 +123,20 @@ def test_uneven_partitions_become_one_band_of_bounded_shards_without_a_shuffle(s
     shards = [pq.read_table(locate(shard)[1])["id"].to_pylist() for shard in items.shards]
     assert max(map(len, shards)) <= 100
     assert sorted(item for shard in shards for item in shard) == list(range(3_200))
+
+
+def test_routing_leaves_the_vectors_that_no_history_uses_out_of_the_shuffle(spark):
+    vectors = spark.range(20_000).select(
+        F.lit("product_id").alias("feature"),
+        F.col("id").cast("string").alias("token"),
+        F.array("id", *map(F.rand, range(1, PIECE_WIDTH))).cast("array<float>").alias("vec"),
+    )
+    histories = spark.range(300).selectExpr("id", "array(concat(id * 70, '_1_2_3_4')) AS hist_ids", "1 AS hist_len")
+    layers = {"bilinear": np.eye(PIECE_WIDTH), "routing": np.zeros((1, 1))}
+    with configured(spark, {BROADCAST_BYTES.key: 100_000}):
+        model = Model(EmbeddingTable.of(vectors, ITEM_WIDTHS), layers)
+        before = shuffle_files(spark)
+        rows, _ = routing.route_table(histories, model, updates=0)
+    assert sum(file.stat().st_size for file in shuffle_files(spark) - before) < 300_000
+    found = rows.compute(lambda batch: {"value": batch.averaged(HISTORY.name)[:, 0]}, "value double", ["id"])
+    assert sorted(found.collect()) == [(n, n * 70 if n * 70 < 20_000 else 0) for n in range(300)]

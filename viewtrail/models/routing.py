@@ -57,7 +57,7 @@ def route_table(
     logits before and after each update. The last iteration's capsules are made before its update, so
     by default that update is skipped.
     """
-    rows = model.embeddings.attach(examples, [HISTORY, *features]).for_many_passes()
+    rows = model.embeddings.attach(examples, [HISTORY, *features], sift=True).for_many_passes()
     bilinear, logits = model.layers["bilinear"], [model.layers["routing"]]
 
     def update(batch: Batch) -> np.ndarray:

@@ -53,6 +53,8 @@ _VECTORS_AT_ONCE = 8_192
 # A task deals out so many bytes of rows at a time. Among more blocks than this, the pieces are too small to compress.
 _BYTES_PER_DEAL = 48 << 20
 _BLOCKS_PER_DEAL = 512
+# A bitmap of wanted tokens has one word for so many bytes of the broadcast limit, which keeps it far below that.
+_LIMIT_BYTES_PER_WORD = 256
 _PACKED_SCHEMA = "_block int, _rows binary"
 
 
@@ -223,18 +225,24 @@ class EmbeddingTable:
         return cls(frame, dict(widths), frame.sparkSession.sparkContext.broadcast(shared), joined)
 
     def attach(
-        self, rows: DataFrame, features: Sequence[SparseFeature], by_partition: bool = False, block_scale: int = 1
+        self,
+        rows: DataFrame,
+        features: Sequence[SparseFeature],
+        by_partition: bool = False,
+        block_scale: int = 1,
+        sift: bool = False,
     ) -> EmbeddedRows:
         """Prepare `rows` for kernels that read the vectors of `features`.
 
         With `by_partition`, each partition arrives as one batch; the caller must have bounded its size. Otherwise
         blocks have `block_scale` times the usual size: more rows share each joined vector, and a task holds more.
+        `sift` spends a further pass over the blocks to keep the vectors that no row uses out of the shuffle.
         """
         if not self._missing(features):
             return EmbeddedRows(self, rows, features, by_partition)
         weight = F.lit(0) if by_partition else _values_of_row(rows, features)
         packed = _packed_blocks(rows, weight, _VALUES_PER_ROW * BLOCK_ROWS.of(rows.sparkSession) * block_scale)
-        return self._join(packed, rows, features, by_partition)
+        return self._join(packed, rows, features, by_partition, sift)
 
     def deal(self, rows: DataFrame, features: Sequence[SparseFeature], order: str, count: int) -> EmbeddedRows:
         """Like `attach`, with the rows hashed into `count` batches and sorted there by the column `order`.
@@ -254,7 +262,12 @@ class EmbeddingTable:
         return [feature for feature in features if set(feature.slots) & set(self.joined)]
 
     def _join(
-        self, packed: DataFrame, rows: DataFrame, features: Sequence[SparseFeature], by_partition: bool
+        self,
+        packed: DataFrame,
+        rows: DataFrame,
+        features: Sequence[SparseFeature],
+        by_partition: bool,
+        sift: bool = False,
     ) -> EmbeddedRows:
         """Put each `packed` block of `rows` next to those of its vectors that are not broadcast."""
         spark, placed, missing = rows.sparkSession, checkpoint(packed), self._missing(features)
@@ -262,8 +275,8 @@ class EmbeddingTable:
         parts, is_joined = max(placed.rdd.getNumPartitions(), 1), F.col("feature").isin(joined)
         # Block numbers are dealt out to the tasks in turn, which keeps the load as even as the input was.
         blocks = placed.withColumn("_block", (F.spark_partition_id() + parts * F.col("_block")).cast("int"))
-        wanted = _tokens_by_block(blocks, missing, joined)
-        fetched = wanted.join(self.frame.where(is_joined).hint("merge"), TOKEN_KEY)
+        wanted, vectors = _tokens_by_block(blocks, missing, joined), self.frame.where(is_joined)
+        fetched = wanted.join((_sifted(vectors, wanted) if sift else vectors).hint("merge"), TOKEN_KEY)
         both = blocks.unionByName(fetched, allowMissingColumns=True)
         dealt = both.repartitionById(max(parts, spark.sparkContext.defaultParallelism), "_block")
         stored = _rows_of_blocks(blocks, rows)
@@ -309,6 +322,18 @@ def _tokens_by_block(blocks: DataFrame, features: Sequence[SparseFeature], joine
     return blocks.mapInArrow(list_tokens, schema)
 
 
+def _sifted(vectors: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The vectors of all `wanted` tokens, and of those others that hash to the same bits of a broadcast bitmap."""
+    words = BROADCAST_BYTES.of(vectors.sparkSession) // _LIMIT_BYTES_PER_WORD
+    if words < 1:
+        return vectors
+    word = F.pmod(F.xxhash64(*TOKEN_KEY), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(*TOKEN_KEY), F.lit(64)))
+    bitmap = checkpoint(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return vectors.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def _packed_blocks(rows: DataFrame, weight: Column, block_weight: int) -> DataFrame:
     """Cut each partition into blocks of about `block_weight`, which `_block` numbers within the partition.
 
