@@ -16,9 +16,9 @@ from viewtrail.models import routing
 from viewtrail.models.inputs import HISTORY, ITEM_WIDTHS, PIECE_WIDTH
 from viewtrail.models.parameters import Model
 from viewtrail.operators.catalog import with_names
-from viewtrail.operators.embeddings import EmbeddingTable
+from viewtrail.operators.embeddings import EmbeddingTable, spread_compressed
 from viewtrail.operators.features import SparseFeature
-from viewtrail.operators.joins import measure
+from viewtrail.operators.joins import measure, spread
 from viewtrail.operators.lists import flatten_lists
 from viewtrail.operators.search import Items
 from viewtrail.plans import evaluation, inputs, search, workflows
@@ -140,3 +140,26 @@ def test_routing_leaves_the_vectors_that_no_history_uses_out_of_the_shuffle(spar
     assert sum(file.stat().st_size for file in shuffle_files(spark) - before) < 300_000
     found = rows.compute(lambda batch: {"value": batch.averaged(HISTORY.name)[:, 0]}, "value double", ["id"])
     assert sorted(found.collect()) == [(n, n * 70 if n * 70 < 20_000 else 0) for n in range(300)]
+
+
+def test_examples_reach_a_joined_lookup_as_compressed_columns(spark, shop, capsys, monkeypatch):
+    route = routing.route_table
+    monkeypatch.setattr(routing, "route_table", lambda rows, *more: rows.explain("formatted") or route(rows, *more))
+    with configured(spark, TIGHT_LIMITS):
+        search.merge_interest_lists(spark, shop)
+    (shuffled,) = re.findall(r"\) Exchange\n(.*)", capsys.readouterr().out)
+    assert "_rows" in shuffled and "hist_ids" not in shuffled
+
+
+def test_rows_that_are_spread_compressed_reach_the_same_partitions(spark):
+    keys = F.expr("transform(sequence(1, 20), place -> md5(string(pmod(xxhash64(id, place), 2000))))").alias("keys")
+    rows = spark.range(9_000, numPartitions=1).select("id", keys, F.expr("if(id % 2 = 0, '', NULL)").alias("text"))
+
+    def placed_and_bytes(spreading):
+        before = shuffle_files(spark)
+        placed = spreading(rows, "id").withColumn("part", F.spark_partition_id())
+        return sorted(placed.collect()), sum(file.stat().st_size for file in shuffle_files(spark) - before)
+
+    (packed, size), (plain, plain_size) = map(placed_and_bytes, (spread_compressed, spread))
+    assert packed == plain and len(plain) == 9_000
+    assert size < plain_size / 2

@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from viewtrail.config import BLOCK_ROWS, BROADCAST_BYTES
 from viewtrail.operators.features import SparseFeature, vocabulary_names
-from viewtrail.operators.joins import row_bytes
+from viewtrail.operators.joins import row_bytes, spread
 from viewtrail.schemas import TOKEN_KEY
 from viewtrail.storage import checkpoint
 from viewtrail.tensors import (
@@ -354,8 +354,8 @@ def _packed_blocks(rows: DataFrame, weight: Column, block_weight: int) -> DataFr
     return rows.withColumn("_weight", weight).mapInArrow(pack, _PACKED_SCHEMA)
 
 
-def _dealt_blocks(rows: DataFrame, order: str, count: int) -> DataFrame:
-    """`count` partitions, each with one packed block of the rows whose `order` hashes to it, sorted by that."""
+def _dealt_pieces(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """`count` partitions, each with packed pieces of the rows whose `key` hashes to it."""
     columns = rows.columns
 
     def pieces_of(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -376,13 +376,35 @@ def _dealt_blocks(rows: DataFrame, order: str, count: int) -> DataFrame:
         if held:
             yield from pieces_of(held)
 
+    dealt = rows.withColumn("_block", F.pmod(F.hash(key), F.lit(count))).mapInArrow(deal, _PACKED_SCHEMA)
+    return dealt.repartitionById(count, "_block")
+
+
+def _dealt_blocks(rows: DataFrame, order: str, count: int) -> DataFrame:
+    """`count` partitions, each with one packed block of the rows whose `order` hashes to it, sorted by that."""
+    columns = rows.columns
+
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, pieces in _runs_of_blocks(batches):
             yield _packed(0, pa.table(_unpacked_rows(pieces, columns).sort_by(order).drop_columns(order)))
             pa.default_memory_pool().release_unused()
 
-    dealt = rows.withColumn("_block", F.pmod(F.hash(order), F.lit(count))).mapInArrow(deal, _PACKED_SCHEMA)
-    return dealt.repartitionById(count, "_block").mapInArrow(gather, _PACKED_SCHEMA)
+    return _dealt_pieces(rows, order, count).mapInArrow(gather, _PACKED_SCHEMA)
+
+
+def spread_compressed(rows: DataFrame, key: str) -> DataFrame:
+    """Like `spread`, with the rows travelling as compressed columns. Spark cannot prune those, so all of them go."""
+    cores, columns, schema = rows.sparkSession.sparkContext.defaultParallelism, rows.columns, rows.schema.toNullable()
+    if not rows.rdd.getNumPartitions() <= cores <= _BLOCKS_PER_DEAL:
+        return spread(rows, key)
+    arrow_schema = to_arrow_schema(schema)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in batches:
+            for place in range(len(pieces)):
+                yield _unpacked_rows(pa.table(pieces.slice(place, 1)), columns).cast(arrow_schema)
+
+    return _dealt_pieces(rows, key, cores).mapInArrow(unpack, schema)
 
 
 def _packed(number: int, rows: pa.Table) -> pa.RecordBatch:

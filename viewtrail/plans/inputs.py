@@ -13,7 +13,7 @@ from viewtrail.models.inputs import ITEM_WIDTHS
 from viewtrail.models.parameters import Model, has_parameters, read_parameters, tensor_shapes
 from viewtrail.models.retrieval import CURRENT_TOWER, UserTower
 from viewtrail.operators.catalog import with_names
-from viewtrail.operators.embeddings import EmbeddingTable
+from viewtrail.operators.embeddings import EmbeddingTable, spread_compressed
 from viewtrail.operators.examples import is_valid_pair, valid_examples, with_target_product
 from viewtrail.operators.interactions import KeptLog, catalogued_products
 from viewtrail.operators.joins import settle, spread
@@ -162,7 +162,9 @@ def interests_and_items(
         raise ValueError(f"The model takes histories of {taken} keys, but those in {data_dir} have {given}")
     valid = valid_examples(read_table(spark, data_dir, "test_examples"), shape)
     # With the target taken first, the labels need not be shuffled.
-    examples = spread(with_target_product(valid), "example_id")
+    needed = with_target_product(valid).drop(*{"label_ids", "target_product"}.difference(keep))
+    # Joined lookups store the examples. Otherwise every routing pass would have to compress them anew.
+    examples = (spread_compressed if model.embeddings.joined else spread)(needed, "example_id")
     vectors = retrieval.interest_rows if per_interest else retrieval.interest_vectors
     with releasing_shuffles(spark):
         queries, items = side_by_side(
